@@ -132,15 +132,18 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
         exponent = f"coalesce(try_cast(nullif({q('__exp_' + n)}, '') AS INT), 0)"
         frac = q("__frac_" + n)
         missing = f"({tok} IS NULL OR {tok} = 'null')"
+        # A quoted number must be a plain number: Spark's reader would accept
+        # "1,5" as 15, which is not what the producer wrote.
+        strict = f"NOT (coalesce(startswith({tok}, '\"'), false) AND NOT {isnum})"
         if k == "amount":
             needed = f"(length(regexp_replace({frac}, '0+$', '')) - {exponent})"
-            fits = f"({dec} IS NOT NULL AND (NOT {isnum} OR {needed} <= {MAX_FRACTION_DIGITS}))"
+            fits = f"({dec} IS NOT NULL AND {strict} AND (NOT {isnum} OR {needed} <= {MAX_FRACTION_DIGITS}))"
             final.append(f"CASE WHEN {fits} THEN {dec} END AS {q(n)}")
             final.append(f"CASE WHEN {isnum} THEN length({frac}) - {exponent} END AS {q(n + '__scale')}")
         else:
             as_int = f"try_cast({dec} AS {'INT' if k == 'int' else 'BIGINT'})"
-            fits = f"({as_int} IS NOT NULL)"
-            final.append(f"{as_int} AS {q(n)}")
+            fits = f"({as_int} IS NOT NULL AND {strict})"
+            final.append(f"CASE WHEN {fits} THEN {as_int} END AS {q(n)}")
         final.append(
             f"CASE WHEN {fits} THEN 'ok' WHEN {dec} IS NULL AND {missing} THEN 'missing' ELSE 'bad' END AS {q(n + '__state')}"
         )

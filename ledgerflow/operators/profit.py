@@ -114,23 +114,32 @@ def daily_totals(valid: DataFrame) -> DataFrame:
 def running_totals(valid: DataFrame, chunk: str = "1 hour") -> DataFrame:
     """Running profit per address in ``(timestamp, partition, offset)`` order.
 
-    The rows of one address are cut into time chunks. Inside a chunk a window
-    function adds up the rows; the totals of the address's earlier chunks (a
-    small per-(address, chunk) table) give the starting point. No task has to
-    hold every row of a hot address.
+    The rows of one address are cut into time chunks, so no task has to hold
+    every row of a hot address. Each chunk gets one extra leading row that
+    carries the total of the address's earlier chunks (from a small
+    per-(address, chunk) table); a window sum inside the chunk then gives the
+    exact running total. Adding two ``DECIMAL(38,18)`` values would round to 17
+    places, so the carry enters the same sum instead.
     """
-    chunked = valid.withColumn("_chunk", F.window("timestamp", chunk).start)
-    order = Window.partitionBy("address", "_chunk").orderBy("timestamp", "partition", "offset")
-    inside = chunked.withColumn("_inside", F.sum("profit").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunk_totals = chunked.groupBy("address", "_chunk").agg(F.sum("profit").alias("_chunk_total"))
+    rows = valid.select(
+        "msg_id", "address", "timestamp", "partition", "offset",
+        F.col("profit").cast(SUM_TYPE).alias("profit"), F.window("timestamp", chunk).start.alias("_chunk"), F.lit(1).alias("_row"),
+    )
+    chunk_totals = rows.groupBy("address", "_chunk").agg(F.sum("profit").alias("_total"))
     earlier = Window.partitionBy("address").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_totals.withColumn("_before", F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0))).drop("_chunk_total")
-    return (
-        inside.join(offsets, ["address", "_chunk"])
-        .select(
-            "msg_id", "address", "timestamp", "profit",
-            (F.col("_before") + F.col("_inside")).cast(SUM_TYPE).alias("running_profit"),
-        )
+    carries = chunk_totals.select(
+        F.lit(None).cast("string").alias("msg_id"), "address", F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE).alias("profit"),
+        "_chunk", F.lit(0).alias("_row"),
+    )
+    order = Window.partitionBy("address", "_chunk").orderBy("_row", "timestamp", "partition", "offset")
+    running = rows.unionByName(carries).withColumn(
+        "running_profit", F.sum("profit").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return running.filter(F.col("_row") == 1).select(
+        "msg_id", "address", "timestamp", F.col("profit").cast(AMOUNT).alias("profit"),
+        F.col("running_profit").cast(SUM_TYPE).alias("running_profit"),
     )
 
 
@@ -177,7 +186,8 @@ def active_addresses(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
     about 0.8%; small windows are counted exactly by the sketch's list mode.
     """
     per_minute = valid.groupBy(utc_minute(F.col("timestamp")).alias("minute")).agg(
-        F.hll_sketch_agg("address", lg_config_k).alias("sketch")
+        # The sketch ignores empty strings, and '' is a real address: prefix every one.
+        F.hll_sketch_agg(F.concat(F.lit("#"), F.col("address")), lg_config_k).alias("sketch")
     )
     ten = F.sequence(F.lit(0), F.lit(9))
     expanded = per_minute.select(
