@@ -25,19 +25,24 @@ def stripped_text_sql(value: str) -> str:
     return f"format_number({value}, {_UP_TO_EIGHTEEN_PLACES})"
 
 
-def plain_text_sql(value: str, scale: str) -> str:
-    """Plain text with ``max(0, scale)`` fraction digits.
+def fixed_text_sql(value: str) -> str:
+    """Exact plain text with exactly 18 fraction digits (the input of :func:`plain_text_sql`)."""
+    return f"format_number({value}, {_EIGHTEEN_PLACES})"
+
+
+def plain_text_sql(fixed: str, scale: str) -> str:
+    """Plain text with ``max(0, scale)`` fraction digits, cut from the 18-place text
+    ``fixed`` of :func:`fixed_text_sql` (format it once, in an earlier projection).
 
     The scale is never taken below what the exact value needs, so a scale that
     could not be read from the written form never truncates a digit.
     """
-    full = f"format_number({value}, {_EIGHTEEN_PLACES})"
-    fraction = f"substring_index({full}, '.', -1)"
-    needed = f"length(regexp_replace({fraction}, '0+$', ''))"
+    fraction = f"substring_index({fixed}, '.', -1)"
+    needed = f"length(trim(TRAILING '0' FROM {fraction}))"
     digits = f"greatest(coalesce({scale}, 0), {needed}, 0)"
-    head = f"substring_index({full}, '.', 1)"
+    head = f"substring_index({fixed}, '.', 1)"
     cut = f"CASE WHEN {digits} <= 18 THEN left({fraction}, {digits}) ELSE rpad({fraction}, {digits}, '0') END"
-    return f"CASE WHEN {value} IS NULL THEN NULL WHEN {digits} = 0 THEN {head} ELSE concat({head}, '.', {cut}) END"
+    return f"CASE WHEN {fixed} IS NULL THEN NULL WHEN {digits} = 0 THEN {head} ELSE concat({head}, '.', {cut}) END"
 
 
 def max_scale_sql(*scales: str) -> str:

@@ -51,13 +51,30 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def token_sql(value: str, key: str) -> str:
-    """SQL for the raw text written for ``key``: a quoted string, a number,
-    true/false/null, or the opening of an object or array; null when absent."""
+_TOKEN = r'(?:"(?:[^"\\]|\\.)*"|[^\s,}\]]+)'
+
+
+def _check_key(key: str) -> str:
     if not _SAFE_KEY.match(key):
         raise ValueError(f"unsupported JSON key {key!r}")
-    pattern = r'[{,]\s*"\Q' + key + r'\E"\s*:\s*("(?:[^"\\]|\\.)*"|[^\s,}\]]+)'
-    return f"nullif(regexp_extract({value}, r'{pattern}', 1), '')"
+    return key
+
+
+def tokens_sql(value: str, keys: list[str]) -> str:
+    """SQL for every ``"key":token`` pair written for one of ``keys``, in one scan
+    of the body: an array of short strings such as ``"profit":2.50``."""
+    names = "|".join(r"\Q" + _check_key(k) + r"\E" for k in keys)
+    pattern = r'[{,]\s*("(?:' + names + r')"\s*:\s*' + _TOKEN + ")"
+    return f"regexp_extract_all({value}, r'{pattern}', 1)"
+
+
+def pick_token_sql(pairs: str, key: str) -> str:
+    """SQL for the raw token of ``key`` from a :func:`tokens_sql` array (first one
+    written), or null when the key does not occur."""
+    prefix = '"' + _check_key(key) + '"'
+    first = f"try_element_at(filter({pairs}, p -> startswith(p, '{prefix}')), 1)"
+    head = r'^"\Q' + key + r'\E"\s*:\s*'
+    return f"regexp_replace({first}, r'{head}', '')"
 
 
 def is_json_null(value: Column) -> Column:
@@ -94,7 +111,9 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
     tokens = [n for n, k in fields.items() if k != "string"]
     numeric = [n for n, k in fields.items() if k in ("amount", "int", "long")]
 
-    stage = df.selectExpr("*", f"{body} AS __body", *[f"{token_sql(v, n)} AS {q('__tok_' + n)}" for n in tokens])
+    scan = [f"{tokens_sql(v, tokens)} AS __pairs"] if tokens else []
+    stage = df.selectExpr("*", f"{body} AS __body", *scan)
+    stage = stage.selectExpr("*", *[f"{pick_token_sql('__pairs', n)} AS {q('__tok_' + n)}" for n in tokens])
     is_object = (
         f"CASE WHEN {v} IS NULL OR __body IS NULL THEN false "
         f"WHEN __body.{CORRUPT} IS NULL THEN true "

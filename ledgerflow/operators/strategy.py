@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.decimal_text import max_scale_sql, plain_text_sql, stripped_text_sql
+from ledgerflow.functions.decimal_text import fixed_text_sql, max_scale_sql, plain_text_sql, stripped_text_sql
 from ledgerflow.functions.fees import fee_entries_sql, overwritten_fees_sql
 from ledgerflow.functions.json_values import parse_fields
 from ledgerflow.functions.times import day_start, flexible_time_sql, utc_day
@@ -107,16 +107,15 @@ def grid_balances(accepted: DataFrame) -> DataFrame:
 
 
 def grid_texts(balanced: DataFrame) -> DataFrame:
-    """Adds the amount texts of a grid record (written scale kept)."""
-    return balanced.selectExpr(
-        "*",
-        f"{plain_text_sql('oriAmount', 'oriAmount__scale')} AS oriCoinAmount",
-        f"{plain_text_sql('available', 'available__scale')} AS aviCoinAmount",
-        f"{plain_text_sql('unsold', 'unsold__scale')} AS unsoldCoinAmount",
-        f"{plain_text_sql('used', 'used__scale')} AS cumulativeUsageAmount",
-        f"{plain_text_sql('coinFee', 'coinFee__scale')} AS coin_fee",
-        f"{plain_text_sql('goodsFee', 'goodsFee__scale')} AS goods_fee",
-    )
+    """Adds the amount texts of a grid record (written scale kept).
+
+    Each value is formatted once, in its own projection, and only cut after.
+    """
+    values = ["oriAmount", "available", "unsold", "used", "coinFee", "goodsFee"]
+    fixed = balanced.selectExpr("*", *[f"{fixed_text_sql(v)} AS __fixed_{v}" for v in values])
+    names = ["oriCoinAmount", "aviCoinAmount", "unsoldCoinAmount", "cumulativeUsageAmount", "coin_fee", "goods_fee"]
+    texts = fixed.selectExpr("*", *[f"{plain_text_sql('__fixed_' + v, v + '__scale')} AS {n}" for v, n in zip(values, names)])
+    return texts.drop(*[f"__fixed_{v}" for v in values])
 
 
 # Fee entries of a grid record, in the order they are written: (coin, fee text).
@@ -159,16 +158,20 @@ def parse_hoarding(messages: DataFrame) -> DataFrame:
 
 
 # Fee entries of a hoarding record, in the order they are written: (coin, fee text).
-HOARDING_FEE_PAIRS = [
-    ("goodsO", plain_text_sql("goodsOFee", "goodsOFee__scale")),
-    ("goodsT", plain_text_sql("goodsTFee", "goodsTFee__scale")),
-    (f"'{USDT}'", plain_text_sql("usdtFee", "usdtFee__scale")),
-]
+HOARDING_FEE_PAIRS = [("goodsO", "goods_o_fee"), ("goodsT", "goods_t_fee"), (f"'{USDT}'", "usdt_fee")]
+
+
+def hoarding_fee_texts(accepted: DataFrame) -> DataFrame:
+    """Adds the fee texts of a hoarding record (written scale kept)."""
+    fees = {"goodsOFee": "goods_o_fee", "goodsTFee": "goods_t_fee", "usdtFee": "usdt_fee"}
+    fixed = accepted.selectExpr("*", *[f"{fixed_text_sql(v)} AS __fixed_{v}" for v in fees])
+    texts = fixed.selectExpr("*", *[f"{plain_text_sql('__fixed_' + v, v + '__scale')} AS {n}" for v, n in fees.items()])
+    return texts.drop(*[f"__fixed_{v}" for v in fees])
 
 
 def hoarding_records(parsed: DataFrame) -> DataFrame:
     """Accepted hoarding snapshots as strategy records (fees as a sorted entry array)."""
-    accepted = parsed.filter(F.col("reject_reason").isNull())
+    accepted = hoarding_fee_texts(parsed.filter(F.col("reject_reason").isNull()))
     return accepted.selectExpr(
         *ENVELOPE,
         f"concat('{HOARDING_TYPE}_', coalesce(id, 'null')) AS id",

@@ -26,7 +26,7 @@ def _accepted_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted_hoarding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.parse_hoarding(_hoarding(spark, tables_dir)).filter(F.col("reject_reason").isNull())
+    return ops.hoarding_fee_texts(ops.parse_hoarding(_hoarding(spark, tables_dir)).filter(F.col("reject_reason").isNull()))
 
 
 def _log(spark: SparkSession, tables_dir: str, grid: bool = True, hoarding: bool = True) -> DataFrame:

@@ -65,8 +65,18 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def read_topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Batch read of one topic table with the declared envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table))
+    """Batch read of one topic table with the declared envelope schema.
+
+    Parsing bodies is the CPU-heavy step of every job. A large table scans as
+    thousands of splits, which already spread it over all cores; a small one
+    may scan as fewer tasks than cores (one Parquet row group is one task), and
+    is then spread round-robin before parsing.
+    """
+    df = spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
