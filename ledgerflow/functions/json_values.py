@@ -61,16 +61,16 @@ def _check_key(key: str) -> str:
 
 
 def tokens_sql(value: str, keys: list[str]) -> str:
-    """SQL for every ``"key":token`` pair written for one of ``keys``, in one scan
-    of the body: an array of short strings such as ``"profit":2.50``."""
+    """SQL for every ``"key":token`` pair written for one of ``keys``, found in one
+    scan of the body: an array of short strings such as ``"profit":2.50``."""
     names = "|".join(r"\Q" + _check_key(k) + r"\E" for k in keys)
     pattern = r'[{,]\s*("(?:' + names + r')"\s*:\s*' + _TOKEN + ")"
     return f"regexp_extract_all({value}, r'{pattern}', 1)"
 
 
 def pick_token_sql(pairs: str, key: str) -> str:
-    """SQL for the raw token of ``key`` from a :func:`tokens_sql` array (first one
-    written), or null when the key does not occur."""
+    """SQL for the raw token first written for ``key`` in a :func:`tokens_sql`
+    array, or null when the key does not occur."""
     prefix = '"' + _check_key(key) + '"'
     first = f"try_element_at(filter({pairs}, p -> startswith(p, '{prefix}')), 1)"
     head = r'^"\Q' + key + r'\E"\s*:\s*'
