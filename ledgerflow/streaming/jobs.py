@@ -186,6 +186,7 @@ def profit_job(
 def profit_live_job(
     spark: SparkSession, source: str, alerts_path: str, checkpoint: str, trigger: Trigger | None = None,
     heartbeat_rows_per_second: int = 1, close_delay: str = "10 seconds", max_files: int | None = None,
+    length: str = profit_ops.WINDOW_LENGTH, slide: str = profit_ops.WINDOW_SLIDE,
 ) -> StreamingQuery:
     """Sliding profit by processing time, closing windows on the wall clock.
 
@@ -205,7 +206,7 @@ def profit_live_job(
         .select(F.lit(None).cast("string").alias("address"), F.lit(None).cast("decimal(36,18)").alias("profit"), F.col("timestamp").alias("t"))
     )
     both = kept.unionByName(beats).withWatermark("t", close_delay)
-    w = F.window("t", profit_ops.WINDOW_LENGTH, profit_ops.WINDOW_SLIDE)
+    w = F.window("t", length, slide)
     sums = both.groupBy("address", w.alias("w")).agg(F.sum("profit").alias("profit"), F.count("profit").alias("_n"))
     real = sums.filter(F.col("_n") > 0).select("address", F.col("profit").cast(profit_ops.SUM_TYPE).alias("profit"))
     out = profit_ops.publish_messages(real, PROFIT_ALERT_TOPIC)

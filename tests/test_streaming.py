@@ -113,3 +113,39 @@ def test_profit_job_publishes_each_closed_window_once(spark, odd_dir, scratch):
     assert len(got) == len(want)
     assert got == want
     assert spark.read.parquet(rejects).count() == profit.profit_outcome_counts(spark, odd_dir).filter("outcome = 'rejected'").first().messages
+
+
+def test_live_profit_closes_windows_on_an_idle_topic(spark, scratch):
+    import time
+
+    from ledgerflow.streaming.jobs import Trigger
+    from tests.test_cases import write_topic
+
+    source = os.path.join(scratch, "topic")
+    os.makedirs(source)
+    # Two made-up profit messages; after them the topic stays idle.
+    write_topic(spark, scratch, "staged", "BI_PROFIT", ['{"address":"A","profit":1.5}', '{"address":"A","profit":"2.5"}'])
+    staged = os.path.join(scratch, "staged.parquet")
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            os.rename(os.path.join(staged, name), os.path.join(source, name))
+    alerts, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    query = jobs.profit_live_job(
+        spark, source, alerts, ckpt, Trigger(available_now=False, interval="1 second"),
+        heartbeat_rows_per_second=2, close_delay="1 second", length="4 seconds", slide="2 seconds",
+    )
+    try:
+        deadline = time.time() + 90
+        values = []
+        while time.time() < deadline:
+            time.sleep(2)
+            assert query.exception() is None
+            if os.path.isdir(alerts) and any(n.endswith(".parquet") for n in os.listdir(alerts)):
+                values = [r.value for r in spark.read.parquet(alerts).collect()]
+                if len(values) >= 2:
+                    break
+    finally:
+        query.stop()
+    # Both rows share one micro-batch time, so they sit in the two windows holding it.
+    assert len(values) == 2
+    assert all(v == '{"address":"A","profit":4.000000000000000000}' for v in values)
