@@ -96,3 +96,30 @@ def all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chain_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived chain-log messages."""
     return _archived(spark, tables_dir, CHAIN_LOG)
+
+
+# Reference SQL (DuckDB, over views named like the topic tables) for checking
+# some of these views with an independent engine.
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", "key", value FROM profit_msgs
+"""
+
+RAW_LANDING_SQL = """
+SELECT DISTINCT msg_id, value AS radmon FROM recharge_msgs
+"""
+
+RECHARGE_ARCHIVE_SQL = """
+SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", value
+FROM recharge_msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+WITHDRAW_ARCHIVE_SQL = """
+SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", value
+FROM withdraw_msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+TRANSFER_ARCHIVE_SQL = """
+SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", value
+FROM transfer_msgs WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+"""

@@ -56,3 +56,13 @@ def gas_spend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chain_log_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per on-chain log event, resent copies collapsed."""
     return ops.unique_log_events(ops.typed_chain_logs(_messages(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB, over views named like the topic tables): the selected
+# gas-alert messages, with the function code truncated toward zero.
+GAS_FILTER_SQL = """
+SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", value
+FROM chain_log_msgs
+WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+  AND trunc(TRY_CAST(json_extract_string(value, '$.function') AS DOUBLE)) IN (600, 700, 1000, 1200, 1300)
+"""
