@@ -21,14 +21,18 @@ def _archived(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return ops.split_archive(read_topic(spark, tables_dir, table))[0]
 
 
-def topic_scan(spark: SparkSession, tables_dir: str, table: str = PROFIT) -> DataFrame:
-    """One row per distinct message of a topic table, envelope unchanged."""
-    return ops.envelope_only(read_topic(spark, tables_dir, table))
+def topic_scan(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """One row per distinct message, envelope unchanged: of one topic table, or of
+    all seven when ``table`` is not given (message ids are unique across topics)."""
+    tables = [table] if table else ALL_TABLES
+    return reduce(DataFrame.unionByName, [ops.envelope_only(read_topic(spark, tables_dir, t)) for t in tables])
 
 
-def raw_landing(spark: SparkSession, tables_dir: str, table: str = RECHARGE) -> DataFrame:
-    """Every distinct body of a topic, unparsed, in the field ``radmon``."""
-    return ops.raw_landing(read_topic(spark, tables_dir, table))
+def raw_landing(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Every distinct body, unparsed, in the field ``radmon``: of one topic table,
+    or of all seven when ``table`` is not given."""
+    tables = [table] if table else ALL_TABLES
+    return reduce(DataFrame.unionByName, [ops.raw_landing(read_topic(spark, tables_dir, t)) for t in tables])
 
 
 def recharge_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,11 +106,17 @@ def chain_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 # some of these views with an independent engine.
 
 TOPIC_SCAN_SQL = """
-SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", "key", value FROM profit_msgs
+SELECT DISTINCT msg_id, topic, "partition", "offset", "timestamp", "key", value
+FROM (SELECT * FROM profit_msgs UNION ALL SELECT * FROM chain_log_msgs UNION ALL SELECT * FROM grid_msgs
+      UNION ALL SELECT * FROM hoarding_msgs UNION ALL SELECT * FROM recharge_msgs UNION ALL SELECT * FROM withdraw_msgs
+      UNION ALL SELECT * FROM transfer_msgs) AS m
 """
 
 RAW_LANDING_SQL = """
-SELECT DISTINCT msg_id, value AS radmon FROM recharge_msgs
+SELECT DISTINCT msg_id, value AS radmon
+FROM (SELECT * FROM profit_msgs UNION ALL SELECT * FROM chain_log_msgs UNION ALL SELECT * FROM grid_msgs
+      UNION ALL SELECT * FROM hoarding_msgs UNION ALL SELECT * FROM recharge_msgs UNION ALL SELECT * FROM withdraw_msgs
+      UNION ALL SELECT * FROM transfer_msgs) AS m
 """
 
 RECHARGE_ARCHIVE_SQL = """
