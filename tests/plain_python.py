@@ -241,3 +241,67 @@ def latest(records: dict[str, dict]) -> dict[str, dict]:
         if cur is None or rec["position"] > cur["position"]:
             best[rec["id"]] = rec
     return best
+
+
+# -------------------------------------------------------------- wallets
+
+ORDER_NUMBER = {"recharge_msgs": "orderNo", "withdraw_msgs": "orderNo", "transfer_msgs": "transferNo"}
+PARTY = {"recharge_msgs": "address", "withdraw_msgs": "address", "transfer_msgs": "fromAddress"}
+
+
+def _text(v):
+    if v is None or isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def wallet_orders(tables_dir: str, table: str) -> dict[str, dict]:
+    """order number -> first valid message of the order."""
+    best: dict[str, dict] = {}
+    for r in load(tables_dir, table):
+        ok, obj = parse(r["value"])
+        if not ok:
+            continue
+        number = obj.get(ORDER_NUMBER[table])
+        a = amount(obj.get("amount"))
+        if not isinstance(number, str) or a is None or a is BAD:
+            continue
+        party = obj.get(PARTY[table])
+        order = {
+            "position": (r["timestamp"], r["partition"], r["offset"]),
+            "timestamp": r["timestamp"],
+            "party": party if isinstance(party, str) else None,
+            "coin": _text(obj.get("coin")),
+            "status": _text(obj.get("status")),
+            "amount": a,
+        }
+        if number not in best or order["position"] < best[number]["position"]:
+            best[number] = order
+    return best
+
+
+def components(edges: list[tuple[str, str]]) -> dict[str, tuple[str, int]]:
+    """node -> (smallest node of its component, component size), by union-find."""
+    parent: dict[str, str] = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups: dict[str, list[str]] = defaultdict(list)
+    for node in parent:
+        groups[find(node)].append(node)
+    out = {}
+    for members in groups.values():
+        smallest = min(members, key=lambda s: s.encode("utf-8"))
+        for m in members:
+            out[m] = (smallest, len(members))
+    return out
