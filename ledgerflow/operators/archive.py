@@ -71,9 +71,14 @@ def document_fields(archived: DataFrame) -> DataFrame:
 
 
 def field_catalog(fields: DataFrame) -> DataFrame:
-    """Per topic and field name: documents carrying it and the sorted JSON types seen."""
+    """Per topic and field name: documents carrying it and the sorted JSON types seen.
+
+    A field name occurs at most once per document, so counting rows counts
+    documents, as a plain partial aggregate (no distinct step, whose shuffle
+    would gather every occurrence of a common field in one task).
+    """
     return fields.groupBy("topic", "field").agg(
-        F.countDistinct("msg_id").alias("documents"),
+        F.count(F.lit(1)).alias("documents"),
         F.array_sort(F.collect_set("kind")).alias("kinds"),
     )
 

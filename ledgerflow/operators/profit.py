@@ -212,9 +212,11 @@ def hot_addresses(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     before the shuffle); the total is the sum of those counts.
     """
     counts = valid.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
+    # One row (a global aggregate), broadcast and joined on a constant key.
+    total = counts.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(0))
     return (
-        counts.crossJoin(F.broadcast(total))
+        counts.withColumn("_k", F.lit(0))
+        .join(F.broadcast(total), "_k")
         .select("address", (F.col("n") / F.col("total")).alias("share"))
         .filter(F.col("share") >= F.lit(min_share))
     )
