@@ -10,6 +10,8 @@ Examples::
         --log /lake/bi/strategy_log --state /lake/bi/strategy --rejects /lake/rejects/strategy --checkpoint /ckpt/strategy
     python -m ledgerflow profit --source /lake/topics/BI_PROFIT --alerts /lake/topics/SYSTEM_PROFIT_SLID \\
         --rejects /lake/rejects/profit --checkpoint /ckpt/profit
+    python -m ledgerflow landing --source /lake/topics/BI-RECHARGE --table /lake/raw/recharge \\
+        --body-field radmon --checkpoint /ckpt/raw_recharge
     python -m ledgerflow report profit.sliding_profit --tables /lake/landed --out /lake/reports/sliding_profit
 
 Streaming jobs drain what is available and stop, unless ``--every`` gives a
@@ -50,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     profit = job("profit", "source", "alerts", "rejects")
     profit.add_argument("--allowed-lateness", default="1 hour")
     job("profit-live", "source", "alerts")
+    landing = job("landing", "source", "table")
+    landing.add_argument("--body-field", help="store only the raw body in this field (e.g. radmon)")
     report = sub.add_parser("report", help="write a batch report: MODULE.FUNCTION of ledgerflow.plans")
     report.add_argument("name")
     report.add_argument("--tables", required=True, help="folder with one Parquet table per topic")
@@ -76,6 +80,8 @@ def main(argv: list[str] | None = None) -> None:
         queries = [jobs.strategy_job(spark, sources, args.log, args.state, args.rejects, args.checkpoint, t)]
     elif args.command == "profit":
         queries = list(jobs.profit_job(spark, args.source, args.alerts, args.rejects, args.checkpoint, t, args.allowed_lateness))
+    elif args.command == "landing":
+        queries = [jobs.landing_job(spark, args.source, args.table, args.checkpoint, args.body_field, t)]
     else:
         live = jobs.Trigger(available_now=False, interval=args.every or "10 seconds")
         queries = [jobs.profit_live_job(spark, args.source, args.alerts, args.checkpoint, live)]

@@ -73,10 +73,13 @@ def read_topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     is then spread round-robin before parsing.
     """
     df = spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) read the table as scanned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

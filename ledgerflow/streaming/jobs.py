@@ -19,6 +19,9 @@ outputs that a restart never duplicates:
   second query on the same topic.
 * ``profit_live_job``: the same by processing time; a heartbeat stream moves
   the clock so idle windows still close.
+* ``landing_job``: any topic, copied once per message to a table, either with
+  its whole envelope or as the raw body in a single text field, bad bodies
+  included.
 
 Batches are de-duplicated on ``msg_id`` within a watermark on the envelope
 time, so redelivered copies never reach an output while the de-duplication
@@ -215,3 +218,22 @@ def profit_live_job(
         .option("path", alerts_path).option("checkpointLocation", checkpoint)
     )
     return (trigger or Trigger(available_now=False, interval="10 seconds")).apply(writer).start()
+
+
+def landing_job(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, body_field: str | None = None,
+    trigger: Trigger | None = None, dedupe_delay: str = "2 hours", max_files: int | None = None,
+) -> StreamingQuery:
+    """Append every message of a topic once, unparsed.
+
+    With ``body_field`` the rows are ``(msg_id, <body_field>)`` holding the body
+    exactly as stored (null stays null); without it, the whole envelope. The
+    file sink commits each micro-batch exactly once.
+    """
+    messages = _source(spark, source, dedupe_delay, max_files)
+    rows = messages.select("msg_id", F.col("value").alias(body_field)) if body_field else messages
+    writer = (
+        rows.writeStream.outputMode("append").format("parquet")
+        .option("path", table_path).option("checkpointLocation", checkpoint)
+    )
+    return (trigger or Trigger()).apply(writer).start()

@@ -149,3 +149,15 @@ def test_live_profit_closes_windows_on_an_idle_topic(spark, scratch):
     # Both rows share one micro-batch time, so they sit in the two windows holding it.
     assert len(values) == 2
     assert all(v == '{"address":"A","profit":4.000000000000000000}' for v in values)
+
+
+def test_landing_job_keeps_every_body_once(spark, odd_dir, scratch):
+    from ledgerflow.plans import archive
+
+    parts = _split_topic(spark, odd_dir, "withdraw_msgs", os.path.join(scratch, "parts"))
+    table, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")
+    source = os.path.join(scratch, "topic")
+    _replay(spark, parts, source, lambda: jobs.landing_job(spark, source, table, ckpt, body_field="radmon"))
+    got = sorted(spark.read.parquet(table).collect())
+    want = sorted(archive.raw_landing(spark, odd_dir, "withdraw_msgs").collect())
+    assert got == want
