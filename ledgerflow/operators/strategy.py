@@ -268,10 +268,11 @@ def status_counts_by_day(log: DataFrame) -> DataFrame:
     """Ids per (type, status) as the table stood at the end of each UTC day.
 
     Each id's records are reduced to its last record per day; consecutive days
-    give the interval over which that status held. The intervals become +1/-1
-    changes per (day, type, status), a running sum per (type, status) gives the
-    counts at each change, and each count is spread over the days until the next
-    change. Work grows with records and days, never with ids times days.
+    give the interval over which that status held. Each interval becomes a +1
+    on its first day and a -1 on the day it ends, a running sum per (type,
+    status) gives the counts at each change, and each count is spread over the
+    days until the next change. Work grows with records and days, never with
+    ids times days, and the log is read by a single pipeline with no branches.
     """
     daily = (
         log.withColumn("day", utc_day(F.col("timestamp")))
@@ -279,18 +280,21 @@ def status_counts_by_day(log: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("type", "status"), F.struct("timestamp", "partition", "offset")).alias("s"))
         .select("id", "day", "s.type", "s.status")
     )
-    by_id = Window.partitionBy("id").orderBy("day")
-    spans = daily.withColumn("until", F.lead("day").over(by_id))
-    changes = spans.select("day", "type", "status", F.lit(1).alias("delta")).unionByName(
-        spans.filter(F.col("until").isNotNull()).select(F.col("until").alias("day"), "type", "status", F.lit(-1).alias("delta"))
+    spans = daily.withColumn("until", F.lead("day").over(Window.partitionBy("id").orderBy("day")))
+    changes = spans.selectExpr(
+        "inline(array_compact(array("
+        "named_struct('day', day, 'type', type, 'status', status, 'delta', 1), "
+        "CASE WHEN until IS NOT NULL THEN named_struct('day', until, 'type', type, 'status', status, 'delta', -1) END)))"
     )
     per_day = changes.groupBy("day", "type", "status").agg(F.sum("delta").alias("delta"))
-    # One row holding the last day of the log (a global aggregate), joined on a constant key.
-    last_day = log.agg(F.max(utc_day(F.col("timestamp"))).alias("last_day")).withColumn("_k", F.lit(0))
     group = Window.partitionBy("type", "status").orderBy("day")
-    counted = per_day.withColumn("strategies", F.sum("delta").over(group.rowsBetween(Window.unboundedPreceding, 0)))
-    counted = counted.withColumn("next_day", F.lead("day").over(group)).withColumn("_k", F.lit(0))
-    counted = counted.join(F.broadcast(last_day), "_k")
+    counted = (
+        per_day.withColumn("strategies", F.sum("delta").over(group.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("next_day", F.lead("day").over(group))
+        # The last day of the log, over the whole per-day table: one row per
+        # (day, type, status), so its size is bounded by days times statuses.
+        .withColumn("last_day", F.max("day").over(Window.partitionBy()))
+    )
     through = F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("last_day"))
     return counted.filter(F.col("strategies") > 0).select(
         F.explode(F.sequence(F.col("day"), through)).alias("day"), "type", "status", F.col("strategies").cast("long").alias("strategies")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import flexible_time_sql
 from ledgerflow.operators import strategy as ops
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.topics import GRID, HOARDING, read_topic
 
 STATE_COLUMNS = ops.RECORD
@@ -133,8 +134,14 @@ def strategy_state_as_of(spark: SparkSession, tables_dir: str, instant: Column |
 
 
 def strategy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status changes of every strategy, with the status before and after."""
-    return ops.status_transitions(_log(spark, tables_dir))
+    """Status changes of every strategy, with the status before and after.
+
+    The change log feeds two branches (changes inside a chunk, and the status
+    carried across chunk edges); it is checkpointed into the cluster's
+    checkpoint folder first so the snapshots are parsed once.
+    """
+    ensure_checkpoint_dir(spark)
+    return ops.status_transitions(_log(spark, tables_dir).checkpoint())
 
 
 def strategy_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
