@@ -25,15 +25,20 @@ def is_object_body(value) -> F.Column:
     return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
 
 
+def flag_objects(messages: DataFrame) -> DataFrame:
+    """Distinct messages of one topic with ``_object``: whether the body is a JSON object."""
+    return distinct_messages(
+        with_barrier(messages.select(*ARCHIVE_COLUMNS, is_object_body(F.col("value")).alias("_object")), ["_object"])
+    )
+
+
 def split_archive(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(archived, rejected) distinct messages of one archive topic.
 
     The object test runs once per row in the projection below the dedupe; both
     outputs read its flag, not the text.
     """
-    flagged = distinct_messages(
-        with_barrier(messages.select(*ARCHIVE_COLUMNS, is_object_body(F.col("value")).alias("_object")), ["_object"])
-    )
+    flagged = flag_objects(messages)
     archived = flagged.filter(F.col("_object")).drop("_object")
     rejected = flagged.filter(~F.col("_object")).drop("_object").withColumn("reject_reason", F.lit(NOT_OBJECT))
     return archived, rejected

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from ledgerflow.functions.json_values import AMOUNT, is_json_null, keep_where, parse_fields
 from ledgerflow.functions.times import utc_day, utc_minute
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import distinct_messages
 
 PROFIT_FIELDS = {"address": "string", "profit": "amount"}
@@ -121,10 +122,10 @@ def running_totals(valid: DataFrame, chunk: str = "1 hour") -> DataFrame:
     exact running total. Adding two ``DECIMAL(38,18)`` values would round to 17
     places, so the carry enters the same sum instead.
     """
-    rows = valid.select(
+    rows = checkpointed(valid.select(
         "msg_id", "address", "timestamp", "partition", "offset",
         F.col("profit").cast(SUM_TYPE).alias("profit"), F.window("timestamp", chunk).start.alias("_chunk"), F.lit(1).alias("_row"),
-    )
+    ))
     chunk_totals = rows.groupBy("address", "_chunk").agg(F.sum("profit").alias("_total"))
     earlier = Window.partitionBy("address").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carries = chunk_totals.select(
@@ -211,7 +212,7 @@ def hot_addresses(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts per address are a partial aggregate (one row per address and task
     before the shuffle); the total is the sum of those counts.
     """
-    counts = valid.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
+    counts = checkpointed(valid.groupBy("address").agg(F.count(F.lit(1)).alias("n")))
     # One row (a global aggregate), broadcast and joined on a constant key.
     total = counts.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(0))
     return (
@@ -245,6 +246,7 @@ def window_alarms(sums: DataFrame, threshold: float = 4.0, min_windows: int = 30
     ``threshold`` such deviations from the median, and the address has at least
     ``min_windows`` windows to learn from.
     """
+    sums = checkpointed(sums)
     as_double = F.col("profit").cast("double")
     baseline = sums.groupBy("address").agg(
         F.count(F.lit(1)).alias("windows"),

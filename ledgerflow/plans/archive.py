@@ -76,13 +76,13 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(msg_id, topic, timestamp, outcome)`` for every distinct message of all topics.
 
-    ``outcome`` is accepted, rejected or filtered (profit messages only).
+    ``outcome`` is accepted, rejected or filtered (profit messages only). Each
+    topic is read and classified in a single pass.
     """
     parts = []
     for table in ARCHIVE_TABLES:
-        archived, rejected = ops.split_archive(read_topic(spark, tables_dir, table))
-        parts.append(archived.select("msg_id", "topic", "timestamp", F.lit("accepted").alias("outcome")))
-        parts.append(rejected.select("msg_id", "topic", "timestamp", F.lit("rejected").alias("outcome")))
+        flagged = ops.flag_objects(read_topic(spark, tables_dir, table))
+        parts.append(flagged.select("msg_id", "topic", "timestamp", F.when(F.col("_object"), "accepted").otherwise("rejected").alias("outcome")))
     profit = profit_ops.profit_outcomes(read_topic(spark, tables_dir, PROFIT))
     parts.append(profit.select("msg_id", "topic", "timestamp", F.when(F.col("outcome") == "kept", "accepted").otherwise(F.col("outcome")).alias("outcome")))
     for table, parse in ((GRID, strategy_ops.parse_grid), (HOARDING, strategy_ops.parse_hoarding)):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import flexible_time_sql
 from ledgerflow.operators import strategy as ops
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import GRID, HOARDING, read_topic
 
 STATE_COLUMNS = ops.RECORD
@@ -140,8 +140,7 @@ def strategy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFra
     carried across chunk edges); it is checkpointed into the cluster's
     checkpoint folder first so the snapshots are parsed once.
     """
-    ensure_checkpoint_dir(spark)
-    return ops.status_transitions(_log(spark, tables_dir).checkpoint())
+    return ops.status_transitions(checkpointed(_log(spark, tables_dir)))
 
 
 def strategy_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

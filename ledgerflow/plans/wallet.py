@@ -13,6 +13,7 @@ from ledgerflow.operators import graph
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.operators import wallet as ops
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import (
     CHAIN_LOG, GRID, HOARDING, PROFIT, RECHARGE, TRANSFER, WALLET_TABLES, WITHDRAW, read_topic,
 )
@@ -67,7 +68,7 @@ def address_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("from_address").alias("address"), "timestamp"
     )
     orders = reduce(DataFrame.unionByName, [_orders(spark, tables_dir, t) for t in WALLET_TABLES])
-    log = strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
+    log = checkpointed(strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING)))
     state = strategy_ops.current_state(log)
     sources = {
         "profit_messages": profit,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (reports bucket by UTC), AQE to
 # coalesce small shuffles and split skewed join partitions at run time.
@@ -46,3 +46,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="ledgerflow-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the checkpoint folder, for a result read by several
+    branches of one plan.
+
+    Spark cannot share a shuffle between branches whose columns were pruned
+    differently, so without this each branch would parse the same messages
+    again. The checkpoint is written once, cuts the lineage, and survives the
+    loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
