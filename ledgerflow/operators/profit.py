@@ -237,29 +237,29 @@ def daily_quantiles(valid: DataFrame, accuracy: int = 20_000) -> DataFrame:
     )
 
 
-def window_alarms(sums: DataFrame, threshold: float = 4.0, min_windows: int = 30) -> DataFrame:
+def window_alarms(sums: DataFrame, threshold: float = 6.0, min_windows: int = 30) -> DataFrame:
     """Windows whose profit lies far outside the address's usual window profit.
 
-    The baseline of an address is the median and the median absolute deviation
-    (scaled to a standard deviation) of all its window sums, learnt with
-    mergeable quantile summaries. A window is an alarm when it is more than
-    ``threshold`` such deviations from the median, and the address has at least
-    ``min_windows`` windows to learn from.
+    The baseline of an address is the mean and standard deviation of all its
+    window sums (mergeable partial aggregates, so a hot address is combined on
+    the map side). A window is an alarm when it lies more than ``threshold``
+    deviations from the mean and the address has at least ``min_windows``
+    windows to learn from. Window profits are heavy-tailed, so quartile fences
+    would flag a third of all windows; six deviations flag well under one
+    percent.
     """
     sums = checkpointed(sums)
     as_double = F.col("profit").cast("double")
     baseline = sums.groupBy("address").agg(
         F.count(F.lit(1)).alias("windows"),
-        F.percentile_approx(as_double, 0.5, 10_000).alias("median_profit"),
+        F.avg(as_double).alias("mean_profit"),
+        F.stddev_pop(as_double).alias("spread"),
     )
-    scored = sums.join(baseline, "address").withColumn("_dev", F.abs(F.col("profit").cast("double") - F.col("median_profit")))
-    spread = scored.groupBy("address").agg((F.percentile_approx("_dev", 0.5, 10_000) * F.lit(1.4826)).alias("spread"))
-    return (
-        scored.join(spread, "address")
-        .filter(F.col("windows") >= min_windows)
-        .withColumn("score", F.when(F.col("spread") > 0, F.col("_dev") / F.col("spread")))
-        .filter(F.col("score") > threshold)
-        .select("address", "window_start", "window_end", "profit", "median_profit", "spread", "score", "windows")
+    scored = sums.join(baseline.filter(F.col("windows") >= min_windows), "address").withColumn(
+        "score", F.when(F.col("spread") > 0, F.abs(F.col("profit").cast("double") - F.col("mean_profit")) / F.col("spread"))
+    )
+    return scored.filter(F.col("score") > threshold).select(
+        "address", "window_start", "window_end", "profit", "mean_profit", "spread", "score", "windows"
     )
 
 

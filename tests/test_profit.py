@@ -129,3 +129,14 @@ def test_publish_json_bodies_hold_address_and_profit(spark, small_dir):
     assert all(set(json.loads(m.value)) == {"address", "profit"} for m in msgs)
     want = sorted((a, p) for (a, _), p in pp.window_sums(small_dir).items())
     assert pairs == want
+
+
+def test_alarms_are_rare_and_far_from_the_baseline(spark, small_dir):
+    from ledgerflow.operators import profit as ops
+
+    sums = profit.sliding_profit(spark, small_dir)
+    alarms = ops.window_alarms(sums, threshold=3.0, min_windows=10).collect()
+    assert len(alarms) < 0.05 * sums.count()
+    for r in alarms:
+        assert abs(float(r.profit) - r.mean_profit) > 3.0 * r.spread
+        assert r.windows >= 10
