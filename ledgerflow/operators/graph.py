@@ -1,8 +1,9 @@
 """Connected components of an undirected address graph, as iterated Spark joins.
 
-Each node starts with its own name as label. A round (1) lets every node take
-the smallest label among itself and its neighbours and (2) jumps every label
-to its own label's label, which roughly halves long chains each round. Rounds
+Each node starts with the smallest of its own name and its neighbours'. A
+round (1) lets every node take the smallest label among itself and its
+neighbours and (2) jumps every label to the label its label had after the
+previous round, which roughly halves long chains each round. Rounds
 repeat until no label changes; the final label is the smallest address of the
 component (binary string order).
 
@@ -40,8 +41,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     for _ in range(max_rounds):
         offered = links.join(labels.selectExpr("node AS a", "label AS offer"), "a").selectExpr("b AS node", "offer AS label")
-        spread = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        hops = spread.selectExpr("node AS hop", "label AS hop_label")
+        spread = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        # Jump through the previous round's labels, which are already materialised.
+        hops = labels.selectExpr("node AS hop", "label AS hop_label")
         jumped = (
             spread.join(hops, spread["label"] == hops["hop"], "left")
             .selectExpr("node", "least(label, coalesce(hop_label, label)) AS label")
