@@ -26,7 +26,7 @@ def _written(rng: random.Random) -> str:
     if abs(d) >= Decimal(10) ** 17:
         d = d.scaleb(-2)
     text = str(d)
-    return text.replace("E", "E") if rng.random() < 0.7 else f'"{text}"'
+    return text if rng.random() < 0.7 else f'"{text}"'
 
 
 def _cases(n: int = 3000, seed: int = 7):
