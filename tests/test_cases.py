@@ -165,3 +165,22 @@ def test_chain_log_routing_codes(spark, scratch):
     codes = {r.tx_hash: r.function for r in chain_log.extract_fields(spark, scratch).collect()}
     assert codes["0x6"] == 1200 and codes["0x8"] == 0 and codes["0xabsent"] == 0
     assert chain_log.chain_log_routing(spark, scratch).count() == 10
+
+
+def test_archive_documents_and_landing(spark, scratch):
+    from ledgerflow.operators.archive import document_fields, with_document
+    from ledgerflow.plans import archive
+
+    same = '{"address":"A","amount":1.50,"meta":{"tags":["x"]}}'
+    bodies = [same, same, '{"a.b":1,"$x":2}', "{}", "null", "[1]", '{"a":1']
+    write_topic(spark, scratch, "recharge_msgs", "BI-RECHARGE", bodies)
+    stored = archive.recharge_archive(spark, scratch).orderBy("offset").collect()
+    assert [r.value for r in stored] == [same, same, '{"a.b":1,"$x":2}', "{}"]
+    odd = with_document(archive.recharge_archive(spark, scratch).filter("offset = 3"))
+    row = odd.selectExpr("variant_get(doc, '$[\"a.b\"]', 'int') AS ab", "variant_get(doc, '$[\"$x\"]', 'int') AS x").first()
+    assert (row.ab, row.x) == (1, 2)
+    listed = document_fields(archive.recharge_archive(spark, scratch)).collect()
+    fields = sorted((r.field, r.kind) for r in listed if r.msg_id.endswith("0002"))
+    assert fields == [("$x", "number"), ("a.b", "number")]
+    landed = {r.msg_id: r.radmon for r in archive.raw_landing(spark, scratch, "recharge_msgs").collect()}
+    assert sorted(landed.values()) == sorted(bodies)
