@@ -80,3 +80,39 @@ def test_fee_and_amount_totals(spark, odd_dir):
     assert sum(r.strategies for r in totals) == len(state)
     ori = sum(Decimal(r.oriCoinAmount) for r in state)
     assert sum(r.ori for r in totals) == ori
+
+
+def test_case_variants_match_plain_python(spark, odd_dir):
+    import json
+
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    mentions: list[str] = []
+    for msg_id, o in pp.profit_outcomes(odd_dir).items():
+        row_address = o[1] if o[0] == "kept" else None
+        if isinstance(row_address, str):
+            mentions.append(row_address)
+    for row in pp.load(odd_dir, "chain_log_msgs"):
+        ok, obj = pp.parse(row["value"])
+        if ok:
+            mentions += [obj[k] for k in ("from", "to") if isinstance(obj.get(k), str)]
+    for kind, records in (("grid", pp.grid_records(odd_dir)), ("hoarding", pp.hoarding_records(odd_dir))):
+        table = "grid_msgs" if kind == "grid" else "hoarding_msgs"
+        bodies = {r["msg_id"]: r["value"] for r in pp.load(odd_dir, table)}
+        for msg_id in records:
+            address = json.loads(bodies[msg_id]).get("address")
+            if isinstance(address, str):
+                mentions.append(address)
+    for table in ("recharge_msgs", "withdraw_msgs", "transfer_msgs"):
+        for row in pp.load(odd_dir, table):
+            ok, obj = pp.parse(row["value"])
+            if ok:
+                mentions += [obj[k] for k in ("address", "fromAddress", "toAddress") if isinstance(obj.get(k), str)]
+    groups: dict = {}
+    for m in mentions:
+        normal = m.strip(" \t\n\r\f\v").translate(str.maketrans(upper, lower))
+        g = groups.setdefault(normal, [set(), 0])
+        g[0].add(m)
+        g[1] += 1
+    want = {n: (sorted(s, key=lambda x: x.encode("utf-8")), c) for n, (s, c) in groups.items() if len(s) >= 2}
+    got = {r.normal: (list(r.spellings), r.mentions) for r in wallet.address_case_variants(spark, odd_dir).collect()}
+    assert got == want
