@@ -60,6 +60,12 @@ def _check_key(key: str) -> str:
     return key
 
 
+def token_sql(value: str, key: str) -> str:
+    """SQL for the raw token first written for ``key``, or null when it does not occur."""
+    pattern = r'[{,]\s*"\Q' + _check_key(key) + r'\E"\s*:\s*(' + _TOKEN + ")"
+    return f"nullif(regexp_extract({value}, r'{pattern}', 1), '')"
+
+
 def tokens_sql(value: str, keys: list[str]) -> str:
     """SQL for every ``"key":token`` pair written for one of ``keys``, found in one
     scan of the body: an array of short strings such as ``"profit":2.50``."""
@@ -111,9 +117,13 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
     tokens = [n for n, k in fields.items() if k != "string"]
     numeric = [n for n, k in fields.items() if k in ("amount", "int", "long")]
 
-    scan = [f"{tokens_sql(v, tokens)} AS __pairs"] if tokens else []
-    stage = df.selectExpr("*", f"{body} AS __body", *scan)
-    stage = stage.selectExpr("*", *[f"{pick_token_sql('__pairs', n)} AS {q('__tok_' + n)}" for n in tokens])
+    if len(tokens) == 1:
+        # One key: extract its token directly.
+        stage = df.selectExpr("*", f"{body} AS __body", f"{token_sql(v, tokens[0])} AS {q('__tok_' + tokens[0])}")
+    else:
+        scan = [f"{tokens_sql(v, tokens)} AS __pairs"] if tokens else []
+        stage = df.selectExpr("*", f"{body} AS __body", *scan)
+        stage = stage.selectExpr("*", *[f"{pick_token_sql('__pairs', n)} AS {q('__tok_' + n)}" for n in tokens])
     is_object = (
         f"CASE WHEN {v} IS NULL OR __body IS NULL THEN false "
         f"WHEN __body.{CORRUPT} IS NULL THEN true "

@@ -21,7 +21,7 @@ def test_no_python_evaluation(spark, small_dir, query):
 def test_sliding_profit_parses_once_and_combines_before_the_shuffle(spark, small_dir):
     plan = _plan(profit.sliding_profit(spark, small_dir))
     assert plan.count("from_json(") == 1
-    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("regexp_extract(value#") + plan.count("regexp_extract_all(value#") == 1
     assert "partial_sum" in plan
 
 
