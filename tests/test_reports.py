@@ -165,3 +165,41 @@ def test_field_catalog_counts_documents(spark, odd_dir):
     assert sum(r.documents for r in catalog.values()) == sum(r["count"] for r in fields)
     for r in catalog.values():
         assert r.kinds == sorted(set(r.kinds))
+
+
+def test_flexible_times_match_plain_python(spark, odd_dir):
+    import re
+    from datetime import datetime
+
+    def instant(v):
+        if isinstance(v, dict):
+            try:
+                parts = [int(v[k]) for k in ("year", "monthValue", "dayOfMonth", "hour", "minute", "second")]
+                nano = int(v.get("nano") or 0)
+                ts = datetime(*parts, tzinfo=timezone.utc) + timedelta(milliseconds=nano // 1_000_000)
+            except (KeyError, TypeError, ValueError):
+                return None
+            return int(ts.timestamp() * 1000)
+        if isinstance(v, Decimal) and v == v.to_integral_value() and "." not in str(v) and "E" not in str(v):
+            return int(v)
+        if isinstance(v, str):
+            s = v.strip()
+            if re.fullmatch(r"-?[0-9]+", s):
+                return int(s)
+            m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", v)
+            if m:
+                try:
+                    return int(datetime(*map(int, m.groups()), tzinfo=timezone.utc).timestamp() * 1000)
+                except ValueError:
+                    return None
+        return None
+
+    want = {}
+    for row in pp.load(odd_dir, "grid_msgs"):
+        obj = _obj(row)
+        if obj is not None:
+            want[row["msg_id"]] = tuple(instant(obj.get(k)) for k in ("createdAt", "endTime", "updatedAt"))
+    got = strategy.flexible_times(spark, odd_dir).select(
+        "msg_id", F.unix_millis("created_at").alias("c"), F.unix_millis("end_time").alias("e"), F.unix_millis("updated_at").alias("u")
+    ).collect()
+    assert {r.msg_id: (r.c, r.e, r.u) for r in got} == want
