@@ -38,11 +38,6 @@ def day_start(day: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY))
 
 
-def epoch_millis_time(millis: Column) -> Column:
-    """Instant ``millis`` milliseconds after 1970-01-01 UTC; null stays null."""
-    return F.timestamp_millis(millis)
-
-
 # A date sent as an object of its parts; only the numeric parts are read (the
 # month and weekday names are ignored).
 DATE_PARTS_DDL = "year INT, monthValue INT, dayOfMonth INT, hour INT, minute INT, second INT, nano INT"
@@ -75,8 +70,3 @@ def flexible_time_sql(raw: str) -> str:
         f"WHEN trim({raw}) rlike '^-?[0-9]+$' THEN timestamp_millis(try_cast(trim({raw}) AS BIGINT)) "
         f"WHEN {raw} rlike r'{_DATE_TEXT}' THEN {from_text} END"
     )
-
-
-def flexible_time(raw: str) -> Column:
-    """Column form of :func:`flexible_time_sql` for a column name."""
-    return F.expr(flexible_time_sql(f"`{raw}`"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_values import parse_fields
 from ledgerflow.functions.times import utc_day
-from ledgerflow.sources.topics import RECHARGE, TOPIC_OF_TABLE, TRANSFER, WITHDRAW, distinct_messages
+from ledgerflow.sources.topics import RECHARGE, TRANSFER, WITHDRAW, distinct_messages
 
 SUCCESS = "success"
 ORDER_NUMBER = {RECHARGE: "orderNo", WITHDRAW: "orderNo", TRANSFER: "transferNo"}
@@ -67,11 +67,10 @@ def net_flow(recharge_orders: DataFrame, withdraw_orders: DataFrame) -> DataFram
         )
 
     both = successful(recharge_orders, 1).unionByName(successful(withdraw_orders, -1))
-    sums = both.groupBy("address", "coin").agg(
-        F.sum("_in").cast("decimal(38,18)").alias("deposited"), F.sum("_out").cast("decimal(38,18)").alias("withdrawn")
+    # net is its own sum of signed amounts: subtracting two DECIMAL(38,18) sums
+    # would round to 17 fraction digits.
+    return both.groupBy("address", "coin").agg(
+        F.sum("_in").cast("decimal(38,18)").alias("deposited"),
+        F.sum("_out").cast("decimal(38,18)").alias("withdrawn"),
+        F.sum(F.col("_in") - F.col("_out")).cast("decimal(38,18)").alias("net"),
     )
-    return sums.withColumn("net", (F.col("deposited") - F.col("withdrawn")).cast("decimal(38,18)"))
-
-
-def topic_of(table: str) -> str:
-    return TOPIC_OF_TABLE[table]

@@ -97,11 +97,6 @@ def all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_topic(spark, tables_dir, t) for t in ALL_TABLES])
 
 
-def chain_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived chain-log messages."""
-    return _archived(spark, tables_dir, CHAIN_LOG)
-
-
 # Reference SQL (DuckDB, over views named like the topic tables) for checking
 # some of these views with an independent engine.
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 ENVELOPE = StructType(
@@ -107,8 +106,3 @@ def distinct_messages(df: DataFrame, key: str = "msg_id", dedupe_delay: str = "2
     if df.isStreaming:
         return df.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark([key])
     return df.distinct()
-
-
-def with_topic_name(df: DataFrame, table: str) -> DataFrame:
-    """Fill a missing topic column from the table it was read from."""
-    return df.withColumn("topic", F.coalesce(F.col("topic"), F.lit(TOPIC_OF_TABLE[table])))

@@ -116,3 +116,15 @@ def test_case_variants_match_plain_python(spark, odd_dir):
     want = {n: (sorted(s, key=lambda x: x.encode("utf-8")), c) for n, (s, c) in groups.items() if len(s) >= 2}
     got = {r.normal: (list(r.spellings), r.mentions) for r in wallet.address_case_variants(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_net_flow_keeps_eighteen_fraction_digits(spark, scratch):
+    from tests.test_cases import write_topic
+
+    # Made-up orders whose amounts need all 18 fraction digits.
+    deposit = '{"orderNo":"D1","address":"0xa","coin":"C","status":"SUCCESS","amount":123456789012345678.123456789012345678}'
+    withdrawal = '{"orderNo":"W1","address":"0xa","coin":"C","status":"success","amount":0.000000000000000001}'
+    write_topic(spark, scratch, "recharge_msgs", "BI-RECHARGE", [deposit])
+    write_topic(spark, scratch, "withdraw_msgs", "BI-WITHDRAW", [withdrawal])
+    [r] = wallet.wallet_net_flow(spark, scratch).collect()
+    assert r.net == Decimal("123456789012345678.123456789012345677")
