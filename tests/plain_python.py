@@ -189,8 +189,10 @@ def hoarding_records(tables_dir: str) -> dict[str, dict]:
         for coin, fee in ((go, amounts["goodsOFee"]), (gt, amounts["goodsTFee"]), ("USDT", amounts["usdtFee"])):
             fees[coin if isinstance(coin, str) else json.dumps(coin)] = plain(fee)
         end = integer(obj.get("endTime"))
+        status = integer(obj.get("status"))
         out[r["msg_id"]] = {
             "id": "100_" + ident,
+            "status": None if status is BAD or (status is not None and not -(2**31) <= status < 2**31) else status,
             "start_ms": created,
             "end_ms": None if end is BAD else end,
             "ori": stripped(amounts["amount"]),
@@ -218,11 +220,13 @@ def grid_records(tables_dir: str) -> dict[str, dict]:
         if any(v is None or v is BAD for v in a.values()):
             continue
         ident = integer(obj.get("id"))
+        status = integer(obj.get("status"))
         fees = {}
         for c, fee in ((coin, a["coinFee"]), (goods, a["goodsFee"])):
             fees[c if isinstance(c, str) else json.dumps(c)] = plain(fee)
         out[r["msg_id"]] = {
             "id": "200_" + ("null" if ident is None or ident is BAD else str(ident)),
+            "status": None if status is BAD or (status is not None and not -(2**31) <= status < 2**31) else status,
             "ori": plain(a["oriAmount"]),
             "avi": plain(a["profitCoin"] - a["extractedCoin"]),
             "unsold": plain(a["coinAmount"] - a["profitCoin"]),

@@ -123,3 +123,27 @@ def test_grid_balances_laws(spark, odd_dir):
     for msg_id, b in bal.items():
         assert b.used + b.unsold == Decimal(texts[msg_id].oriCoinAmount)
         assert b.available == Decimal(texts[msg_id].aviCoinAmount)
+
+
+def test_state_as_of_default_instant_and_transitions(spark, odd_dir, grid_expected, hoarding_expected):
+    from datetime import datetime, timezone
+
+    records = {**grid_expected, **hoarding_expected}
+    cut = datetime(2026, 3, 5, tzinfo=timezone.utc)
+    before = {m: r for m, r in records.items() if r["position"][0] < cut}
+    want = {i: r["ori"] for i, r in pp.latest(before).items()}
+    got = {r.id: r.oriCoinAmount for r in strategy.strategy_state_as_of(spark, odd_dir).collect()}
+    assert got == want
+
+    by_id: dict = {}
+    for msg_id, r in sorted(records.items(), key=lambda kv: kv[1]["position"]):
+        by_id.setdefault(r["id"], []).append((msg_id, r["status"]))
+    expected = set()
+    for ident, seq in by_id.items():
+        previous = None
+        for n, (msg_id, status) in enumerate(seq):
+            if n == 0 or status != previous:
+                expected.add((msg_id, ident, None if n == 0 else previous, status, n == 0))
+            previous = status
+    rows = strategy.strategy_status_transitions(spark, odd_dir).collect()
+    assert {(r.msg_id, r.id, r.from_status, r.to_status, r.first) for r in rows} == expected
