@@ -161,14 +161,17 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
         exponent = f"coalesce(try_cast(nullif({q('__exp_' + n)}, '') AS INT), 0)"
         frac = q("__frac_" + n)
         missing = f"({tok} IS NULL OR {tok} = 'null')"
-        # A quoted number must be a plain number: Spark's reader would accept
-        # "1,5" as 15, which is not what the producer wrote.
-        strict = f"NOT (coalesce(startswith({tok}, '\"'), false) AND NOT {isnum})"
+        # The token is trusted only when it is this field's own text: it holds
+        # the parsed value (commas aside, as Spark's reader drops them). A key of
+        # the same name nested deeper, or written twice, is then ignored.
+        own = f"coalesce(try_cast(regexp_replace({q('__num_' + n)}, ',', '') AS {WIDE_SQL}) = CAST({dec} AS {WIDE_SQL}), false)"
+        # A quoted number must be a plain number: "1,5" is not 15.
+        strict = f"NOT (coalesce(startswith({tok}, '\"'), false) AND NOT {isnum} AND {own})"
         if k == "amount":
             needed = f"(length(regexp_replace({frac}, '0+$', '')) - {exponent})"
-            fits = f"({dec} IS NOT NULL AND {strict} AND (NOT {isnum} OR {needed} <= {MAX_FRACTION_DIGITS}))"
+            fits = f"({dec} IS NOT NULL AND {strict} AND NOT ({isnum} AND {own} AND {needed} > {MAX_FRACTION_DIGITS}))"
             final.append(f"CASE WHEN {fits} THEN {dec} END AS {q(n)}")
-            final.append(f"CASE WHEN {isnum} THEN length({frac}) - {exponent} END AS {q(n + '__scale')}")
+            final.append(f"CASE WHEN {isnum} AND {own} THEN length({frac}) - {exponent} END AS {q(n + '__scale')}")
         else:
             as_int = f"try_cast({dec} AS {'INT' if k == 'int' else 'BIGINT'})"
             fits = f"({as_int} IS NOT NULL AND {strict})"

@@ -184,3 +184,12 @@ def test_archive_documents_and_landing(spark, scratch):
     assert fields == [("$x", "number"), ("a.b", "number")]
     landed = {r.msg_id: r.radmon for r in archive.raw_landing(spark, scratch, "recharge_msgs").collect()}
     assert sorted(landed.values()) == sorted(bodies)
+
+
+def test_nested_key_of_the_same_name_is_ignored(spark, scratch):
+    # The date object carries its own "id"; here it is written before the snapshot's id.
+    sample = {k: v for k, v in GRID_SAMPLE.items() if k != "id"}
+    text = body({"createdAt": GRID_SAMPLE["createdAt"], **sample, "id": 42})
+    write_topic(spark, scratch, "grid_msgs", "BI_GRID", [text])
+    [r] = strategy.normalize_grid(spark, scratch).collect()
+    assert r.id == "200_42"
