@@ -150,12 +150,24 @@ def strategy_job(
     return (trigger or Trigger()).apply(writer).start()
 
 
-def read_strategy_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """The newest complete snapshot of the strategy table, records only."""
-    latest = latest_batch(spark, state_path)
-    if latest is None:
+def read_strategy_state(spark: SparkSession, *state_paths: str) -> DataFrame | None:
+    """The strategy table: the newest complete snapshot of each state folder, records only.
+
+    A grid job and a coin-accumulation job may each keep their own state folder
+    (one writer per folder, each restartable on its own); their ids never clash
+    (``200_`` and ``100_`` prefixes), so the shared table is the union.
+    """
+    parts = []
+    for path in state_paths:
+        latest = latest_batch(spark, path)
+        if latest is not None:
+            parts.append(spark.read.parquet(latest).select(*strategy_ops.RECORD))
+    if not parts:
         return None
-    return spark.read.parquet(latest).select(*strategy_ops.RECORD)
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table
 
 
 def profit_job(

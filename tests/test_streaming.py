@@ -161,3 +161,16 @@ def test_landing_job_keeps_every_body_once(spark, odd_dir, scratch):
     got = sorted(spark.read.parquet(table).collect())
     want = sorted(archive.raw_landing(spark, odd_dir, "withdraw_msgs").collect())
     assert got == want
+
+
+def test_separate_grid_and_hoarding_jobs_share_one_table(spark, odd_dir, scratch):
+    states = []
+    for kind, table in (("grid", "grid_msgs"), ("hoarding", "hoarding_msgs")):
+        parts = _split_topic(spark, odd_dir, table, os.path.join(scratch, f"parts-{kind}"))
+        source = os.path.join(scratch, f"topic-{kind}")
+        paths = [os.path.join(scratch, f"{n}-{kind}") for n in ("log", "state", "rejects", "ckpt")]
+        _replay(spark, parts, source, lambda: jobs.strategy_job(spark, {kind: source}, *paths))
+        states.append(paths[1])
+    got = jobs.read_strategy_state(spark, *states).select("id", "status", "cumulativeUsageAmount", F.map_entries("fees").alias("f"))
+    want = strategy.strategy_current_state(spark, odd_dir).select("id", "status", "cumulativeUsageAmount", F.map_entries("fees").alias("f"))
+    assert sorted(got.collect()) == sorted(want.collect())
