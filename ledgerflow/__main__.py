@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         module, function = args.name.rsplit(".", 1)
         query = getattr(importlib.import_module(f"ledgerflow.plans.{module}"), function)
-        query(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        query(spark, args.tables).write.parquet(args.out)
         return
 
     t = _trigger(args)

@@ -1,8 +1,10 @@
 """Idempotent outputs for micro-batches.
 
-``foreachBatch`` may run a batch again after a failure. Every output of a batch
-is therefore written to its own folder ``<table>/batch=<id>`` with overwrite,
-so a retried batch replaces its own earlier attempt and never adds rows twice.
+``foreachBatch`` may run a batch again after a failure, with the same rows.
+Every output of a batch goes to its own folder ``<table>/batch=<id>``: a batch
+whose folder was already committed (it holds ``_SUCCESS``) is not written
+again, and an attempt that failed before its commit left files only under the
+hidden ``_temporary`` folder, which readers skip. Nothing is ever deleted.
 Readers read ``<table>`` as a whole (``batch`` becomes a partition column).
 """
 
@@ -19,8 +21,12 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows for ``root``, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write one micro-batch's rows for ``root`` unless that batch was already committed."""
+    path = batch_path(root, batch_id)
+    fs, folder = _fs(df.sparkSession, path)
+    if fs.exists(folder.suffix("/_SUCCESS")):
+        return
+    df.write.mode("append").parquet(path)
 
 
 def topic_message(df: DataFrame, topic: str) -> DataFrame:
