@@ -25,7 +25,9 @@ outputs that a restart never duplicates:
 
 Batches are de-duplicated on ``msg_id`` within a watermark on the envelope
 time, so redelivered copies never reach an output while the de-duplication
-state stays bounded.
+state stays bounded. The live profit job is the exception: its watermark must
+follow processing time so idle windows close, and a second watermark on the
+envelope time would hold it back; it counts what the topic delivers.
 """
 
 from __future__ import annotations
