@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument(f"--{o}", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--every", help="trigger interval, e.g. '30 seconds'; default: drain and stop")
+        p.add_argument("--max-files", type=int, help="files per micro-batch, to pace a large backfill")
         return p
 
     job("archive", "source", "archive", "rejects")
@@ -70,21 +71,21 @@ def main(argv: list[str] | None = None) -> None:
 
     t = _trigger(args)
     if args.command == "archive":
-        queries = [jobs.archive_job(spark, args.source, args.archive, args.rejects, args.checkpoint, t)]
+        queries = [jobs.archive_job(spark, args.source, args.archive, args.rejects, args.checkpoint, t, max_files=args.max_files)]
     elif args.command == "chain-log":
-        queries = [jobs.chain_log_job(spark, args.source, args.archive, args.rejects, args.alerts, args.checkpoint, t)]
+        queries = [jobs.chain_log_job(spark, args.source, args.archive, args.rejects, args.alerts, args.checkpoint, t, max_files=args.max_files)]
     elif args.command == "strategy":
         sources = {k: v for k, v in (("grid", args.grid), ("hoarding", args.hoarding)) if v}
         if not sources:
             parser.error("strategy needs --grid and/or --hoarding")
-        queries = [jobs.strategy_job(spark, sources, args.log, args.state, args.rejects, args.checkpoint, t)]
+        queries = [jobs.strategy_job(spark, sources, args.log, args.state, args.rejects, args.checkpoint, t, max_files=args.max_files)]
     elif args.command == "profit":
-        queries = list(jobs.profit_job(spark, args.source, args.alerts, args.rejects, args.checkpoint, t, args.allowed_lateness))
+        queries = list(jobs.profit_job(spark, args.source, args.alerts, args.rejects, args.checkpoint, t, args.allowed_lateness, args.max_files))
     elif args.command == "landing":
-        queries = [jobs.landing_job(spark, args.source, args.table, args.checkpoint, args.body_field, t)]
+        queries = [jobs.landing_job(spark, args.source, args.table, args.checkpoint, args.body_field, t, max_files=args.max_files)]
     else:
         live = jobs.Trigger(available_now=False, interval=args.every or "10 seconds")
-        queries = [jobs.profit_live_job(spark, args.source, args.alerts, args.checkpoint, live)]
+        queries = [jobs.profit_live_job(spark, args.source, args.alerts, args.checkpoint, live, max_files=args.max_files)]
     for q in queries:
         q.awaitTermination()
 
