@@ -35,42 +35,48 @@ CHAIN_LOG_FIELDS = {
 ENVELOPE = ["msg_id", "topic", "partition", "offset", "timestamp"]
 
 
-def typed_chain_logs(messages: DataFrame, keep_value: bool = False, text_addresses: bool = False) -> DataFrame:
-    """Every distinct chain-log message with its typed fields and routing flags.
+TYPED_COLUMNS = [
+    "topic", "partition", "offset", "timestamp", "tx_hash", "from_address", "to_address", "function",
+    "gas_used", "gas_fee", "event_time", "chain_id", "log_index", "status", "forwarded",
+]
 
-    ``function_code`` follows the archive rules: 0 when absent or null, null
-    when present but not numeric. ``forwarded`` is true for gas-alert codes.
+
+def typed_chain_logs(
+    messages: DataFrame, columns: list[str] | None = None, keep_value: bool = False, text_addresses: bool = False
+) -> DataFrame:
+    """Every distinct chain-log message with ``msg_id``, ``is_object`` and the
+    typed ``columns`` (default: all of :data:`TYPED_COLUMNS`).
+
+    ``function`` follows the archive rules: 0 when absent or null, null when
+    present but not numeric. ``forwarded`` is true for gas-alert codes.
     ``value`` is carried only when ``keep_value`` (forwarding needs the body).
-    With ``text_addresses`` a non-string ``from``/``to`` reads as null.
+    With ``text_addresses`` a non-string ``from``/``to`` reads as null. Only the
+    requested columns cross the de-duplication shuffle.
     """
+    wanted = columns or TYPED_COLUMNS
     cols = ENVELOPE + ["value"]
     fields = {**CHAIN_LOG_FIELDS, **({"from": "text", "to": "text"} if text_addresses else {})}
     parsed = parse_fields(messages.select(*cols), fields)
     code = F.when(F.col("function__state") == "missing", F.lit(0)).otherwise(F.col("function"))
-    typed = parsed.select(
-        *ENVELOPE,
-        *(["value"] if keep_value else []),
-        "is_object",
-        F.col("txHash").alias("tx_hash"),
-        F.col("from").alias("from_address"),
-        F.col("to").alias("to_address"),
-        code.alias("function"),
-        F.col("gasUsed").alias("gas_used"),
-        F.col("gasFee").alias("gas_fee"),
-        F.col("eventTime").alias("event_time"),
-        F.col("chainId").alias("chain_id"),
-        F.col("logIndex").alias("log_index"),
-        F.col("status").alias("status"),
+    typed = {
+        "topic": F.col("topic"), "partition": F.col("partition"), "offset": F.col("offset"), "timestamp": F.col("timestamp"),
+        "tx_hash": F.col("txHash"), "from_address": F.col("from"), "to_address": F.col("to"), "function": code,
+        "gas_used": F.col("gasUsed"), "gas_fee": F.col("gasFee"), "event_time": F.col("eventTime"),
+        "chain_id": F.col("chainId"), "log_index": F.col("logIndex"), "status": F.col("status"),
+        "forwarded": F.col("is_object") & F.coalesce(code.isin(*GAS_ALERT_CODES), F.lit(False)),
+    }
+    selected = parsed.select(
+        "msg_id", *(["value"] if keep_value else []), "is_object", *[typed[c].alias(c) for c in wanted]
     )
-    typed = typed.withColumn("forwarded", F.col("is_object") & F.coalesce(F.col("function").isin(*GAS_ALERT_CODES), F.lit(False)))
-    return distinct_messages(typed)
+    return distinct_messages(selected)
 
 
-def archived_chain_logs(messages: DataFrame, keep_value: bool = False, text_addresses: bool = False) -> DataFrame:
+def archived_chain_logs(
+    messages: DataFrame, columns: list[str] | None = None, keep_value: bool = False, text_addresses: bool = False
+) -> DataFrame:
     """Chain-log messages whose body is a JSON object, typed (see :func:`typed_chain_logs`)."""
-    typed = typed_chain_logs(messages, keep_value, text_addresses)
-    columns = [c for c in typed.columns if c != "is_object"]
-    return keep_where(typed, F.col("is_object"), columns)
+    typed = typed_chain_logs(messages, columns, keep_value, text_addresses)
+    return keep_where(typed, F.col("is_object"), [c for c in typed.columns if c != "is_object"])
 
 
 def gas_alerts(messages: DataFrame) -> DataFrame:

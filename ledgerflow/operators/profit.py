@@ -68,14 +68,16 @@ def profit_outcomes(messages: DataFrame) -> DataFrame:
     return distinct_messages(classify_profit(messages))
 
 
-def valid_profit(messages: DataFrame, address_kind: str = "string") -> DataFrame:
-    """Kept profit rows: ``msg_id, address, profit, timestamp, partition, offset``."""
+def valid_profit(messages: DataFrame, address_kind: str = "string", position: bool = False) -> DataFrame:
+    """Kept profit rows: ``msg_id, address, profit, timestamp``, plus ``partition``
+    and ``offset`` with ``position``.
+
+    Every column crosses the de-duplication shuffle, the one full shuffle of
+    the topic, so the position is carried only for reports that order messages.
+    """
     classified = classify_profit(messages, address_kind)
-    kept = keep_where(
-        classified,
-        F.col("outcome") == KEPT,
-        ["msg_id", "address", F.col("profit").cast(AMOUNT).alias("profit"), "timestamp", "partition", "offset"],
-    )
+    columns = ["msg_id", "address", F.col("profit").cast(AMOUNT).alias("profit"), "timestamp"]
+    kept = keep_where(classified, F.col("outcome") == KEPT, columns + (["partition", "offset"] if position else []))
     return distinct_messages(kept)
 
 

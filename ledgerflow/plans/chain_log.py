@@ -15,7 +15,8 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed chain-log fields, one row per distinct JSON-object message."""
-    typed = ops.typed_chain_logs(_messages(spark, tables_dir))
+    columns = ["tx_hash", "from_address", "function", "gas_used", "gas_fee", "event_time"]
+    typed = ops.typed_chain_logs(_messages(spark, tables_dir), columns)
     return typed.filter(F.col("is_object")).select(
         "msg_id", "tx_hash", "from_address",
         F.col("function").cast("int").alias("function"), "gas_used", "gas_fee", "event_time",
@@ -34,7 +35,7 @@ def publish_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_log_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived chain-log messages (the forwarded ones are in :func:`publish_raw`)."""
-    archived = ops.archived_chain_logs(_messages(spark, tables_dir), keep_value=True)
+    archived = ops.archived_chain_logs(_messages(spark, tables_dir), ["topic", "partition", "offset", "timestamp"], keep_value=True)
     return archived.select("msg_id", "topic", "partition", "offset", "timestamp", "value")
 
 
@@ -45,17 +46,19 @@ def gas_alert_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_log_function_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived chain logs per UTC day and function code."""
-    return ops.daily_function_counts(ops.archived_chain_logs(_messages(spark, tables_dir)))
+    return ops.daily_function_counts(ops.archived_chain_logs(_messages(spark, tables_dir), ["timestamp", "function", "forwarded"]))
 
 
 def gas_spend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gas spend per sending address, chain and UTC day."""
-    return ops.daily_gas_spend(ops.typed_chain_logs(_messages(spark, tables_dir)))
+    columns = ["timestamp", "from_address", "chain_id", "status", "gas_fee"]
+    return ops.daily_gas_spend(ops.typed_chain_logs(_messages(spark, tables_dir), columns))
 
 
 def chain_log_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per on-chain log event, resent copies collapsed."""
-    return ops.unique_log_events(ops.typed_chain_logs(_messages(spark, tables_dir)))
+    columns = ["timestamp", "partition", "offset", "tx_hash", "log_index"]
+    return ops.unique_log_events(ops.typed_chain_logs(_messages(spark, tables_dir), columns))
 
 
 # Reference SQL (DuckDB, over views named like the topic tables): the selected

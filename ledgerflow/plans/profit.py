@@ -45,7 +45,7 @@ def profit_daily_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profit_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running profit per address in arrival order."""
-    return ops.running_totals(_valid(spark, tables_dir))
+    return ops.running_totals(ops.valid_profit(read_topic(spark, tables_dir, PROFIT), position=True))
 
 
 def top_profit_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

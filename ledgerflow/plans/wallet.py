@@ -45,7 +45,7 @@ def transfer_address_components(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _address_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     profit = profit_ops.valid_profit(read_topic(spark, tables_dir, PROFIT), address_kind="text").select("msg_id", "address")
-    chain = chain_ops.archived_chain_logs(read_topic(spark, tables_dir, CHAIN_LOG), text_addresses=True)
+    chain = chain_ops.archived_chain_logs(read_topic(spark, tables_dir, CHAIN_LOG), ["from_address", "to_address"], text_addresses=True)
     chain_rows = chain.select("msg_id", F.explode(F.array("from_address", "to_address")).alias("address"))
     log = strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
     wallet = []
@@ -64,7 +64,7 @@ def address_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One activity profile per address across all topics."""
     profit = profit_ops.valid_profit(read_topic(spark, tables_dir, PROFIT)).select("address", "timestamp")
-    chain = chain_ops.archived_chain_logs(read_topic(spark, tables_dir, CHAIN_LOG)).select(
+    chain = chain_ops.archived_chain_logs(read_topic(spark, tables_dir, CHAIN_LOG), ["from_address", "timestamp"]).select(
         F.col("from_address").alias("address"), "timestamp"
     )
     orders = reduce(DataFrame.unionByName, [_orders(spark, tables_dir, t) for t in WALLET_TABLES])

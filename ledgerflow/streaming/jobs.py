@@ -94,7 +94,8 @@ def chain_log_job(
     The typed rows are de-duplicated on ``msg_id`` by the chain-log operator
     itself (within its watermark on the envelope time).
     """
-    typed = chain_ops.typed_chain_logs(stream_topic(spark, source, max_files), keep_value=True)
+    envelope = ["topic", "partition", "offset", "timestamp", "forwarded"]
+    typed = chain_ops.typed_chain_logs(stream_topic(spark, source, max_files), envelope, keep_value=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
