@@ -69,3 +69,37 @@ FROM chain_log_msgs
 WHERE json_valid(value) AND json_type(value) = 'OBJECT'
   AND trunc(TRY_CAST(json_extract_string(value, '$.function') AS DOUBLE)) IN (600, 700, 1000, 1200, 1300)
 """
+
+# Reference SQL (DuckDB): gas alerts per UTC hour and function code.
+GAS_ALERT_COUNTS_HOURLY_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, "timestamp", value FROM chain_log_msgs
+           WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+f AS (SELECT *, CAST(trunc(TRY_CAST(json_extract_string(value, '$.function') AS DOUBLE)) AS INTEGER) AS function FROM m)
+SELECT to_timestamp(floor(epoch_ms("timestamp") / 3600000) * 3600) AS hour, function, count(*) AS alerts
+FROM f WHERE function IN (600, 700, 1000, 1200, 1300)
+GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB): archived chain logs per UTC day and function code
+# (0 when absent or null, null when not a number), with the forwarded ones.
+CHAIN_LOG_FUNCTION_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, "timestamp", value FROM chain_log_msgs
+           WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+f AS (
+  SELECT *, CASE WHEN json_extract(value, '$.function') IS NULL OR json_type(value, '$.function') = 'NULL' THEN 0
+                 ELSE TRY_CAST(trunc(TRY_CAST(json_extract_string(value, '$.function') AS DOUBLE)) AS INTEGER) END AS function
+  FROM m)
+SELECT CAST(to_timestamp(floor(epoch_ms("timestamp") / 86400000) * 86400) AS DATE) AS day, function,
+       count(*) AS messages, count(*) FILTER (WHERE function IN (600, 700, 1000, 1200, 1300)) AS forwarded
+FROM f GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB): one row per (txHash, logIndex) with its first message and copies.
+CHAIN_LOG_UNIQUE_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, "timestamp", "partition", "offset", value FROM chain_log_msgs
+           WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.txHash') = 'VARCHAR'),
+e AS (SELECT *, json_extract_string(value, '$.txHash') AS tx_hash,
+             TRY_CAST(trunc(TRY_CAST(json_extract_string(value, '$.logIndex') AS DOUBLE)) AS INTEGER) AS log_index FROM m)
+SELECT tx_hash, log_index, arg_min(msg_id, ("timestamp", "partition", "offset")) AS msg_id, count(*) AS copies
+FROM e GROUP BY tx_hash, log_index
+"""

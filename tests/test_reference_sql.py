@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -21,6 +21,9 @@ CASES = [
     (archive.withdraw_archive, archive.WITHDRAW_ARCHIVE_SQL),
     (archive.transfer_archive, archive.TRANSFER_ARCHIVE_SQL),
     (chain_log.gas_filter, chain_log.GAS_FILTER_SQL),
+    (chain_log.gas_alert_counts_hourly, chain_log.GAS_ALERT_COUNTS_HOURLY_SQL),
+    (chain_log.chain_log_function_counts, chain_log.CHAIN_LOG_FUNCTION_COUNTS_SQL),
+    (chain_log.chain_log_unique, chain_log.CHAIN_LOG_UNIQUE_SQL),
     (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
     (quality.offset_gaps, quality.OFFSET_GAPS_SQL),
     (quality.late_rows, quality.LATE_ROWS_SQL),
@@ -30,6 +33,8 @@ CASES = [
 
 
 def _normal(value):
+    if isinstance(value, date) and not isinstance(value, datetime):
+        return value.isoformat()
     if isinstance(value, datetime):
         return int(value.replace(tzinfo=value.tzinfo or timezone.utc).timestamp() * 1000)
     if isinstance(value, (Decimal, float)):
@@ -42,12 +47,12 @@ def run_sql(tables_dir: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for table in ALL_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, table + '.parquet')}')")
-    return sorted(tuple(_normal(v) for v in row) for row in con.execute(sql).fetchall())
+    return sorted((tuple(_normal(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
 
 
 def run_spark(df) -> list[tuple]:
     cols = [F.unix_millis(f.name).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema.fields]
-    return sorted(tuple(_normal(v) for v in row) for row in df.select(*cols).collect())
+    return sorted((tuple(_normal(v) for v in row) for row in df.select(*cols).collect()), key=repr)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
