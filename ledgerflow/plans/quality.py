@@ -99,3 +99,12 @@ WITH r AS (
        UNION ALL SELECT * FROM transfer_msgs) AS a WHERE "key" IS NOT NULL)
 SELECT topic, "key", msg_id, value FROM r WHERE rn = 1
 """
+
+RESENT_BODIES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, topic, "timestamp", "partition", "offset", value FROM (SELECT * FROM profit_msgs UNION ALL SELECT * FROM chain_log_msgs UNION ALL SELECT * FROM grid_msgs
+       UNION ALL SELECT * FROM hoarding_msgs UNION ALL SELECT * FROM recharge_msgs UNION ALL SELECT * FROM withdraw_msgs
+       UNION ALL SELECT * FROM transfer_msgs) AS a
+           WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+SELECT topic, arg_min(msg_id, ("timestamp", "partition", "offset")) AS first_msg_id, count(*) AS sends
+FROM m GROUP BY topic, value HAVING count(*) >= 2
+"""

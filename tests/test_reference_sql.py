@@ -25,6 +25,7 @@ CASES = [
     (chain_log.chain_log_function_counts, chain_log.CHAIN_LOG_FUNCTION_COUNTS_SQL),
     (chain_log.chain_log_unique, chain_log.CHAIN_LOG_UNIQUE_SQL),
     (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
+    (quality.resent_bodies, quality.RESENT_BODIES_SQL),
     (quality.offset_gaps, quality.OFFSET_GAPS_SQL),
     (quality.late_rows, quality.LATE_ROWS_SQL),
     (quality.topic_volume_by_minute, quality.TOPIC_VOLUME_BY_MINUTE_SQL),
