@@ -33,6 +33,18 @@ def sliding_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.window_sums(_valid(spark, tables_dir))
 
 
+def sliding_profit_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding profit by processing time, for the whole topic arriving now.
+
+    The live job times each message by the micro-batch that reads it. Read in
+    one batch, every kept message of the topic arrives at the same instant, so
+    each address's exact total lands in the ten windows holding that instant:
+    the results the live job publishes for such a batch once they close.
+    """
+    arrived = _valid(spark, tables_dir).withColumn("arrival", F.current_timestamp())
+    return ops.window_sums(arrived, time_col="arrival")
+
+
 def keyed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact profit and message count per address over the whole topic."""
     return ops.keyed_totals(_valid(spark, tables_dir))
