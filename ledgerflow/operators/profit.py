@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from ledgerflow.functions.json_values import AMOUNT, is_json_null, keep_where, parse_fields
 from ledgerflow.functions.times import utc_day, utc_minute
 from ledgerflow.session import checkpointed

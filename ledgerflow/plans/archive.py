@@ -11,7 +11,7 @@ from ledgerflow.operators import archive as ops
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.sources.topics import (
-    ALL_TABLES, ARCHIVE_TABLES, CHAIN_LOG, GRID, HOARDING, PROFIT, RECHARGE, TRANSFER, WITHDRAW, read_topic,
+    ALL_TABLES, ARCHIVE_TABLES, GRID, HOARDING, PROFIT, RECHARGE, TRANSFER, WITHDRAW, read_topic,
 )
 
 REJECT_COLUMNS = ["msg_id", "topic", "partition", "offset", "timestamp", "value", "reject_reason"]
