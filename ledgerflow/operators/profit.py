@@ -37,14 +37,14 @@ NOT_OBJECT = "body is not a JSON object"
 BAD_PROFIT = "profit is not a decimal within 18 integer and 18 fraction digits"
 
 
-def classify_profit(messages: DataFrame, address_kind: str = "string") -> DataFrame:
+def classify_profit(messages: DataFrame, address_kind: str = "string", extra: dict[str, str] | None = None) -> DataFrame:
     """Envelope position plus ``address``, ``profit``, ``outcome`` and ``reject_reason``.
 
     ``value`` is kept only on rejected rows (for the quarantine table), so kept
     rows stay narrow. With ``address_kind="text"`` a non-string address counts
     as missing instead of being kept as its JSON text.
     """
-    fields = {**PROFIT_FIELDS, "address": address_kind}
+    fields = {**PROFIT_FIELDS, "address": address_kind, **(extra or {})}
     parsed = parse_fields(messages.select("msg_id", "topic", "partition", "offset", "timestamp", "value"), fields)
     value = F.col("value")
     outcome = (
@@ -58,7 +58,7 @@ def classify_profit(messages: DataFrame, address_kind: str = "string") -> DataFr
     reason = F.when(~F.col("is_object"), F.lit(NOT_OBJECT)).otherwise(F.lit(BAD_PROFIT))
     staged = parsed.withColumn("outcome", outcome)
     return staged.select(
-        "msg_id", "topic", "partition", "offset", "timestamp", "address", "profit", "outcome",
+        "msg_id", "topic", "partition", "offset", "timestamp", "address", "profit", *(extra or {}), "outcome",
         F.when(F.col("outcome") == REJECTED, reason).alias("reject_reason"),
         F.when(F.col("outcome") == REJECTED, value).alias("value"),
     )
@@ -266,6 +266,24 @@ def window_alarms(sums: DataFrame, threshold: float = 6.0, min_windows: int = 30
     )
 
 
+def profit_per_strategy(messages: DataFrame, state: DataFrame) -> DataFrame:
+    """Exact profit and message count per strategy id named by kept profit
+    messages, with the strategy's current type, status and address.
+
+    Profit is summed per id before the join (a partial aggregate, so a busy
+    strategy is combined map-side); the join then pairs one row per id with one
+    row per current strategy. Ids unknown to the strategy table keep null
+    attributes; messages without a strategy id form the null group.
+    """
+    classified = classify_profit(messages, extra={"strategyId": "text"})
+    kept = keep_where(classified, F.col("outcome") == KEPT, ["msg_id", "strategyId", F.col("profit").cast(AMOUNT).alias("profit")])
+    totals = distinct_messages(kept).groupBy(F.col("strategyId").alias("strategy_id")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("profit").cast(SUM_TYPE).alias("profit")
+    )
+    current = state.select(F.col("id").alias("strategy_id"), "type", "status", "address")
+    return totals.join(current, "strategy_id", "left").select("strategy_id", "type", "status", "address", "messages", "profit")
+
+
 def publish_messages(sums: DataFrame, topic: str) -> DataFrame:
     """Outgoing alert messages: body ``{"address":..,"profit":..}``, tag = topic."""
     return sums.select(

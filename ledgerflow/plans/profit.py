@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import profit as ops
-from ledgerflow.sources.topics import PROFIT, PROFIT_ALERT_TOPIC, read_topic
+from ledgerflow.operators import strategy as strategy_ops
+from ledgerflow.sources.topics import GRID, HOARDING, PROFIT, PROFIT_ALERT_TOPIC, read_topic
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +96,14 @@ def profit_alarm_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.window_alarms(sliding_profit(spark, tables_dir))
 
 
+def profit_by_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact profit per strategy id, with the strategy's current type, status and address."""
+    state = strategy_ops.current_state(
+        strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
+    )
+    return ops.profit_per_strategy(read_topic(spark, tables_dir, PROFIT), state)
+
+
 def profit_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept, filtered and rejected profit messages (for checks of the classifier)."""
     outcomes = ops.profit_outcomes(read_topic(spark, tables_dir, PROFIT))

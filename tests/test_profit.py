@@ -153,3 +153,26 @@ def test_live_batch_puts_each_total_in_the_current_windows(spark, small_dir):
         assert len(windows) == 10
         assert all(w.profit == totals[address] for w in windows)
     assert len({w.window_start for w in rows}) == 10
+
+
+def test_profit_by_strategy_matches_plain_python(spark, odd_dir):
+    import json
+
+    from tests.plain_python import grid_records, hoarding_records, latest
+
+    kept = {m for m, o in pp.profit_outcomes(odd_dir).items() if o[0] == "kept"}
+    outcomes = pp.profit_outcomes(odd_dir)
+    want: dict = {}
+    for row in pp.load(odd_dir, "profit_msgs"):
+        if row["msg_id"] not in kept:
+            continue
+        sid = json.loads(row["value"], parse_float=Decimal).get("strategyId")
+        sid = sid if isinstance(sid, str) else None
+        acc = want.setdefault(sid, [0, Decimal(0)])
+        acc[0] += 1
+        acc[1] += outcomes[row["msg_id"]][2]
+    state = latest({**grid_records(odd_dir), **hoarding_records(odd_dir)})
+    got = {r.strategy_id: r for r in profit.profit_by_strategy(spark, odd_dir).collect()}
+    assert {k: [r.messages, r.profit] for k, r in got.items()} == want
+    for sid, r in got.items():
+        assert (r.type is not None) == (sid in state)
