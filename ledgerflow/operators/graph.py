@@ -1,17 +1,16 @@
-"""Connected components of an undirected address graph, as iterated Spark joins.
-
-Each node starts with the smallest of its own name and its neighbours'. A
-round (1) lets every node take the smallest label among itself and its
-neighbours and (2) jumps every label to the label its label had after the
-previous round, which roughly halves long chains each round. Rounds
-repeat until no label changes; the final label is the smallest address of the
-component (binary string order).
-
-Scale notes: each round is two joins and a partial ``min`` aggregate, so a hub
-address with millions of edges is combined on the map side, and AQE splits
-its skewed join partition. Lineage is cut every round with
-``DataFrame.checkpoint()`` into the cluster's checkpoint folder, so a lost
-executor recomputes one round, not the whole history.
+"""Connected components of an undirected graph, as iterated Spark joins.
+
+Each round rewires the edges in two steps. In the first, every node hands its
+larger neighbours to the smallest node it knows; in the second, it does so with
+its smaller neighbours and itself. No step changes which nodes are connected,
+and the edges shrink to stars around the smallest node of each component. Long
+chains are halved every round, so the number of rounds grows with the logarithm
+of the longest chain and needs no limit.
+
+Scale notes: each step is one partial ``min`` aggregate and one join, so a hub
+with millions of edges is combined on the map side and AQE splits its join
+partition. Edges are written to the shared checkpoint folder once a round, so a
+lost executor costs one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -19,40 +18,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.session import checkpointed
 
 
-class NoConvergence(RuntimeError):
-    """Raised when labels still change after the allowed number of rounds."""
+def _stars(edges: DataFrame) -> DataFrame:
+    """One round over edges ``(u, v)`` with ``u > v``."""
+    both = edges.unionByName(edges.selectExpr("v AS u", "u AS v"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).selectExpr("u", "least(u, m) AS m")
+    larger = both.filter("v > u").join(least, "u").selectExpr("v AS u", "m AS v").distinct()
+    least = larger.groupBy("u").agg(F.min("v").alias("m"))
+    smaller = larger.join(least, "u").select("u", "v", "m")
+    return smaller.selectExpr("inline(array(struct(u, m AS v), struct(v AS u, m AS v)))").filter("u <> v").distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """``(address, component, size)`` for every node on an edge.
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node on an edge between two nodes.
 
-    ``max_rounds`` only guards against a runaway loop: it is far above the
-    rounds real graphs need, and the function raises rather than return labels
-    that have not settled.
+    The component is its smallest node. Null ends, loops and repeated edges add
+    nothing; without edges the result is empty.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = edges.selectExpr(f"`{src}` AS a", f"`{dst}` AS b")
-    links = pairs.unionByName(pairs.selectExpr("b AS a", "a AS b")).distinct().checkpoint()
-    labels = links.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a AS node", "least(a, m) AS label").checkpoint()
-
-    for _ in range(max_rounds):
-        offered = links.join(labels.selectExpr("node AS a", "label AS offer"), "a").selectExpr("b AS node", "offer AS label")
-        spread = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Jump through the previous round's labels, which are already materialised.
-        hops = labels.selectExpr("node AS hop", "label AS hop_label")
-        jumped = (
-            spread.join(hops, spread["label"] == hops["hop"], "left")
-            .selectExpr("node", "least(label, coalesce(hop_label, label)) AS label")
-            .checkpoint()
-        )
-        previous = labels.selectExpr("node", "label AS old")
-        changed = jumped.join(previous, "node").filter("label <> old").limit(1).count()
-        labels = jumped
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").selectExpr("node AS address", "label AS component", "size")
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
+    pairs = edges.selectExpr(f"greatest(`{src}`, `{dst}`) AS u", f"least(`{src}`, `{dst}`) AS v", f"`{src}` <> `{dst}` AS apart")
+    links = checkpointed(pairs.filter("apart").select("u", "v").distinct())
+    print_of = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
+    before = links.agg(print_of).first()[0]
+    while before[0]:
+        links = checkpointed(_stars(links))
+        after = links.agg(print_of).first()[0]
+        if after == before:
+            break
+        before = after
+    return links.selectExpr("u AS node", "v AS component").unionByName(links.selectExpr("v AS node", "v AS component").distinct())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(address, component, size)`` for every node on an edge, loops included."""
+    loops = edges.filter(f"`{src}` = `{dst}`").selectExpr(f"`{src}` AS node").distinct()
+    labels = component_labels(edges, src, dst)
+    alone = loops.join(labels, "node", "left_anti").selectExpr("node", "node AS component")
+    nodes = labels.unionByName(alone)
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return nodes.join(sizes, "component").selectExpr("node AS address", "component", "size")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (reports bucket by UTC), AQE to
@@ -31,21 +29,14 @@ def build_session(app: str = "ledgerflow", master: str | None = None, conf: dict
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder used to cut lineage with ``DataFrame.checkpoint()``.
 
-    Taken from the SparkContext, else from ``spark.checkpoint.dir``. Only a
-    local-mode session (a single machine, as in tests) gets a fresh temporary
-    folder when neither is set; a cluster must name a shared folder.
+    Taken from ``spark.checkpoint.dir``. Where that is unset, a folder in the
+    session's warehouse is used, which all executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="ledgerflow-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
