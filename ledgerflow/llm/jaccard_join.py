@@ -100,8 +100,31 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _shared_counts(block: pa.Table) -> pa.Table:
-    """Per class, how many of a block's shingles other classes have too."""
+def _shared_counts(homes: int):
+    """Per class, how many of a block's shingles other classes have too, packed by home."""
+
+    def run(block: pa.Table) -> pa.Table:
+        keys, total = _count_shared(block)
+        home = keys % np.uint64(homes)
+        order = np.argsort(home, kind="stable")
+        cuts = np.searchsorted(home[order], np.arange(homes + 1, dtype=np.uint64))
+        keys, total = keys[order], total[order]
+        parts = [(k, keys[a:b].tobytes(), total[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        kinds = (pa.int64(), pa.binary(), pa.binary())
+        columns = zip(*parts, strict=True) if parts else ((), (), ())
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["home", "classes", "counts"])
+
+    return run
+
+
+def _summed(home: pa.Table) -> pa.Table:
+    """Total of each class over all blocks."""
+    keys, at = np.unique(_joined(home["classes"], np.int64), return_inverse=True)
+    total = np.bincount(at, _joined(home["counts"], np.int64), len(keys))
+    return pa.table({"class": keys, "shared": total.astype(np.int64)})
+
+
+def _count_shared(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     grams, owner = _joined(block["grams"], np.uint64), _joined(block["owners"], np.uint64)
     order = np.lexsort((owner, grams))
     grams, owner = grams[order], owner[order]
@@ -114,7 +137,7 @@ def _shared_counts(block: pa.Table) -> pa.Table:
     known, times = _joined(block["known"], np.uint64), _joined(block["times"], np.int64)
     keys, at = np.unique(np.concatenate([owner, known]), return_inverse=True)
     total = np.bincount(at, np.concatenate([np.ones(len(owner)), times]), len(keys)).astype(np.int64)
-    return pa.table({"class": keys.view(np.int64), "shared": total})
+    return keys, total
 
 
 def _matrix_rows(wanted: bytes):
@@ -210,7 +233,8 @@ def jaccard_join(docs: DataFrame) -> DataFrame:
     )
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.select("text").mapInArrow(_incidence(blocks), "block long, grams binary, owners binary, known binary, times binary")
-    shared = packed.groupBy("block").applyInArrow(_shared_counts, "class long, shared long").groupBy("class").agg(F.sum("shared").alias("shared"))
+    counted = packed.groupBy("block").applyInArrow(_shared_counts(max(1, blocks // 8)), "home long, classes binary, counts binary")
+    shared = counted.groupBy("home").applyInArrow(_summed, "class long, shared long")
     # A shingle known in one slice may be reported again from another: more stay in play, none is lost.
     in_play = checkpointed(
         classes.join(shared, "class", "left").filter(f"coalesce(shared, 0) >= counted - n div {SPARE}").select("class", "n", "copies")
