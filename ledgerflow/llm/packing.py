@@ -99,6 +99,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tup
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, texts, count = Packer(limits), {}, 0
+        encode, end = encoder(tokenizer).packed, np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
 
         def placed(pieces: Iterator[tuple[int, int, int, int, int]]) -> Iterator[tuple]:
@@ -108,7 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tup
                     del texts[name]
                 else:
                     texts[name] = doc_id, ids, missing - size
-                yield doc_id, start, ids[start : start + size].tobytes(), len(ids), first + sequence, offset
+                yield doc_id, start, ids[4 * start : 4 * (start + size)], len(ids) // 4, first + sequence, offset
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
@@ -118,9 +119,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tup
         rows: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encoder(tokenizer).ids(text.as_py()), np.uint32(end_id)).astype("<u4")
-                texts[count] = doc_id, ids, len(ids)
-                rows += placed(packer.add(count, len(ids), len(ids)))
+                ids = encode(text.as_py()) + end
+                size = len(ids) // 4
+                texts[count] = doc_id, ids, size
+                rows += placed(packer.add(count, size, size))
                 count += 1
                 if len(rows) >= WAITING:
                     yield batch_of(rows)

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import regex
@@ -19,9 +19,23 @@ from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text into words.
 _WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same for texts of ASCII and accented western letters alone, where it is faster.
+_WESTERN_WORDS = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[a-zA-ZÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sa-zA-Z0-9À-ÖØ-öø-ÿ]+|\s+(?!\S)|\s+""")
+_NOT_WESTERN = re.compile("[^\t\n\r -~À-ÿ]")
 # Control characters other than white space, and scripts still growing with Unicode.
-_RARE = re.compile("[\x1c-\x1f԰-῿⁰-\U0010ffff]")
-KEPT_WORDS = 400_000
+_RARE = re.compile("[\x1c-\x1f\u0530-\u1fff\u2070-\U0010ffff]")
+KEPT_WORDS = 600_000
+
+
+class _Kept(dict):
+    """Ids by word, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.encode(word)
+        return ids
 
 
 def _byte_letters() -> dict[int, int]:
@@ -43,24 +57,22 @@ class TokenEncoder:
             and split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
         )
         self.added = [t["content"] for t in parts["added_tokens"]]
-        self.letters, self.kept = _byte_letters(), {}
+        self.letters, self.kept = _byte_letters(), _Kept(self._word)
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         spelled = word.encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
 
-    def ids(self, text: str | None) -> np.ndarray:
+    def packed(self, text: str | None) -> bytes:
         """Ids of one text (null: none) as little-endian unsigned 32-bit integers."""
         if not text:
-            return np.zeros(0, "<u4")
-        if not self.by_word or _RARE.search(text) or any(t in text for t in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        words, kept = _WORDS.findall(text), self.kept
-        if len(kept) > KEPT_WORDS:
-            kept.clear()
-        for word in set(words).difference(kept):
-            kept[word] = self._word(word)
-        return np.fromiter(chain.from_iterable(map(kept.__getitem__, words)), "<u4")
+            return b""
+        western = not _NOT_WESTERN.search(text)
+        if not self.by_word or (not western and _RARE.search(text)) or any(t in text for t in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self.kept) > KEPT_WORDS:
+            self.kept.clear()
+        return b"".join(map(self.kept.__getitem__, (_WESTERN_WORDS if western else _WORDS).findall(text)))
 
 
 @cache
