@@ -59,8 +59,8 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(s) for s in sets], np.int64)
         counted = np.array([np.searchsorted(s, COUNTED) for s in sets], np.int64)
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(sizes), pa.array(keys.view(np.int64)), pa.array(counted)],
-            ["doc_id", "n_shingles", "class", "counted"],
+            [part.column("doc_id"), part.column("text_hash"), pa.array(sizes), pa.array(keys.view(np.int64)), pa.array(counted)],
+            ["doc_id", "text_hash", "n_shingles", "class", "counted"],
         )
 
 
@@ -216,8 +216,8 @@ def jaccard_join(docs: DataFrame) -> DataFrame:
     """Near-duplicate groups of ``docs`` (``doc_id``, ``text``).
 
     Returns per row ``doc_id``, ``n_shingles`` (size of its shingle set),
-    ``component_id`` (smallest ``doc_id`` reachable by links, itself included)
-    and ``n_links`` (other rows linked directly, copies included).
+    ``component_id`` (smallest ``doc_id`` reachable by links, itself included),
+    ``n_links`` (other rows linked directly, copies included) and ``text_hash``.
 
     Only A-Z is lower-cased. A text of fewer than five words is one shingle; a
     null text or one without words has none and links with nothing. Rows with a
@@ -225,7 +225,8 @@ def jaccard_join(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    profile = checkpointed(texts.mapInArrow(_profile, "doc_id long, n_shingles long, class long, counted long"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    profile = checkpointed(hashed.mapInArrow(_profile, "doc_id long, text_hash long, n_shingles long, class long, counted long"))
     classes = checkpointed(
         profile.filter("n_shingles > 0")
         .groupBy("class")
@@ -255,5 +256,16 @@ def jaccard_join(docs: DataFrame) -> DataFrame:
     least = known.groupBy("component").agg(F.min("least").alias("component_id"))
     result = checkpointed(known.join(least, "component").selectExpr("class", "component_id", "coalesce(links, 0) + copies - 1 AS n_links"))
     return profile.join(result, "class", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
+        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links", "text_hash"
     )
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, all columns unchanged.
+
+    The one with the smallest ``doc_id`` stays. Of rows equal in ``doc_id`` and
+    text one stays; rows without words are in no group.
+    """
+    copies = jaccard_join(docs).filter("doc_id <> component_id").select(F.struct("doc_id", "text_hash").alias("_row")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_row"))
+    return rows.join(checkpointed(copies), "_row", "left_anti").dropDuplicates(["_row"]).select("_doc.*")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.embedding_dedup import embedding_duplicates
+from ledgerflow.llm.html_text import main_text
 from ledgerflow.llm.jaccard_join import jaccard_join
 from ledgerflow.llm.language_id import predict_language, train_language_model
+from ledgerflow.llm.line_dedup import delete_repeated_lines
 from ledgerflow.llm.mixing import mix_copies
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_rules import quality_measures
@@ -66,3 +68,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings at cosine 0.9 or more, over all rows."""
     return embedding_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines of passages that an earlier document has."""
+    cleaned = delete_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", "deleted_lines")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
