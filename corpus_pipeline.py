@@ -6,8 +6,6 @@ returns the documents for the next one; the last returns pieces of sequences.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from ledgerflow.llm.line_dedup import delete_repeated_lines
 from ledgerflow.llm.mixing import mix_documents
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_rules import quality_filter
-from ledgerflow.llm.queries import tokenizer_file
+from ledgerflow.llm.queries import read_table, tokenizer_file
 from ledgerflow.session import checkpointed
 
 
@@ -58,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents table; each stage's output is materialised."""
-    docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
+    docs = read_table(spark, tables_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = checkpointed(stage(spark, docs, tables_dir))
     return STAGES[-1][1](spark, docs, tables_dir)

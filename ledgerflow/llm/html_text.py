@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.suffix_runs import INTERVAL, passages
+from ledgerflow.llm.words import small
 from ledgerflow.session import checkpointed
 
 PAGES = 3  # different pages of a host that share a run of boilerplate
@@ -104,7 +105,7 @@ def _version(page: str) -> int:
 
 def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of pages that mark no article, hashed with their host."""
-    for batch in batches:
+    for batch in small(batches):
         out: tuple[list, ...] = ([], [], [], [], [])
         for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
             article, other = blocks(page or "")
@@ -117,7 +118,7 @@ def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         texts = []
         for page, found in zip(batch.column("html").to_pylist(), batch.column("found").to_pylist(), strict=True):
             article, other = blocks(page or "")

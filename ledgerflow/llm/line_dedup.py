@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.suffix_runs import INTERVAL, passages
+from ledgerflow.llm.words import small
 from ledgerflow.session import checkpointed
 
 MIN_WORDS = 50
@@ -28,7 +29,7 @@ def _version(text: bytes) -> int:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that has a word: its place among them, its hash and its words."""
-    for batch in batches:
+    for batch in small(batches):
         out: tuple[list, ...] = ([], [], [], [], [])
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
             raw = (text.as_py() or "").encode()
@@ -60,7 +61,7 @@ def _without(columns: list[str]):
     """Texts without their deleted lines; ``found`` lists them by version of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             docs = batch.column("_doc").flatten()
             texts, counts = docs[columns.index("text")].to_pylist(), np.zeros(len(batch), np.int64)
             for i, found in enumerate(batch.column("found").to_pylist()):

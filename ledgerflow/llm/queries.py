@@ -23,30 +23,35 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Python workers can then import this package too, installed or not."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, *paths]))
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, line and compression measures of every document, and whether it is kept."""
-    return quality_measures(_table(spark, tables_dir, "documents"))
+    return quality_measures(read_table(spark, tables_dir, "documents"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, with a digest of the pattern findings."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     found = scan_secrets(docs, train(*labelled_findings(docs)))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("fixed_spans", 256).alias("base_sha256"), "spans", "n_model")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingle sets overlap by 80% or more."""
-    return jaccard_join(_table(spark, tables_dir, "documents"))
+    return jaccard_join(read_table(spark, tables_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out of training."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = train_language_model(docs.filter(~held_out), F.col("doc_id"))
     return predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -54,28 +59,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a mix whose sources weigh 5, 2, 1, repeating."""
-    mixed = mix_copies(_table(spark, tables_dir, "documents"))
+    mixed = mix_copies(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens."""
-    pieces = pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
     length = (F.octet_length("ids") / 4).cast("long")
     return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings at cosine 0.9 or more, over all rows."""
-    return embedding_duplicates(_table(spark, tables_dir, "embeddings"))
+    return embedding_duplicates(read_table(spark, tables_dir, "embeddings"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines of passages that an earlier document has."""
-    cleaned = delete_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    cleaned = delete_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "deleted_lines")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
-    return main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

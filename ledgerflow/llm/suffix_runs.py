@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.words import small
 from ledgerflow.session import checkpointed
 
 INTERVAL = ["size", "head", "tail"]
@@ -40,7 +41,7 @@ def _passages(min_words: int):
     """Shortest passages from each line on, and up to each line, as suffix-array intervals."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             out = []
             for doc_id, version, lines in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "lines")), strict=True):
                 place = np.array([line["place"] for line in lines])

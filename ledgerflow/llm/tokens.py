@@ -24,7 +24,7 @@ _WESTERN_WORDS = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[a-zA-ZÀ-ÖØ-öø-ÿ
 _NOT_WESTERN = re.compile("[^\t\n\r -~À-ÿ]")
 # Control characters other than white space, and scripts still growing with Unicode.
 _RARE = re.compile("[\x1c-\x1f\u0530-\u1fff\u2070-\U0010ffff]")
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 
 
 class _Kept(dict):

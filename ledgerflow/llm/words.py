@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 SHINGLE = 5
-SLICE_BYTES = 2 << 20  # text handled at once; one longer text is its own slice
+SLICE_BYTES = 1 << 20  # text handled at once; one longer text is its own slice
 _BASE = 0x9E3779B97F4A7C15 | 1  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEPS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -50,6 +50,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield first, last
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on and share the executor's memory
+
+
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that makes Python objects of them."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
