@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from ledgerflow.llm.mixing import mix_copies
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_rules import quality_measures
 from ledgerflow.llm.secret_scan import labelled_findings, scan_secrets, train
+from ledgerflow.llm.token_files import read_token_files, write_token_files
+from ledgerflow.session import ensure_checkpoint_dir
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -84,3 +87,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token files in the shared folder and reads them back."""
+    path = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid.uuid4()}"
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file())
+    found = read_token_files(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
