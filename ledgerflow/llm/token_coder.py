@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 4096  # ids in a block
+BLOCK = 2048  # ids in a block
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _UNIT = np.uint64(16)
 _SLOTS_1, _SLOTS_2 = 512, 1024

@@ -2,7 +2,7 @@
 
 A file holds rows of segments. A segment is a run of whole documents of about
 :data:`SEGMENT` tokens: a header, the documents' ids and lengths, and blocks of
-4096 token ids. Each block is coded on its own (see
+2048 token ids. Each block is coded on its own (see
 :mod:`ledgerflow.llm.token_coder`) and carries the CRC-32 of its ids, so damage
 is noticed and stays within the block. Segments are read independently.
 
@@ -27,7 +27,7 @@ from ledgerflow.llm.token_coder import BLOCK, decode, encode
 from ledgerflow.llm.tokens import encoder
 from ledgerflow.llm.words import small
 
-SEGMENT = 1 << 22
+SEGMENT = 1 << 21
 _HEAD = struct.Struct("<4sIQQ")
 _MAGIC = b"TOK1"
 
