@@ -51,7 +51,8 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-_TOKEN = r'(?:"(?:[^"\\]|\\.)*"|[^\s,}\]]+)'
+# Possessive, so a long string needs no deeper stack than a short one.
+_TOKEN = r'(?:"(?:[^"\\]++|\\.)*+"|[^\s,}\]]+)'
 
 
 def _check_key(key: str) -> str:
@@ -85,7 +86,7 @@ def pick_token_sql(pairs: str, key: str) -> str:
 
 def is_json_null(value: Column) -> Column:
     """True when the body is the JSON literal ``null`` (surrounding white space allowed)."""
-    return F.coalesce(F.trim(value) == F.lit("null"), F.lit(False))
+    return F.coalesce(F.btrim(value, F.lit(" \t\r\n")) == F.lit("null"), F.lit(False))
 
 
 def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") -> DataFrame:

@@ -313,7 +313,7 @@ def fee_totals(state: DataFrame) -> DataFrame:
 def amount_totals(state: DataFrame) -> DataFrame:
     """Exact sums of the four amounts per (type, status)."""
     def total(name: str) -> Column:
-        return F.sum(F.col(name).try_cast("decimal(36,18)")).cast("decimal(38,18)")
+        return F.sum(F.col(name).try_cast("decimal(38,18)")).cast("decimal(38,18)")
 
     return state.groupBy("type", "status").agg(
         F.count(F.lit(1)).alias("strategies"),

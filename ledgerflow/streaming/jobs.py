@@ -23,17 +23,19 @@ outputs that a restart never duplicates:
   its whole envelope or as the raw body in a single text field, bad bodies
   included.
 
-Batches are de-duplicated on ``msg_id`` within a watermark on the envelope
-time, so redelivered copies never reach an output while the de-duplication
-state stays bounded. The live profit job is the exception: its watermark must
-follow processing time so idle windows close, and a second watermark on the
-envelope time would hold it back; it counts what the topic delivers.
+The archive, chain-log, strategy and landing jobs store every message once,
+however late it or a copy of it arrives: each batch is compared with the rows
+already stored for the same days. The profit job removes copies within a
+watermark on the envelope time, and messages later than that no longer change a
+published window. The live profit job counts what the topic delivers: its
+watermark must follow processing time so idle windows close.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ from ledgerflow.operators import chain_log as chain_ops
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.sources.topics import GAS_ALERT_TOPIC, PROFIT_ALERT_TOPIC, stream_topic
-from ledgerflow.streaming.sinks import latest_batch, topic_message, write_batch
+from ledgerflow.streaming.sinks import latest_batch, topic_message, unseen_messages, write_batch
 
 REJECT_COLUMNS = ["msg_id", "topic", "partition", "offset", "timestamp", "value", "reject_reason"]
 
@@ -67,21 +69,19 @@ def _source(spark: SparkSession, path: str, dedupe_delay: str, max_files: int |
 
 def archive_job(
     spark: SparkSession, source: str, archive_path: str, rejects_path: str, checkpoint: str,
-    trigger: Trigger | None = None, dedupe_delay: str = "2 hours", max_files: int | None = None,
+    trigger: Trigger | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
     """Archive JSON-object messages of one wallet topic; quarantine the rest."""
-    flagged = _source(spark, source, dedupe_delay, max_files).select(
-        *archive_ops.ARCHIVE_COLUMNS, archive_ops.is_object_body(F.col("value")).alias("_object")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path)
+        batch = archive_ops.flag_objects(fresh).persist()
         write_batch(archive_ops.with_document(batch.filter("_object").drop("_object")), archive_path, batch_id)
         rejected = batch.filter("NOT _object").drop("_object").withColumn("reject_reason", F.lit(archive_ops.NOT_OBJECT))
         write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id)
         batch.unpersist()
 
-    writer = flagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream_topic(spark, source, max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()
 
 
@@ -89,16 +89,12 @@ def chain_log_job(
     spark: SparkSession, source: str, archive_path: str, rejects_path: str, alerts_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Archive every chain-log object and forward gas-alert codes unchanged; one read.
-
-    The typed rows are de-duplicated on ``msg_id`` by the chain-log operator
-    itself (within its watermark on the envelope time).
-    """
+    """Archive every chain-log object and forward gas-alert codes unchanged; one read."""
     envelope = ["topic", "partition", "offset", "timestamp", "forwarded"]
-    typed = chain_ops.typed_chain_logs(stream_topic(spark, source, max_files), envelope, keep_value=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path)
+        batch = chain_ops.typed_chain_logs(fresh, envelope, keep_value=True).persist()
         archived = batch.filter("is_object").select(*archive_ops.ARCHIVE_COLUMNS)
         write_batch(archive_ops.with_document(archived), archive_path, batch_id)
         rejected = batch.filter("NOT is_object").withColumn("reject_reason", F.lit(archive_ops.NOT_OBJECT))
@@ -106,13 +102,13 @@ def chain_log_job(
         write_batch(topic_message(batch.filter("forwarded"), GAS_ALERT_TOPIC), alerts_path, batch_id)
         batch.unpersist()
 
-    writer = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream_topic(spark, source, max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()
 
 
 def strategy_job(
     spark: SparkSession, sources: dict[str, str], log_path: str, state_path: str, rejects_path: str, checkpoint: str,
-    trigger: Trigger | None = None, dedupe_delay: str = "2 hours", max_files: int | None = None,
+    trigger: Trigger | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
     """Normalise strategy snapshots into a change log and keep the strategy table.
 
@@ -122,19 +118,18 @@ def strategy_job(
     snapshot's records and the batch's records reduced to the latest per id.
     """
     parsers = {"grid": (strategy_ops.parse_grid, strategy_ops.grid_records), "hoarding": (strategy_ops.parse_hoarding, strategy_ops.hoarding_records)}
-    parts = []
-    for kind, path in sources.items():
+    topics = reduce(DataFrame.unionByName, [stream_topic(spark, path, max_files).withColumn("kind", F.lit(kind)) for kind, path in sources.items()])
+
+    def normalised(messages: DataFrame, kind: str) -> DataFrame:
         parse, to_records = parsers[kind]
-        parsed = parse(_source(spark, path, dedupe_delay, max_files))
+        parsed = parse(messages.filter(F.col("kind") == kind).drop("kind"))
         accepted = to_records(parsed).withColumn("reject_reason", F.lit(None).cast("string")).withColumn("value", F.lit(None).cast("string"))
         rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
-        parts.append(accepted.unionByName(rejected, allowMissingColumns=True))
-    changes = parts[0]
-    for part in parts[1:]:
-        changes = changes.unionByName(part)
+        return accepted.unionByName(rejected, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = unseen_messages(batch, batch_id, log_path, rejects_path)
+        batch = reduce(DataFrame.unionByName, [normalised(fresh, kind) for kind in sources]).persist()
         records = batch.filter("reject_reason IS NULL").drop("reject_reason", "value")
         write_batch(batch.filter("reject_reason IS NOT NULL").select(*REJECT_COLUMNS), rejects_path, batch_id)
         write_batch(strategy_ops.with_fee_map(records), log_path, batch_id)
@@ -149,7 +144,7 @@ def strategy_job(
         write_batch(strategy_ops.with_fee_map(winners), state_path, batch_id)
         batch.unpersist()
 
-    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = topics.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()
 
 
@@ -237,18 +232,17 @@ def profit_live_job(
 
 def landing_job(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, body_field: str | None = None,
-    trigger: Trigger | None = None, dedupe_delay: str = "2 hours", max_files: int | None = None,
+    trigger: Trigger | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
     """Append every message of a topic once, unparsed.
 
     With ``body_field`` the rows are ``(msg_id, <body_field>)`` holding the body
-    exactly as stored (null stays null); without it, the whole envelope. The
-    file sink commits each micro-batch exactly once.
+    exactly as stored (null stays null); without it, the whole envelope.
     """
-    messages = _source(spark, source, dedupe_delay, max_files)
-    rows = messages.select("msg_id", F.col("value").alias(body_field)) if body_field else messages
-    writer = (
-        rows.writeStream.outputMode("append").format("parquet")
-        .option("path", table_path).option("checkpointLocation", checkpoint)
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen_messages(batch, batch_id, table_path)
+        write_batch(fresh.select("msg_id", F.col("value").alias(body_field)) if body_field else fresh, table_path, batch_id)
+
+    writer = stream_topic(spark, source, max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()

@@ -3,16 +3,18 @@
 ``foreachBatch`` may run a batch again after a failure, with the same rows.
 Every output of a batch goes to its own folder ``<table>/batch=<id>``: a batch
 whose folder was already committed (it holds ``_SUCCESS``) is not written
-again, and an attempt that failed before its commit left files only under the
-hidden ``_temporary`` folder, which readers skip. Nothing is ever deleted.
+again, and after an attempt that failed halfway only the rows that it had not
+stored yet are added. Nothing is ever deleted.
 Readers read ``<table>`` as a whole (``batch`` becomes a partition column).
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -21,14 +23,44 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows for ``root`` unless that batch was already committed."""
+    """Store one micro-batch's rows under ``root``, each once however often it is retried.
+
+    Rows stored by an earlier attempt are told by their message or record id, or
+    else by all their columns, counting repeats.
+    """
     path = batch_path(root, batch_id)
     fs, folder = _fs(df.sparkSession, path)
     if fs.exists(folder.suffix("/_SUCCESS")):
         return
+    if fs.exists(folder) and any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(folder)):
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        key = next((c for c in ("msg_id", "id") if c in df.columns), None)
+        df = df.join(stored.select(key), key, "left_anti").select(df.columns) if key else df.exceptAll(stored)
     df.write.mode("append").parquet(path)
 
 
+def unseen_messages(batch: DataFrame, batch_id: int, *roots: str) -> DataFrame:
+    """Each message of the batch once, without those that earlier batches stored.
+
+    ``roots`` are the tables that together hold every message of the job. However
+    late a copy arrives, it has the timestamp of the first one, so only stored
+    rows of the batch's own days are read. The batch's own folders are left out: a
+    retry must see the same messages.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["msg_id"])
+    days = [r["day"] for r in fresh.select(F.to_date("timestamp").alias("day")).distinct().collect() if r["day"]]
+    for root in roots:
+        if latest_batch(spark, root, before=batch_id) is None:
+            continue
+        stored = spark.read.parquet(root).filter(F.col("batch") < batch_id)
+        if "timestamp" in stored.columns:
+            same_day = [(F.col("timestamp") >= F.lit(d)) & (F.col("timestamp") < F.date_add(F.lit(d), 1)) for d in days]
+            stored = stored.filter(reduce(Column.__or__, same_day, F.col("timestamp").isNull()))
+        fresh = fresh.join(stored.select("msg_id"), "msg_id", "left_anti")
+    return fresh.select(batch.columns)
+
+
 def topic_message(df: DataFrame, topic: str) -> DataFrame:
     """Rows shaped as outgoing topic messages: ``topic``, ``tag`` (= topic) and ``value``."""
     return df.selectExpr(f"'{topic}' AS topic", f"'{topic}' AS tag", "value")

@@ -25,3 +25,14 @@ def test_latest_batch_respects_the_bound(spark, scratch):
     assert latest_batch(spark, root) == batch_path(root, 5)
     assert latest_batch(spark, root, before=5) == batch_path(root, 3)
     assert latest_batch(spark, root, before=1) is None
+
+
+def test_a_half_stored_batch_is_completed(spark, scratch):
+    for name, schema in (("with-ids", "msg_id string, n int"), ("without-ids", "topic string, n int")):
+        root = os.path.join(scratch, name)
+        rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema)
+        rows.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(batch_path(root, 4))
+        assert not os.path.exists(os.path.join(batch_path(root, 4), "_SUCCESS"))
+        write_batch(rows, root, 4)
+        write_batch(rows, root, 4)
+        assert sorted(read_table(spark, root).collect()) == sorted(rows.collect())

@@ -14,11 +14,7 @@ from ledgerflow.streaming.sinks import read_table
 
 
 def _split_topic(spark, tables_dir: str, table: str, folder: str) -> list[str]:
-    """Write a topic table as two files, earlier and later rows in time, and return their paths.
-
-    A landed topic is replayed in time order; rows later than the stream's
-    watermark allows would be dropped as late, as in a live stream.
-    """
+    """Write a topic table as two files, earlier and later rows in time, and return their paths."""
     df = spark.read.schema(ENVELOPE).parquet(os.path.join(tables_dir, f"{table}.parquet"))
     cut = df.select(F.percentile(F.unix_micros("timestamp"), 0.5).cast("long")).first()[0]
     paths = []
@@ -41,7 +37,11 @@ def _replay(spark, parts: list[str], source: str, start_job) -> None:
 
 
 def test_archive_job_restarts_without_duplicates(spark, odd_dir, scratch):
-    parts = _split_topic(spark, odd_dir, "recharge_msgs", os.path.join(scratch, "parts"))
+    # The later half arrives first, and again at the end.
+    early, late = _split_topic(spark, odd_dir, "recharge_msgs", os.path.join(scratch, "parts"))
+    again = os.path.join(scratch, "parts", "again")
+    spark.read.parquet(late).write.parquet(again)
+    parts = [late, early, again]
     out, rejects, ckpt = (os.path.join(scratch, n) for n in ("archive", "rejects", "ckpt"))
     source = os.path.join(scratch, "topic")
     _replay(spark, parts, source, lambda: jobs.archive_job(spark, source, out, rejects, ckpt))
@@ -59,7 +59,7 @@ def test_chain_log_job_archives_and_forwards(spark, odd_dir, scratch):
     parts = _split_topic(spark, odd_dir, "chain_log_msgs", os.path.join(scratch, "parts"))
     paths = {n: os.path.join(scratch, n) for n in ("archive", "rejects", "alerts", "ckpt")}
     source = os.path.join(scratch, "topic")
-    _replay(spark, parts, source, lambda: jobs.chain_log_job(spark, source, paths["archive"], paths["rejects"], paths["alerts"], paths["ckpt"]))
+    _replay(spark, parts[::-1], source, lambda: jobs.chain_log_job(spark, source, paths["archive"], paths["rejects"], paths["alerts"], paths["ckpt"]))
     archived = read_table(spark, paths["archive"]).select("msg_id").collect()
     assert sorted(archived) == sorted(chain_log.chain_log_routing(spark, odd_dir).select("msg_id").collect())
     alerts = sorted(r.value for r in read_table(spark, paths["alerts"]).collect())
@@ -157,8 +157,8 @@ def test_landing_job_keeps_every_body_once(spark, odd_dir, scratch):
     parts = _split_topic(spark, odd_dir, "withdraw_msgs", os.path.join(scratch, "parts"))
     table, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")
     source = os.path.join(scratch, "topic")
-    _replay(spark, parts, source, lambda: jobs.landing_job(spark, source, table, ckpt, body_field="radmon"))
-    got = sorted(spark.read.parquet(table).collect())
+    _replay(spark, parts[::-1], source, lambda: jobs.landing_job(spark, source, table, ckpt, body_field="radmon"))
+    got = sorted(read_table(spark, table).collect())
     want = sorted(archive.raw_landing(spark, odd_dir, "withdraw_msgs").collect())
     assert got == want
 

@@ -128,3 +128,12 @@ def test_net_flow_keeps_eighteen_fraction_digits(spark, scratch):
     write_topic(spark, scratch, "withdraw_msgs", "BI-WITHDRAW", [withdrawal])
     [r] = wallet.wallet_net_flow(spark, scratch).collect()
     assert r.net == Decimal("123456789012345678.123456789012345677")
+
+
+def test_a_long_chain_is_one_component(spark):
+    from ledgerflow.operators.graph import connected_components
+
+    names = [f"a{(k * 7919) % 3000:04d}" for k in range(3000)]
+    edges = spark.createDataFrame([*zip(names, names[1:], strict=False), ("lone", "lone")], "src string, dst string")
+    found = connected_components(edges).groupBy("component", "size").count().collect()
+    assert sorted(tuple(r) for r in found) == [("a0000", 3000, 3000), ("lone", 1, 1)]
