@@ -15,8 +15,10 @@ text of the field's token with a regular expression:
   past the declared scale, and a decimal column has one scale for all rows,
   while the amount texts must keep the scale of each written number.
 
-The pattern only matches a key that follows ``{`` or ``,``: inside a JSON
-string every quote is escaped, so text inside string values never matches.
+Nested objects and lists are cut out of the text first (up to
+:data:`NESTING` levels), so only a top-level token can be a field's own. A key
+must follow ``{`` or ``,``: inside a JSON string every quote is escaped, so text
+inside string values never matches.
 
 Expressions are written as SQL text: a column costs one call into the JVM to
 build, however large its expression.
@@ -52,7 +54,42 @@ def q(name: str) -> str:
 
 
 # Possessive, so a long string needs no deeper stack than a short one.
-_TOKEN = r'(?:"(?:[^"\\]++|\\.)*+"|[^\s,}\]]+)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = "(?:" + _STRING + r"|[^\s,}\]]+)"
+NESTING = 16
+
+
+def _nested() -> str:
+    """Pattern of a string (group 1), or of an object or list with its first bracket as group 2."""
+    inside = r"[^{}\[\]\"]++|" + _STRING
+    content = inside
+    for _ in range(NESTING):
+        content = inside + r"|[{\[](?:" + content + r")*+[}\]]"
+    return f"({_STRING})" + r"|([{\[])(?:" + content + r")*+[}\]]"
+
+
+_NESTED = _nested().replace("'", "\\x27")
+
+
+def top_level_sql(value: str) -> str:
+    """SQL for the object's text with each nested object or list cut to its first bracket."""
+    rest = f"regexp_replace({value}, r'^\\s*\\{{', '')"
+    cut = f"concat('{{', regexp_replace({rest}, r'{_NESTED}', '$1$2'))"
+    return f"CASE WHEN instr(substr({value}, 2), '{{') > 0 OR instr({value}, '[') > 0 THEN {cut} ELSE {value} END"
+
+
+def is_object_sql(value: str) -> str:
+    """SQL that is true when the text is one JSON object and nothing else, false otherwise.
+
+    The text is parsed as the only element of a list inside another object, which
+    anything before, after or between would break. Repeated field names are
+    allowed (see :data:`ledgerflow.session.JOB_CONF`).
+    """
+    parsed = f"""try_parse_json(concat('{{"b":[', {value}, '],"e":0}}'))"""
+    return (
+        f"coalesce(transform(array({parsed}), p -> try_variant_get(p, '$.e', 'int') = 0 AND try_variant_get(p, '$.b[1]', 'variant') IS NULL "
+        f"AND startswith(schema_of_variant(try_variant_get(p, '$.b[0]', 'variant')), 'OBJECT'))[0], false)"
+    )
 
 
 def _check_key(key: str) -> str:
@@ -61,12 +98,6 @@ def _check_key(key: str) -> str:
     return key
 
 
-def token_sql(value: str, key: str) -> str:
-    """SQL for the raw token first written for ``key``, or null when it does not occur."""
-    pattern = r'[{,]\s*"\Q' + _check_key(key) + r'\E"\s*:\s*(' + _TOKEN + ")"
-    return f"nullif(regexp_extract({value}, r'{pattern}', 1), '')"
-
-
 def tokens_sql(value: str, keys: list[str]) -> str:
     """SQL for every ``"key":token`` pair written for one of ``keys``, found in one
     scan of the body: an array of short strings such as ``"profit":2.50``."""
@@ -76,12 +107,12 @@ def tokens_sql(value: str, keys: list[str]) -> str:
 
 
 def pick_token_sql(pairs: str, key: str) -> str:
-    """SQL for the raw token first written for ``key`` in a :func:`tokens_sql`
-    array, or null when the key does not occur."""
+    """SQL for the raw token last written for ``key`` in a :func:`tokens_sql`
+    array, as the parser keeps the last value too; null when the key does not occur."""
     prefix = '"' + _check_key(key) + '"'
-    first = f"try_element_at(filter({pairs}, p -> startswith(p, '{prefix}')), 1)"
+    last = f"try_element_at(filter({pairs}, p -> startswith(p, '{prefix}')), -1)"
     head = r'^"\Q' + key + r'\E"\s*:\s*'
-    return f"regexp_replace({first}, r'{head}', '')"
+    return f"regexp_replace({last}, r'{head}', '')"
 
 
 def is_json_null(value: Column) -> Column:
@@ -115,25 +146,16 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
     sql_type = {"amount": AMOUNT_SQL, "int": WIDE_SQL, "long": WIDE_SQL, "string": "STRING", "text": "STRING"}
     ddl = ", ".join(f"{q(n)} {sql_type[k]}" for n, k in fields.items()) + f", {CORRUPT} STRING"
     body = f"from_json({v}, '{ddl}', map('columnNameOfCorruptRecord', '{CORRUPT}', 'mode', 'PERMISSIVE'))"
-    tokens = [n for n, k in fields.items() if k != "string"]
     numeric = [n for n, k in fields.items() if k in ("amount", "int", "long")]
 
-    if len(tokens) == 1:
-        # One key: extract its token directly.
-        stage = df.selectExpr("*", f"{body} AS __body", f"{token_sql(v, tokens[0])} AS {q('__tok_' + tokens[0])}")
-    else:
-        scan = [f"{tokens_sql(v, tokens)} AS __pairs"] if tokens else []
-        stage = df.selectExpr("*", f"{body} AS __body", *scan)
-        stage = stage.selectExpr("*", *[f"{pick_token_sql('__pairs', n)} AS {q('__tok_' + n)}" for n in tokens])
-    is_object = (
-        f"CASE WHEN {v} IS NULL OR __body IS NULL THEN false "
-        f"WHEN __body.{CORRUPT} IS NULL THEN true "
-        f"ELSE json_object_keys({v}) IS NOT NULL END"
-    )
+    stage = df.selectExpr("*", f"{body} AS __body", f"{top_level_sql(v)} AS __top")
+    stage = stage.selectExpr("*", f"{tokens_sql('__top', list(fields))} AS __pairs")
+    stage = stage.selectExpr("*", *[f"{pick_token_sql('__pairs', n)} AS {q('__tok_' + n)}" for n in fields])
+    is_object = is_object_sql(v)
     stage = stage.selectExpr(
         "*",
         f"{is_object} AS is_object",
-        *[f"__body.{q(n)} AS {q(n if k == 'string' else '__dec_' + n)}" for n, k in fields.items()],
+        *[f"__body.{q(n)} AS {q('__dec_' + n)}" for n in fields],
         *[
             f"CASE WHEN startswith({q('__tok_' + n)}, '\"') THEN regexp_extract({q('__tok_' + n)}, r'^\"(.*)\"$', 1) "
             f"ELSE {q('__tok_' + n)} END AS {q('__num_' + n)}"
@@ -157,14 +179,15 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
             final.append(f"CASE WHEN startswith({tok}, '\"') THEN {dec} END AS {q(n)}")
             continue
         if k == "string":
+            # The parser would rewrite a number (1.50 as 1.5).
+            final.append(f"CASE WHEN {tok} rlike '^-?[0-9]' THEN {tok} ELSE {dec} END AS {q(n)}")
             continue
         isnum = f"coalesce({q('__isnum_' + n)}, false)"
         exponent = f"coalesce(try_cast(nullif({q('__exp_' + n)}, '') AS INT), 0)"
         frac = q("__frac_" + n)
         missing = f"({tok} IS NULL OR {tok} = 'null')"
         # The token is trusted only when it is this field's own text: it holds
-        # the parsed value (commas aside, as Spark's reader drops them). A key of
-        # the same name nested deeper, or written twice, is then ignored.
+        # the parsed value (commas aside, as Spark's reader drops them).
         own = f"coalesce(try_cast(regexp_replace({q('__num_' + n)}, ',', '') AS {WIDE_SQL}) = CAST({dec} AS {WIDE_SQL}), false)"
         # A quoted number must be a plain number: "1,5" is not 15.
         strict = f"NOT (coalesce(startswith({tok}, '\"'), false) AND NOT {isnum} AND {own})"
@@ -174,7 +197,11 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
             final.append(f"CASE WHEN {fits} THEN {dec} END AS {q(n)}")
             final.append(f"CASE WHEN {isnum} AND {own} THEN length({frac}) - {exponent} END AS {q(n + '__scale')}")
         else:
-            as_int = f"try_cast({dec} AS {'INT' if k == 'int' else 'BIGINT'})"
+            kind = "INT" if k == "int" else "BIGINT"
+            num = q("__num_" + n)
+            # A plain number is cut in its text: the parsed one is rounded to 18 places.
+            plain = f"{isnum} AND {q('__exp_' + n)} = '' AND {num} rlike '^[+-]?[0-9]'"
+            as_int = f"CASE WHEN {plain} AND {dec} IS NOT NULL THEN try_cast(regexp_extract({num}, '^([+-]?[0-9]+)', 1) AS {kind}) ELSE try_cast({dec} AS {kind}) END"
             fits = f"({as_int} IS NOT NULL AND {strict})"
             final.append(f"CASE WHEN {fits} THEN {as_int} END AS {q(n)}")
         final.append(

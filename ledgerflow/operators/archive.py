@@ -13,22 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_values import with_barrier
+from ledgerflow.functions.json_values import is_object_sql, with_barrier
 from ledgerflow.sources.topics import ENVELOPE_COLUMNS, distinct_messages
 
 ARCHIVE_COLUMNS = ["msg_id", "topic", "partition", "offset", "timestamp", "value"]
 NOT_OBJECT = "body is not a JSON object"
 
 
-def is_object_body(value) -> F.Column:
-    """True when the text parses as a JSON object; false for null or anything else."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
-
-
 def flag_objects(messages: DataFrame) -> DataFrame:
     """Distinct messages of one topic with ``_object``: whether the body is a JSON object."""
     return distinct_messages(
-        with_barrier(messages.select(*ARCHIVE_COLUMNS, is_object_body(F.col("value")).alias("_object")), ["_object"])
+        with_barrier(messages.select(*ARCHIVE_COLUMNS, F.expr(is_object_sql("value")).alias("_object")), ["_object"])
     )
 
 

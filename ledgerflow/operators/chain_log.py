@@ -21,7 +21,7 @@ from ledgerflow.sources.topics import distinct_messages
 GAS_ALERT_CODES = (600, 700, 1000, 1200, 1300)
 
 CHAIN_LOG_FIELDS = {
-    "txHash": "string",
+    "txHash": "text",
     "from": "string",
     "to": "string",
     "function": "int",

@@ -59,7 +59,7 @@ def daily_totals(orders: DataFrame) -> DataFrame:
 def net_flow(recharge_orders: DataFrame, withdraw_orders: DataFrame) -> DataFrame:
     """Successful deposits minus successful withdrawals per address and coin."""
     def successful(orders: DataFrame, sign: int) -> DataFrame:
-        ok = orders.filter((F.lower(F.trim(F.col("status"))) == SUCCESS) & F.col("party").isNotNull())
+        ok = orders.filter((F.lower(F.btrim("status", F.lit(" \t\r\n"))) == SUCCESS) & F.col("party").isNotNull())
         return ok.select(
             F.col("party").alias("address"), "coin",
             (F.col("amount") if sign > 0 else F.lit(0).cast("decimal(36,18)")).alias("_in"),

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (reports bucket by UTC), AQE to
-# coalesce small shuffles and split skewed join partitions at run time.
+# coalesce small shuffles and split skewed join partitions at run time; JSON
+# objects that repeat a field name keep its last value.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

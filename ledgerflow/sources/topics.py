@@ -64,25 +64,19 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def read_topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Batch read of one topic table with the declared envelope schema.
+    """Batch read of one topic table with the declared envelope schema."""
+    _allow_repeated_fields(spark)
+    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table))
 
-    Parsing bodies is the CPU-heavy step of every job. A large table scans as
-    thousands of splits, which already spread it over all cores; a small one
-    may scan as fewer tasks than cores (one Parquet row group is one task), and
-    is then spread round-robin before parsing.
-    """
-    df = spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) read the table as scanned.
-        return df
-    return df.repartition(cores) if splits < cores else df
+
+def _allow_repeated_fields(spark: SparkSession) -> None:
+    """Bodies that repeat a field name are objects too, in sessions built elsewhere as well."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed topic (a folder or glob of Parquet files)."""
+    _allow_repeated_fields(spark)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -193,3 +193,30 @@ def test_nested_key_of_the_same_name_is_ignored(spark, scratch):
     write_topic(spark, scratch, "grid_msgs", "BI_GRID", [text])
     [r] = strategy.normalize_grid(spark, scratch).collect()
     assert r.id == "200_42"
+
+
+def _parsed(spark, body: str, fields: dict):
+    from ledgerflow.functions.json_values import parse_fields
+
+    return parse_fields(spark.createDataFrame([(body,)], "value string"), fields).first()
+
+
+def test_only_top_level_fields_count(spark):
+    nested = '{"x":{"profit":null,"fee":9.9000,"n":"7"},"l":[{"fee":1}],"fee":1.50,"n":3}'
+    row = _parsed(spark, nested, {"profit": "amount", "fee": "amount", "n": "text"})
+    assert (row["profit__state"], row["fee__state"], row["fee__scale"], row["n"]) == ("missing", "ok", 2, None)
+    row = _parsed(spark, '{"t":"a { \\" [","fee":{"a":1},"n":1199.9999999999999999999,"s":1.50}', {"fee": "amount", "n": "int", "s": "string"})
+    assert (row["fee__state"], row["n"], row["s"]) == ("bad", 1199, "1.50")
+
+
+def test_only_whole_json_objects_are_objects(spark):
+    good = ['{}', ' {"a":1}\n', '{"a":1,"a":2,"b":3}', '{"a":{"b":[{}]}}']
+    bad = ['{"a":1} junk', "{'a':1}", '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":NaN}', "[{}]", "null", "", '{"a":1']
+    assert [_parsed(spark, body, {"a": "int"})["is_object"] for body in good + bad] == [True] * len(good) + [False] * len(bad)
+
+
+def test_very_long_strings_are_read(spark):
+    text = '\\"x' * 100_000  # made-up text full of escaped quotes
+    for kind in ("amount", "int", "text", "string"):
+        row = _parsed(spark, f'{{"a":"{text}","b":2.50,"c":{{"d":"{text}"}}}}', {"a": kind, "b": "amount"})
+        assert row["b__scale"] == 2 and row["is_object"]
