@@ -16,16 +16,16 @@ BLOCK = 2048  # ids in a block
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _UNIT = np.uint64(16)
 _SLOTS_1, _SLOTS_2 = 512, 1024
-_WEIGHT_1, _WEIGHT_2 = np.float32(4), np.float32(1024)  # of orders 1 and 2 in the mix
+_WEIGHT_2 = np.float32(1024)  # of order 2 in the mix
 _UP_TO = np.triu(np.ones((16, 16), np.float32))  # sums over digits; all stay below 2**24, where floats are exact
-_GAIN_0, _GAIN_1 = 8, 15  # added to a digit's count when it occurs; counts fit 16 bits over a block
+_GAIN_0, _GAIN_1 = 4, 27  # added to a digit's count when it occurs; their sums over a block fit 16 bits
 
 
 class _Model:
     """Counts of ``lanes`` blocks, each with its own history."""
 
     def __init__(self, lanes: int, digits: int):
-        self.digits, self.row = digits, np.arange(lanes)
+        self.digits, self.row, self.flat = digits, np.arange(lanes), np.arange(lanes) * 16
         self.often = np.ones((lanes * (1 + 16 + 256 * (digits - 2)), 16), np.uint16)
         self.after = np.zeros((lanes * _SLOTS_1, 16), np.uint16)
         self.base_0, self.base_1 = self.row * (1 + 16 + 256 * (digits - 2)), self.row * _SLOTS_1
@@ -35,22 +35,21 @@ class _Model:
 
     def start(self) -> None:
         self.slot = self.row * _SLOTS_2 + (self.before[0] * 40503 + self.before[1] * 30011 >> 4) % _SLOTS_2
-        self.guess, self.trust = self.last[self.slot], self.sure[self.slot]
+        self.guess, self.trust = self.last.take(self.slot), self.sure.take(self.slot)
         self.seen = np.zeros(len(self.row), np.int64)  # the id's digits so far
 
     def frequencies(self, k: int) -> np.ndarray:
         own = 0 if k == 0 else 1 + self.seen if k == 1 else 17 + 256 * (k - 2) + (self.seen & 255)
         self.at_0 = self.base_0 + own
         self.at_1 = self.base_1 + (self.before[0] * 977 + self.seen * 331 + k * 127) % _SLOTS_1
-        out = self.often[self.at_0].astype(np.float32)
-        out += _WEIGHT_1 * self.after[self.at_1]
+        out = (self.often.take(self.at_0, axis=0) + self.after.take(self.at_1, axis=0)).astype(np.float32)
         rest = 4 * (self.digits - k - 1)
-        out[self.row, self.guess >> rest & 15] += (self.guess >> (rest + 4) == self.seen) * self.trust * _WEIGHT_2
+        out.ravel()[self.flat + (self.guess >> rest & 15)] += (self.guess >> (rest + 4) == self.seen) * self.trust * _WEIGHT_2
         return out
 
     def learn(self, digit: np.ndarray) -> None:
-        self.often[self.at_0, digit] += _GAIN_0
-        self.after[self.at_1, digit] += _GAIN_1
+        self.often.ravel()[self.at_0 * 16 + digit] += _GAIN_0
+        self.after.ravel()[self.at_1 * 16 + digit] += _GAIN_1
         self.seen = self.seen << 4 | digit
 
     def finish(self) -> None:
@@ -63,9 +62,11 @@ class _Model:
 def _narrowed(low: np.ndarray, span: np.ndarray) -> np.ndarray:
     """Blocks whose next 16 bits are settled, after trimming spans too small to go on."""
     settled = (low ^ (low + span)) < _TOP
-    small = np.flatnonzero(~settled & (span < _BOTTOM))
+    small = np.flatnonzero(span < _BOTTOM)
+    small = small[~settled[small]]
     span[small] = (~low[small] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-    return np.flatnonzero(settled | (span < _BOTTOM)) if not len(small) else np.union1d(np.flatnonzero(settled), small)
+    settled[small] = True
+    return np.flatnonzero(settled)
 
 
 def encode(ids: np.ndarray, digits: int) -> list[bytes]:
@@ -80,8 +81,7 @@ def encode(ids: np.ndarray, digits: int) -> list[bytes]:
             parts = model.frequencies(k)
             digit = now >> 4 * (digits - k - 1) & 15
             upto = parts @ _UP_TO
-            share = upto[model.row, digit]
-            own = parts[model.row, digit]
+            share, own = upto.take(model.flat + digit), parts.take(model.flat + digit)
             step = span // upto[:, 15].astype(np.uint64)
             low += step * (share - own).astype(np.uint64)
             span = step * own.astype(np.uint64)
@@ -118,8 +118,8 @@ def decode(blocks: list[bytes], size: int, digits: int) -> np.ndarray:
             step = span // upto[:, 15].astype(np.uint64)
             place = np.minimum((code - low) // step, np.uint64(1 << 24)).astype(np.float32)
             digit = np.minimum(np.count_nonzero(upto <= place[:, None], axis=1), 15)
-            own = parts[model.row, digit]
-            low += step * (upto[model.row, digit] - own).astype(np.uint64)
+            own = parts.take(model.flat + digit)
+            low += step * (upto.take(model.flat + digit) - own).astype(np.uint64)
             span = step * own.astype(np.uint64)
             while len(ready := _narrowed(low, span)):
                 code[ready] = code[ready] << _UNIT | units[ready, np.minimum(at[ready], longest - 1)]
