@@ -9,13 +9,15 @@ Examples::
     python -m ledgerflow strategy --grid /lake/topics/BI_GRID --hoarding /lake/topics/BI-HOARDING \\
         --log /lake/bi/strategy_log --state /lake/bi/strategy --rejects /lake/rejects/strategy --checkpoint /ckpt/strategy
     python -m ledgerflow profit --source /lake/topics/BI_PROFIT --alerts /lake/topics/SYSTEM_PROFIT_SLID \\
-        --rejects /lake/rejects/profit --checkpoint /ckpt/profit
+        --rejects /lake/rejects/profit --rows /lake/bi/profit --late /lake/bi/profit_late --checkpoint /ckpt/profit
     python -m ledgerflow landing --source /lake/topics/BI-RECHARGE --table /lake/raw/recharge \\
         --body-field radmon --checkpoint /ckpt/raw_recharge
     python -m ledgerflow report profit.sliding_profit --tables /lake/landed --out /lake/reports/sliding_profit
 
 Streaming jobs drain what is available and stop, unless ``--every`` gives a
-trigger interval to keep running. The master and cluster settings come from
+trigger interval to keep running. Files are Parquet unless ``--source-format`` or
+``--target-format`` says otherwise, with options as ``--source-option name=value``.
+The master and cluster settings come from
 ``spark-submit`` or the environment.
 """
 
@@ -25,6 +27,7 @@ import argparse
 import importlib
 
 from ledgerflow.session import build_session
+from ledgerflow.sources.topics import Storage
 from ledgerflow.streaming import jobs
 
 
@@ -32,6 +35,10 @@ def _trigger(args) -> jobs.Trigger:
     return jobs.Trigger(available_now=args.every is None, interval=args.every or "30 seconds")
 
 
+def _storage(file_format: str, options: list[str]) -> Storage:
+    return Storage(file_format, dict(option.split("=", 1) for option in options))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,6 +49,9 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument(f"--{o}", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--every", help="trigger interval, e.g. '30 seconds'; default: drain and stop")
+        for end in ("source", "target"):
+            p.add_argument(f"--{end}-format", default="parquet", help=f"file format of the {end}")
+            p.add_argument(f"--{end}-option", action="append", default=[], metavar="NAME=VALUE", help=f"option of the {end} format; repeatable")
         p.add_argument("--max-files", type=int, help="files per micro-batch, to pace a large backfill")
         return p
 
@@ -50,9 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     strategy = job("strategy", "log", "state", "rejects")
     strategy.add_argument("--grid")
     strategy.add_argument("--hoarding")
-    profit = job("profit", "source", "alerts", "rejects")
+    profit = job("profit", "source", "alerts", "rejects", "rows", "late")
     profit.add_argument("--allowed-lateness", default="1 hour")
-    job("profit-live", "source", "alerts")
+    job("profit-live", "source", "alerts", "rejects", "rows", "late")
     landing = job("landing", "source", "table")
     landing.add_argument("--body-field", help="store only the raw body in this field (e.g. radmon)")
     report = sub.add_parser("report", help="write a batch report: MODULE.FUNCTION of ledgerflow.plans")
@@ -70,24 +80,26 @@ def main(argv: list[str] | None = None) -> None:
         return
 
     t = _trigger(args)
+    common = {"max_files": args.max_files, "stored": _storage(args.source_format, args.source_option), "target": _storage(args.target_format, args.target_option)}
     if args.command == "archive":
-        queries = [jobs.archive_job(spark, args.source, args.archive, args.rejects, args.checkpoint, t, max_files=args.max_files)]
+        query = jobs.archive_job(spark, args.source, args.archive, args.rejects, args.checkpoint, t, **common)
     elif args.command == "chain-log":
-        queries = [jobs.chain_log_job(spark, args.source, args.archive, args.rejects, args.alerts, args.checkpoint, t, max_files=args.max_files)]
+        query = jobs.chain_log_job(spark, args.source, args.archive, args.rejects, args.alerts, args.checkpoint, t, **common)
     elif args.command == "strategy":
         sources = {k: v for k, v in (("grid", args.grid), ("hoarding", args.hoarding)) if v}
         if not sources:
             parser.error("strategy needs --grid and/or --hoarding")
-        queries = [jobs.strategy_job(spark, sources, args.log, args.state, args.rejects, args.checkpoint, t, max_files=args.max_files)]
-    elif args.command == "profit":
-        queries = list(jobs.profit_job(spark, args.source, args.alerts, args.rejects, args.checkpoint, t, args.allowed_lateness, args.max_files))
+        query = jobs.strategy_job(spark, sources, args.log, args.state, args.rejects, args.checkpoint, t, **common)
     elif args.command == "landing":
-        queries = [jobs.landing_job(spark, args.source, args.table, args.checkpoint, args.body_field, t, max_files=args.max_files)]
+        query = jobs.landing_job(spark, args.source, args.table, args.checkpoint, args.body_field, t, **common)
     else:
-        live = jobs.Trigger(available_now=False, interval=args.every or "10 seconds")
-        queries = [jobs.profit_live_job(spark, args.source, args.alerts, args.checkpoint, live, max_files=args.max_files)]
-    for q in queries:
-        q.awaitTermination()
+        tables = jobs.ProfitTables(args.alerts, args.rejects, args.rows, args.late)
+        if args.command == "profit":
+            query = jobs.profit_job(spark, args.source, tables, args.checkpoint, t, args.allowed_lateness, **common)
+        else:
+            live = jobs.Trigger(available_now=False, interval=args.every or "10 seconds")
+            query = jobs.profit_live_job(spark, args.source, tables, args.checkpoint, live, **common)
+    query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -13,22 +13,22 @@ Scale notes. Classification runs before the ``msg_id`` deduplication, so the
 JSON is parsed once, on the map side, and only narrow rows cross the shuffle.
 Aggregations by address use Spark's partial aggregation, so an address holding
 a large share of all rows collapses to one row per task before the shuffle.
-Per-address orderings (running totals) are split into time chunks so no single
-task holds all rows of a hot address.
+Per-address orderings are split into time chunks (see
+:mod:`ledgerflow.operators.ordered`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_values import AMOUNT, is_json_null, keep_where, parse_fields
 from ledgerflow.functions.times import utc_day, utc_minute
+from ledgerflow.operators.ordered import SUM_TYPE, latest_before, running_sum
 from ledgerflow.session import checkpointed
-from ledgerflow.sources.topics import distinct_messages
+from ledgerflow.sources.topics import POSITION, distinct_messages
 
 PROFIT_FIELDS = {"address": "string", "profit": "amount"}
-SUM_TYPE = "decimal(38,18)"
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "1 minute"
 
@@ -93,13 +93,51 @@ def assign_windows(rows: DataFrame, time_col: str = "timestamp", length: str = W
 
 
 def window_sums(valid: DataFrame, time_col: str = "timestamp", length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Exact profit per ``(address, window)`` holding at least one row; zero sums stay."""
-    w = F.window(F.col(time_col), length, slide)
-    return (
-        valid.groupBy(F.col("address"), w.alias("w"))
-        .agg(F.sum("profit").cast(SUM_TYPE).alias("profit"))
-        .select("address", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "profit")
+    """Exact profit per ``(address, window)`` holding at least one row; zero sums stay.
+
+    Rows are summed per address and slide (a minute) first, and only those sums, at
+    most 1,440 a day for any address, are spread over their ten windows. They are
+    spread after they have been brought together by address, so no window sum is
+    shuffled. ``length`` is a multiple of ``slide``.
+    """
+    slides = valid.groupBy("address", F.window(time_col, slide).start.alias("slide")).agg(F.sum("profit").alias("profit"))
+    starts = _window_starts("slide", length, slide)
+    spread = slides.repartition("address").select("address", "profit", F.explode(starts).alias("window_start"))
+    sums = spread.groupBy("address", "window_start").agg(F.sum("profit").cast(SUM_TYPE).alias("profit"))
+    return sums.select("address", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {length}")).alias("window_end"), "profit")
+
+
+def _window_starts(held: str, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> Column:
+    """Starts of the windows that hold the slide starting at ``held``, earliest first."""
+    return F.expr(f"sequence({held} - (INTERVAL {length} - INTERVAL {slide}), {held}, INTERVAL {slide})")
+
+
+def window_corrections(arrived: DataFrame) -> DataFrame:
+    """Windows that were published before all of their rows had arrived.
+
+    ``arrived`` are kept rows with their ``arrival`` (see
+    :func:`ledgerflow.operators.ordered.with_arrival`). A window is published at its
+    end; a row arriving then or later has missed it. One row per address and window
+    missed by a row: the sum published (null if no row was in time), the number of
+    late rows, and the full sum.
+    """
+    minute, arrival = utc_minute(F.col("timestamp")), utc_minute(F.col("arrival"))
+    # The windows of a minute end 1 to 10 minutes later, so whole minutes of delay tell how many were missed.
+    missed = F.least(F.lit(10), F.floor((F.unix_micros(arrival) - F.unix_micros(minute)) / 60_000_000)).cast("int")
+    minutes = arrived.groupBy("address", minute.alias("minute"), missed.alias("missed")).agg(
+        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages")
+    )
+    spread = minutes.repartition("address").select(
+        "address", "profit", "messages", "missed", F.posexplode(_window_starts("minute")).alias("place", "window_start")
+    )
+    late = F.col("place") < F.col("missed")
+    sums = spread.groupBy("address", "window_start").agg(
+        F.sum(F.when(~late, F.col("profit"))).cast(SUM_TYPE).alias("published_profit"),
+        F.sum(F.when(late, F.col("messages")).otherwise(0)).alias("late_messages"),
+        F.sum("profit").cast(SUM_TYPE).alias("profit"),
     )
+    window_end = (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_LENGTH}")).alias("window_end")
+    return sums.filter("late_messages > 0").select("address", "window_start", window_end, "published_profit", "late_messages", "profit")
 
 
 def keyed_totals(valid: DataFrame) -> DataFrame:
@@ -115,36 +153,10 @@ def daily_totals(valid: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(valid: DataFrame, chunk: str = "1 hour") -> DataFrame:
-    """Running profit per address in ``(timestamp, partition, offset)`` order.
-
-    The rows of one address are cut into time chunks, so no task has to hold
-    every row of a hot address. Each chunk gets one extra leading row that
-    carries the total of the address's earlier chunks (from a small
-    per-(address, chunk) table); a window sum inside the chunk then gives the
-    exact running total. Adding two ``DECIMAL(38,18)`` values would round to 17
-    places, so the carry enters the same sum instead.
-    """
-    rows = checkpointed(valid.select(
-        "msg_id", "address", "timestamp", "partition", "offset",
-        F.col("profit").cast(SUM_TYPE).alias("profit"), F.window("timestamp", chunk).start.alias("_chunk"), F.lit(1).alias("_row"),
-    ))
-    chunk_totals = rows.groupBy("address", "_chunk").agg(F.sum("profit").alias("_total"))
-    earlier = Window.partitionBy("address").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = chunk_totals.select(
-        F.lit(None).cast("string").alias("msg_id"), "address", F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
-        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE).alias("profit"),
-        "_chunk", F.lit(0).alias("_row"),
-    )
-    order = Window.partitionBy("address", "_chunk").orderBy("_row", "timestamp", "partition", "offset")
-    running = rows.unionByName(carries).withColumn(
-        "running_profit", F.sum("profit").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return running.filter(F.col("_row") == 1).select(
-        "msg_id", "address", "timestamp", F.col("profit").cast(AMOUNT).alias("profit"),
-        F.col("running_profit").cast(SUM_TYPE).alias("running_profit"),
-    )
+def running_totals(valid: DataFrame) -> DataFrame:
+    """Running profit per address in ``(timestamp, partition, offset)`` order."""
+    running = running_sum(valid, ["address"], POSITION, "profit", "running_profit")
+    return running.select("msg_id", "address", "timestamp", "profit", "running_profit")
 
 
 def top_addresses_per_window(sums: DataFrame, k: int = 10) -> DataFrame:
@@ -240,32 +252,38 @@ def daily_quantiles(valid: DataFrame, accuracy: int = 20_000) -> DataFrame:
     )
 
 
-def window_alarms(sums: DataFrame, threshold: float = 6.0, min_windows: int = 30) -> DataFrame:
+def window_alarms(sums: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Windows whose profit lies far outside the address's usual window profit.
 
-    The baseline of an address is the mean and standard deviation of all its
-    window sums (mergeable partial aggregates, so a hot address is combined on
-    the map side). A window is an alarm when it lies more than ``threshold``
-    deviations from the mean and the address has at least ``min_windows``
-    windows to learn from. Window profits are heavy-tailed, so quartile fences
-    would flag a third of all windows; six deviations flag well under one
-    percent.
+    The baseline of an address is the mean and population standard deviation of all
+    its window sums. ``score`` is a window's distance from the mean in deviations,
+    negative below it; an alarm has a score above ``threshold`` or below its
+    negative. An address whose windows are all equal raises none. The sums already
+    lie together by address, so learning the baseline needs no further shuffle.
     """
-    sums = checkpointed(sums)
-    as_double = F.col("profit").cast("double")
-    baseline = sums.groupBy("address").agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.avg(as_double).alias("mean_profit"),
-        F.stddev_pop(as_double).alias("spread"),
-    )
-    scored = sums.join(baseline.filter(F.col("windows") >= min_windows), "address").withColumn(
-        "score", F.when(F.col("spread") > 0, F.abs(F.col("profit").cast("double") - F.col("mean_profit")) / F.col("spread"))
+    amount, address = F.col("profit").cast("double"), Window.partitionBy("address")
+    learnt = sums.select(
+        "*", F.avg(amount).over(address).alias("mean_profit"), F.stddev_pop(amount).over(address).alias("spread"),
+        F.count(F.lit(1)).over(address).alias("windows"),
     )
-    return scored.filter(F.col("score") > threshold).select(
+    scored = learnt.withColumn("score", F.when(F.col("spread") > 0, (amount - F.col("mean_profit")) / F.col("spread")))
+    return scored.filter(F.abs("score") > threshold).select(
         "address", "window_start", "window_end", "profit", "mean_profit", "spread", "score", "windows"
     )
 
 
+def message_strategies(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """Each kept profit message naming a strategy, with the strategy's type and status when it was sent."""
+    classified = classify_profit(messages, extra={"strategyId": "text"})
+    kept = keep_where(
+        classified, (F.col("outcome") == KEPT) & F.col("strategyId").isNotNull(),
+        ["msg_id", F.col("strategyId").alias("id"), "timestamp", F.col("profit").cast(AMOUNT).alias("profit")],
+    )
+    records = log.withColumnRenamed("msg_id", "snapshot_msg_id")
+    found = latest_before(distinct_messages(kept), records, "id", ["snapshot_msg_id", "type", "status"])
+    return found.withColumnRenamed("id", "strategy_id")
+
+
 def profit_per_strategy(messages: DataFrame, state: DataFrame) -> DataFrame:
     """Exact profit and message count per strategy id named by kept profit
     messages, with the strategy's current type, status and address.
@@ -289,5 +307,10 @@ def publish_messages(sums: DataFrame, topic: str) -> DataFrame:
     return sums.select(
         F.lit(topic).alias("topic"),
         F.lit(topic).alias("tag"),
-        F.to_json(F.struct("address", "profit")).alias("value"),
+        message_body().alias("value"),
     )
+
+
+def message_body() -> Column:
+    """Body of an outgoing profit message: ``{"address":..,"profit":..}``."""
+    return F.to_json(F.struct("address", "profit"))

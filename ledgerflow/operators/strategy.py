@@ -20,14 +20,18 @@ cannot be grouped on); the fee map is built afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimal_text import fixed_text_sql, max_scale_sql, plain_text_sql, stripped_text_sql
 from ledgerflow.functions.fees import fee_entries_sql, overwritten_fees_sql
-from ledgerflow.functions.json_values import parse_fields
+from ledgerflow.functions.json_values import AMOUNT, parse_fields
 from ledgerflow.functions.times import day_start, flexible_time_sql, utc_day
-from ledgerflow.sources.topics import distinct_messages
+from ledgerflow.operators.ordered import SUM_TYPE, with_previous
+from ledgerflow.session import checkpointed
+from ledgerflow.sources.topics import POSITION, distinct_messages
 
 GRID_TYPE, HOARDING_TYPE, ADDRESS_TYPE = 200, 100, 100
 ENDED_STATUS = 300
@@ -36,6 +40,10 @@ RECORD = [
     "id", "type", "startTime", "endTime", "address", "addressType", "status",
     "oriCoinAmount", "aviCoinAmount", "unsoldCoinAmount", "cumulativeUsageAmount", "fees",
 ]
+# Columns of the stored strategy table: a record and its position.
+STORED_RECORD = """id string, type int, startTime timestamp, endTime timestamp, address string, addressType int, status int,
+    oriCoinAmount string, aviCoinAmount string, unsoldCoinAmount string, cumulativeUsageAmount string, fees map<string, string>,
+    topic string, partition int, offset bigint, timestamp timestamp"""
 NOT_OBJECT = "body is not a JSON object"
 
 GRID_AMOUNTS = ["oriAmount", "coinAmount", "profitCoin", "extractedCoin", "coinFee", "goodsFee"]
@@ -85,9 +93,9 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 # ---------------------------------------------------------------- grid
 
 
-def parse_grid(messages: DataFrame) -> DataFrame:
+def parse_grid(messages: DataFrame, address_kind: str = "string") -> DataFrame:
     """Grid messages with typed fields and ``reject_reason`` (null when accepted)."""
-    parsed = parse_fields(messages.select(*ENVELOPE, "value"), GRID_FIELDS)
+    parsed = parse_fields(messages.select(*ENVELOPE, "value"), {**GRID_FIELDS, "address": address_kind})
     checks = [(F.col("is_object"), NOT_OBJECT), (F.col("coin").isNotNull() & F.col("goods").isNotNull(), "coin or goods missing")]
     checks += [(_ok(name), f"{name} missing or not a decimal within 18 integer and 18 fraction digits") for name in GRID_AMOUNTS]
     return parsed.withColumn("reject_reason", _first_failure(checks))
@@ -142,12 +150,12 @@ def grid_records(parsed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ hoarding
 
 
-def parse_hoarding(messages: DataFrame) -> DataFrame:
+def parse_hoarding(messages: DataFrame, address_kind: str = "string") -> DataFrame:
     """Hoarding messages bound to the 24-field schema, with ``reject_reason``.
 
     ``tradeStatus`` is 0 when absent or null.
     """
-    parsed = parse_fields(messages.select(*ENVELOPE, "value"), HOARDING_FIELDS)
+    parsed = parse_fields(messages.select(*ENVELOPE, "value"), {**HOARDING_FIELDS, "address": address_kind})
     parsed = parsed.withColumn(
         "tradeStatus", F.when(F.col("tradeStatus__state") == "missing", F.lit(0)).otherwise(F.col("tradeStatus"))
     )
@@ -192,17 +200,24 @@ def hoarding_records(parsed: DataFrame) -> DataFrame:
 # ----------------------------------------------------- change log, state
 
 
-def change_log(grid_messages: DataFrame | None, hoarding_messages: DataFrame | None) -> DataFrame:
-    """Every accepted snapshot of both kinds, once, normalised, with its position."""
+def snapshots(grid_messages: DataFrame | None, hoarding_messages: DataFrame | None, address_kind: str = "string") -> DataFrame:
+    """Every accepted snapshot of both kinds, normalised, with its position.
+
+    A message delivered twice gives two equal rows. That changes nothing for
+    results that take one record per id, which therefore read this directly. With
+    ``address_kind="text"``, an address that is not a JSON string is null.
+    """
     parts = []
     if grid_messages is not None:
-        parts.append(grid_records(parse_grid(grid_messages)))
+        parts.append(grid_records(parse_grid(grid_messages, address_kind)))
     if hoarding_messages is not None:
-        parts.append(hoarding_records(parse_hoarding(hoarding_messages)))
-    records = parts[0]
-    for part in parts[1:]:
-        records = records.unionByName(part)
-    return distinct_messages(records)
+        parts.append(hoarding_records(parse_hoarding(hoarding_messages, address_kind)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def change_log(grid_messages: DataFrame | None, hoarding_messages: DataFrame | None, address_kind: str = "string") -> DataFrame:
+    """The :func:`snapshots`, each message once."""
+    return distinct_messages(snapshots(grid_messages, hoarding_messages, address_kind))
 
 
 def with_fee_map(records: DataFrame) -> DataFrame:
@@ -232,35 +247,28 @@ def state_as_of(log: DataFrame, instant: Column) -> DataFrame:
     return current_state(log.filter(F.col("timestamp") < instant))
 
 
-def status_transitions(log: DataFrame, chunk: str = "1 day") -> DataFrame:
-    """Records at which a strategy's status changed (null-safe), plus each id's first.
+def status_transitions(log: DataFrame) -> DataFrame:
+    """Records at which a strategy's status changed (null-safe), plus each id's first."""
+    records = with_previous(log.select("msg_id", "id", *POSITION, "status"), "id", ["status"])
+    first = F.col("previous").isNull()
+    return records.filter(first | ~F.col("previous.status").eqNullSafe(F.col("status"))).select(
+        "msg_id", "id", "timestamp", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"), first.alias("first")
+    )
 
-    Ids are ordered in time chunks: a window over ``(id, chunk)`` finds changes
-    inside a chunk, and a small per-(id, chunk) table carries the last status of
-    the previous chunk across the boundary, so a hot id never sits in one task.
+
+def fee_history(log: DataFrame) -> DataFrame:
+    """Fees paid per coin between each record and the one before it.
+
+    A record's fees are totals so far, so the fee paid is the difference; a coin
+    missing on either side, and everything before the first record, counts as 0.
     """
-    rows = log.select("msg_id", "id", "timestamp", "partition", "offset", "status").withColumn(
-        "_chunk", F.window("timestamp", chunk).start
-    )
-    inside = Window.partitionBy("id", "_chunk").orderBy("timestamp", "partition", "offset")
-    rows = rows.withColumn("_prev", F.lag("status").over(inside)).withColumn("_n", F.row_number().over(inside))
-    last = rows.groupBy("id", "_chunk").agg(
-        F.max_by(F.struct(F.col("status").alias("s")), F.struct("timestamp", "partition", "offset")).alias("_last")
-    )
-    chunks = Window.partitionBy("id").orderBy("_chunk")
-    carried = last.select(
-        "id", "_chunk",
-        F.lag("_last").over(chunks).alias("_before"),
-    )
-    joined = rows.join(carried, ["id", "_chunk"])
-    first = (F.col("_n") == 1) & F.col("_before").isNull()
-    previous = F.when(F.col("_n") == 1, F.col("_before.s")).otherwise(F.col("_prev"))
-    changed = first | ~previous.eqNullSafe(F.col("status"))
-    return joined.filter(changed).select(
-        "msg_id", "id", "timestamp",
-        F.when(first, F.lit(None).cast("int")).otherwise(previous).alias("from_status"),
-        F.col("status").alias("to_status"),
-        first.alias("first"),
+    entries = F.transform("fee_entries", lambda e: F.struct(e["coin"], e["fee"].cast(AMOUNT)))
+    records = with_previous(log.select("msg_id", "id", *POSITION, F.map_from_entries(entries).alias("fees")), "id", ["timestamp", "fees"])
+    paid = f"""map_zip_with(fees, coalesce(previous.fees, map_filter(fees, (coin, fee) -> false)),
+        (coin, now, before) -> CAST(coalesce(now, 0BD) - coalesce(before, 0BD) AS {SUM_TYPE}))"""
+    return records.select(
+        "msg_id", "id", F.col("previous.timestamp").alias("from_time"), F.col("timestamp").alias("to_time"),
+        F.explode(F.expr(paid)).alias("coin", "paid"),
     )
 
 
@@ -272,7 +280,7 @@ def status_counts_by_day(log: DataFrame) -> DataFrame:
     on its first day and a -1 on the day it ends, a running sum per (type,
     status) gives the counts at each change, and each count is spread over the
     days until the next change. Work grows with records and days, never with
-    ids times days, and the log is read by a single pipeline with no branches.
+    ids times days.
     """
     daily = (
         log.withColumn("day", utc_day(F.col("timestamp")))
@@ -286,14 +294,14 @@ def status_counts_by_day(log: DataFrame) -> DataFrame:
         "named_struct('day', day, 'type', type, 'status', status, 'delta', 1), "
         "CASE WHEN until IS NOT NULL THEN named_struct('day', until, 'type', type, 'status', status, 'delta', -1) END)))"
     )
-    per_day = changes.groupBy("day", "type", "status").agg(F.sum("delta").alias("delta"))
+    # One row per (day, type, status) at most, read twice: for the counts and for the log's last day.
+    per_day = checkpointed(changes.groupBy("day", "type", "status").agg(F.sum("delta").alias("delta")).withColumn("_one", F.lit(1)))
+    last_day = per_day.groupBy("_one").agg(F.max("day").alias("last_day"))
     group = Window.partitionBy("type", "status").orderBy("day")
     counted = (
         per_day.withColumn("strategies", F.sum("delta").over(group.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_day", F.lead("day").over(group))
-        # The last day of the log, over the whole per-day table: one row per
-        # (day, type, status), so its size is bounded by days times statuses.
-        .withColumn("last_day", F.max("day").over(Window.partitionBy()))
+        .join(F.broadcast(last_day), "_one")  # a single row
     )
     through = F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("last_day"))
     return counted.filter(F.col("strategies") > 0).select(

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import profit as ops
 from ledgerflow.operators import strategy as strategy_ops
-from ledgerflow.sources.topics import GRID, HOARDING, PROFIT, PROFIT_ALERT_TOPIC, read_topic
+from ledgerflow.operators.ordered import with_arrival
+from ledgerflow.sources.topics import (
+    GRID, HOARDING, PROFIT, PROFIT_ALERT_TOPIC, distinct_messages, read_topic,
+)
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,16 +37,27 @@ def sliding_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.window_sums(_valid(spark, tables_dir))
 
 
+def _arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept profit rows with the time at which they arrived, told from all messages of their partition."""
+    columns = ["msg_id", "partition", "offset", "timestamp", "address", F.col("profit").cast("decimal(36,18)").alias("profit"), "outcome"]
+    classified = ops.classify_profit(read_topic(spark, tables_dir, PROFIT)).select(*columns)
+    kept = with_arrival(classified).filter(F.col("outcome") == ops.KEPT)
+    return distinct_messages(kept.select("msg_id", "timestamp", "arrival", "address", "profit"))
+
+
 def sliding_profit_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sliding profit by processing time, for the whole topic arriving now.
+    """Sliding profit by arrival: what the live job would have published had it run all along.
 
-    The live job times each message by the micro-batch that reads it. Read in
-    one batch, every kept message of the topic arrives at the same instant, so
-    each address's exact total lands in the ten windows holding that instant:
-    the results the live job publishes for such a batch once they close.
+    The live job times a message by the clock when it comes in. For a landed topic
+    that clock is the latest timestamp seen in the message's partition so far, so
+    the result is the same on every run.
     """
-    arrived = _valid(spark, tables_dir).withColumn("arrival", F.current_timestamp())
-    return ops.window_sums(arrived, time_col="arrival")
+    return ops.window_sums(_arrived(spark, tables_dir), time_col="arrival")
+
+
+def profit_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published windows that late messages change, with the sum published and the full sum."""
+    return ops.window_corrections(_arrived(spark, tables_dir))
 
 
 def keyed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +110,22 @@ def profit_alarm_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.window_alarms(sliding_profit(spark, tables_dir))
 
 
+def profit_alarm_feed(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The alarm message of every window more than ``threshold`` deviations from its address's mean."""
+    alarms = ops.window_alarms(sliding_profit(spark, tables_dir), threshold)
+    return alarms.select("address", "window_start", "window_end", "profit", "score", ops.message_body().alias("value"))
+
+
+def profit_strategy_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit messages with the type and status their strategy had when they were sent."""
+    log = strategy_ops.snapshots(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
+    return ops.message_strategies(read_topic(spark, tables_dir, PROFIT), log)
+
+
 def profit_by_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact profit per strategy id, with the strategy's current type, status and address."""
     state = strategy_ops.current_state(
-        strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
+        strategy_ops.snapshots(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
     )
     return ops.profit_per_strategy(read_topic(spark, tables_dir, PROFIT), state)
 

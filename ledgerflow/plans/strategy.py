@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import flexible_time_sql
 from ledgerflow.operators import strategy as ops
-from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import GRID, HOARDING, read_topic
 
 STATE_COLUMNS = ops.RECORD
@@ -34,6 +33,10 @@ def _log(spark: SparkSession, tables_dir: str, grid: bool = True, hoarding: bool
     return ops.change_log(_grid(spark, tables_dir) if grid else None, _hoarding(spark, tables_dir) if hoarding else None)
 
 
+def _snapshots(spark: SparkSession, tables_dir: str, grid: bool = True, hoarding: bool = True) -> DataFrame:
+    return ops.snapshots(_grid(spark, tables_dir) if grid else None, _hoarding(spark, tables_dir) if hoarding else None)
+
+
 def decode_hoarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hoarding bodies bound to the 24-field schema (JSON objects only)."""
     parsed = ops.parse_hoarding(_hoarding(spark, tables_dir)).filter(F.col("is_object"))
@@ -115,37 +118,37 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_strategy_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record of every grid strategy."""
-    return ops.current_state(_log(spark, tables_dir, hoarding=False))
+    return ops.current_state(_snapshots(spark, tables_dir, hoarding=False))
 
 
 def hoarding_strategy_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record of every coin-accumulation strategy."""
-    return ops.current_state(_log(spark, tables_dir, grid=False))
+    return ops.current_state(_snapshots(spark, tables_dir, grid=False))
 
 
 def strategy_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared strategy table: current record per id over both kinds."""
-    return ops.current_state(_log(spark, tables_dir))
+    return ops.current_state(_snapshots(spark, tables_dir))
 
 
 def strategy_state_as_of(spark: SparkSession, tables_dir: str, instant: Column | None = None) -> DataFrame:
     """The strategy table as it stood at ``instant`` (default 2026-03-05 00:00 UTC)."""
-    return ops.state_as_of(_log(spark, tables_dir), ops.as_of_default() if instant is None else instant)
+    return ops.state_as_of(_snapshots(spark, tables_dir), ops.as_of_default() if instant is None else instant)
 
 
 def strategy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status changes of every strategy, with the status before and after.
+    """Status changes of every strategy, with the status before and after."""
+    return ops.status_transitions(_log(spark, tables_dir))
+
 
-    The change log feeds two branches (changes inside a chunk, and the status
-    carried across chunk edges); it is checkpointed into the cluster's
-    checkpoint folder first so the snapshots are parsed once.
-    """
-    return ops.status_transitions(checkpointed(_log(spark, tables_dir)))
+def strategy_fee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fees each strategy paid between consecutive snapshots, per coin."""
+    return ops.fee_history(_log(spark, tables_dir))
 
 
 def strategy_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strategies per type and status at the end of each day."""
-    return ops.status_counts_by_day(_log(spark, tables_dir))
+    return ops.status_counts_by_day(_snapshots(spark, tables_dir))
 
 
 def strategy_fee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

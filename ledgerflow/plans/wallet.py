@@ -15,7 +15,7 @@ from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.operators import wallet as ops
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import (
-    CHAIN_LOG, GRID, HOARDING, PROFIT, RECHARGE, TRANSFER, WALLET_TABLES, WITHDRAW, read_topic,
+    CHAIN_LOG, GRID, HOARDING, PROFIT, RECHARGE, TRANSFER, WALLET_TABLES, WITHDRAW, distinct_messages, read_topic,
 )
 
 
@@ -34,6 +34,11 @@ def wallet_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.net_flow(_orders(spark, tables_dir, RECHARGE), _orders(spark, tables_dir, WITHDRAW))
 
 
+def wallet_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every successful deposit, withdrawal and transfer with the running balance per address and coin."""
+    return ops.ledger(*[_orders(spark, tables_dir, table) for table in (RECHARGE, WITHDRAW, TRANSFER)])
+
+
 def transfer_address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses linked by transfers, grouped into connected components."""
     typed = ops.wallet_messages(read_topic(spark, tables_dir, TRANSFER), TRANSFER)
@@ -47,10 +52,10 @@ def _address_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     profit = profit_ops.valid_profit(read_topic(spark, tables_dir, PROFIT), address_kind="text").select("msg_id", "address")
     chain = chain_ops.archived_chain_logs(read_topic(spark, tables_dir, CHAIN_LOG), ["from_address", "to_address"], text_addresses=True)
     chain_rows = chain.select("msg_id", F.explode(F.array("from_address", "to_address")).alias("address"))
-    log = strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING))
+    log = strategy_ops.change_log(read_topic(spark, tables_dir, GRID), read_topic(spark, tables_dir, HOARDING), address_kind="text")
     wallet = []
     for table in WALLET_TABLES:
-        typed = ops.wallet_messages(read_topic(spark, tables_dir, table), table).filter(F.col("is_object"))
+        typed = distinct_messages(ops.wallet_messages(read_topic(spark, tables_dir, table), table).filter(F.col("is_object")))
         wallet.append(typed.select("msg_id", F.explode(F.array("address", "fromAddress", "toAddress")).alias("address")))
     parts = [profit, chain_rows, log.select("msg_id", "address"), *wallet]
     return reduce(DataFrame.unionByName, parts)

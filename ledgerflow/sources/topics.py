@@ -12,6 +12,8 @@ in every column, and every job counts them once.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -55,9 +57,29 @@ ARCHIVE_TABLES = [RECHARGE, WITHDRAW, TRANSFER, CHAIN_LOG]
 
 # Output topics.
 PROFIT_ALERT_TOPIC = "SYSTEM_PROFIT_SLID"
+PROFIT_ALARM_TOPIC = "SYSTEM_PROFIT_ALARM"
 GAS_ALERT_TOPIC = "SYSTEM_CHAIN_GAS"
 
 
+@dataclass(frozen=True)
+class Storage:
+    """Format and options by which Spark reads or writes the files of a topic or table."""
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def configure(self, reader_or_writer):
+        """Sets format and options. Text formats would otherwise cut timestamps to milliseconds."""
+        exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        return reader_or_writer.format(self.format).options(**{**exact, **self.options})
+
+    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+        return self.configure(spark.read).schema(schema).load(path)
+
+
+PARQUET = Storage()
+
+
 def table_path(tables_dir: str, table: str) -> str:
     """Location of a landed topic table under ``tables_dir``."""
     return os.path.join(tables_dir, f"{table}.parquet")
@@ -74,29 +96,22 @@ def _allow_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed topic (a folder or glob of Parquet files)."""
+def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, storage: Storage = PARQUET) -> DataFrame:
+    """Streaming read of a landed topic (a folder or glob of files)."""
     _allow_repeated_fields(spark)
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = storage.configure(spark.readStream).schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.load(path)
 
 
-def distinct_messages(df: DataFrame, key: str = "msg_id", dedupe_delay: str = "2 hours") -> DataFrame:
+def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message.
 
-    Batch: copies of a message are equal in every column, so dropping repeated
-    rows of any projection that holds ``msg_id`` removes exactly the copies.
-    Callers project to the columns they need first, so only narrow rows cross
-    the shuffle; the shuffle hashes whole rows led by the uniformly spread
-    ``msg_id``, so hot addresses or strategies do not skew it, and the
-    de-duplication is a hash aggregate on keys only.
-
-    Streaming: deduplicate within a watermark on the envelope time, so the
-    state kept for seen ids stays bounded; redelivered copies arrive well within
-    ``dedupe_delay`` of the original.
+    Copies of a message are equal in every column, so dropping repeated rows of any
+    projection that holds ``msg_id`` removes exactly the copies. Callers project to
+    the columns they need first, so only narrow rows cross the shuffle; the shuffle
+    hashes whole rows led by the uniformly spread ``msg_id``, so hot addresses or
+    strategies do not skew it.
     """
-    if df.isStreaming:
-        return df.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark([key])
     return df.distinct()

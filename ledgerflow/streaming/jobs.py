@@ -11,24 +11,21 @@ outputs that a restart never duplicates:
   and the gas-alert codes are also forwarded, body unchanged, to the gas-alert
   topic.
 * ``strategy_job``: grid and/or coin-accumulation snapshots. Accepted records
-  are appended, with their position, to the change log; the strategy table is
-  refreshed per batch as the latest record per id, whole.
+  are appended, with their position, to the change log, from which the strategy
+  table (the latest record per id, whole) is read.
 * ``profit_job``: sliding 10-minute profit per address, one result per
   address and window after the window closes, published as
-  ``{"address", "profit"}`` messages; rejected bodies are quarantined by a
-  second query on the same topic.
+  ``{"address", "profit"}`` messages; rejected bodies are quarantined, and
+  messages too late for a published window are kept in a table of their own.
 * ``profit_live_job``: the same by processing time; a heartbeat stream moves
   the clock so idle windows still close.
 * ``landing_job``: any topic, copied once per message to a table, either with
   its whole envelope or as the raw body in a single text field, bad bodies
   included.
 
-The archive, chain-log, strategy and landing jobs store every message once,
-however late it or a copy of it arrives: each batch is compared with the rows
-already stored for the same days. The profit job removes copies within a
-watermark on the envelope time, and messages later than that no longer change a
-published window. The live profit job counts what the topic delivers: its
-watermark must follow processing time so idle windows close.
+Every job stores every message once, however late it or a copy of it arrives: each
+batch is compared with the rows already stored for the same days. ``stored`` and
+``target`` give the format and options of the files read and written.
 """
 
 from __future__ import annotations
@@ -45,8 +42,8 @@ from ledgerflow.operators import archive as archive_ops
 from ledgerflow.operators import chain_log as chain_ops
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
-from ledgerflow.sources.topics import GAS_ALERT_TOPIC, PROFIT_ALERT_TOPIC, stream_topic
-from ledgerflow.streaming.sinks import latest_batch, topic_message, unseen_messages, write_batch
+from ledgerflow.sources.topics import GAS_ALERT_TOPIC, PARQUET, PROFIT_ALERT_TOPIC, Storage, stream_topic
+from ledgerflow.streaming.sinks import batch_number, latest_batch, topic_message, unseen_messages, write_batch
 
 REJECT_COLUMNS = ["msg_id", "topic", "partition", "offset", "timestamp", "value", "reject_reason"]
 
@@ -62,63 +59,62 @@ class Trigger:
         return writer.trigger(availableNow=True) if self.available_now else writer.trigger(processingTime=self.interval)
 
 
-def _source(spark: SparkSession, path: str, dedupe_delay: str, max_files: int | None) -> DataFrame:
-    raw = stream_topic(spark, path, max_files)
-    return raw.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(["msg_id"])
-
-
 def archive_job(
     spark: SparkSession, source: str, archive_path: str, rejects_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
+    stored: Storage = PARQUET, target: Storage = PARQUET,
 ) -> StreamingQuery:
     """Archive JSON-object messages of one wallet topic; quarantine the rest."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path)
+        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path, target=target)
         batch = archive_ops.flag_objects(fresh).persist()
-        write_batch(archive_ops.with_document(batch.filter("_object").drop("_object")), archive_path, batch_id)
+        write_batch(archive_ops.with_document(batch.filter("_object").drop("_object")), archive_path, batch_id, target)
         rejected = batch.filter("NOT _object").drop("_object").withColumn("reject_reason", F.lit(archive_ops.NOT_OBJECT))
-        write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id)
+        write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id, target)
         batch.unpersist()
 
-    writer = stream_topic(spark, source, max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream_topic(spark, source, max_files, stored).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()
 
 
 def chain_log_job(
     spark: SparkSession, source: str, archive_path: str, rejects_path: str, alerts_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
+    stored: Storage = PARQUET, target: Storage = PARQUET,
 ) -> StreamingQuery:
     """Archive every chain-log object and forward gas-alert codes unchanged; one read."""
     envelope = ["topic", "partition", "offset", "timestamp", "forwarded"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path)
+        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path, target=target)
         batch = chain_ops.typed_chain_logs(fresh, envelope, keep_value=True).persist()
         archived = batch.filter("is_object").select(*archive_ops.ARCHIVE_COLUMNS)
-        write_batch(archive_ops.with_document(archived), archive_path, batch_id)
+        write_batch(archive_ops.with_document(archived), archive_path, batch_id, target)
         rejected = batch.filter("NOT is_object").withColumn("reject_reason", F.lit(archive_ops.NOT_OBJECT))
-        write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id)
-        write_batch(topic_message(batch.filter("forwarded"), GAS_ALERT_TOPIC), alerts_path, batch_id)
+        write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id, target)
+        write_batch(topic_message(batch.filter("forwarded"), GAS_ALERT_TOPIC), alerts_path, batch_id, target)
         batch.unpersist()
 
-    writer = stream_topic(spark, source, max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream_topic(spark, source, max_files, stored).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()
 
 
 def strategy_job(
     spark: SparkSession, sources: dict[str, str], log_path: str, state_path: str, rejects_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
+    stored: Storage = PARQUET, target: Storage = PARQUET, compact_every: int = 50,
 ) -> StreamingQuery:
     """Normalise strategy snapshots into a change log and keep the strategy table.
 
-    ``sources`` maps ``"grid"`` and/or ``"hoarding"`` to topic folders; both
-    kinds feed one query, so the shared table has a single writer. Each batch
-    writes its change-log rows and a new snapshot of the table, the previous
-    snapshot's records and the batch's records reduced to the latest per id.
+    ``sources`` maps ``"grid"`` and/or ``"hoarding"`` to topic folders; both kinds
+    feed one query, so the shared table has a single writer. Each batch only appends
+    its own records to the change log. Every ``compact_every`` batches, the latest
+    record per id is stored as a snapshot, so that :func:`read_strategy_state` has
+    little of the log to read after it.
     """
     parsers = {"grid": (strategy_ops.parse_grid, strategy_ops.grid_records), "hoarding": (strategy_ops.parse_hoarding, strategy_ops.hoarding_records)}
-    topics = reduce(DataFrame.unionByName, [stream_topic(spark, path, max_files).withColumn("kind", F.lit(kind)) for kind, path in sources.items()])
+    topics = reduce(DataFrame.unionByName, [stream_topic(spark, path, max_files, stored).withColumn("kind", F.lit(kind)) for kind, path in sources.items()])
 
     def normalised(messages: DataFrame, kind: str) -> DataFrame:
         parse, to_records = parsers[kind]
@@ -128,111 +124,150 @@ def strategy_job(
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, log_path, rejects_path)
+        fresh = unseen_messages(batch, batch_id, log_path, rejects_path, target=target)
         batch = reduce(DataFrame.unionByName, [normalised(fresh, kind) for kind in sources]).persist()
         records = batch.filter("reject_reason IS NULL").drop("reject_reason", "value")
-        write_batch(batch.filter("reject_reason IS NOT NULL").select(*REJECT_COLUMNS), rejects_path, batch_id)
-        write_batch(strategy_ops.with_fee_map(records), log_path, batch_id)
-        # A retried batch must not read the snapshot it is about to replace.
-        previous = latest_batch(spark, state_path, before=batch_id)
-        candidates = records.drop("msg_id")
-        if previous is not None:
-            kept = spark.read.parquet(previous).withColumn("fee_entries", F.array_sort(F.map_entries("fees"))).drop("fees")
-            kept = kept.withColumn("fee_entries", F.col("fee_entries").cast(candidates.schema["fee_entries"].dataType))
-            candidates = candidates.unionByName(kept.select(*candidates.columns))
-        winners = strategy_ops.latest_records(candidates).drop("updates")
-        write_batch(strategy_ops.with_fee_map(winners), state_path, batch_id)
+        write_batch(batch.filter("reject_reason IS NOT NULL").select(*REJECT_COLUMNS), rejects_path, batch_id, target)
+        write_batch(strategy_ops.with_fee_map(records), log_path, batch_id, target)
+        if (batch_id + 1) % compact_every == 0:
+            table = _stored_records(spark, log_path, state_path, target, before=batch_id).unionByName(strategy_ops.with_fee_map(records.drop("msg_id")))
+            write_batch(strategy_ops.latest_records(table).drop("updates"), state_path, batch_id, target)
         batch.unpersist()
 
     writer = topics.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()
 
 
-def read_strategy_state(spark: SparkSession, *state_paths: str) -> DataFrame | None:
-    """The strategy table: the newest complete snapshot of each state folder, records only.
+def _stored_records(spark: SparkSession, log_path: str, state_path: str, target: Storage, before: int | None = None) -> DataFrame:
+    """The newest snapshot and the change log since, as stored before a batch."""
+    snapshot = latest_batch(spark, state_path, before)
+    parts = [spark.createDataFrame([], strategy_ops.STORED_RECORD)]
+    if snapshot is not None:
+        parts.append(target.read(spark, snapshot, strategy_ops.STORED_RECORD))
+    if latest_batch(spark, log_path, before) is not None:
+        log = target.read(spark, log_path, strategy_ops.STORED_RECORD)
+        log = log.filter(F.col("batch") < before) if before is not None else log
+        parts.append((log.filter(F.col("batch") > batch_number(snapshot)) if snapshot else log).drop("batch"))
+    return reduce(DataFrame.unionByName, parts)
+
 
-    A grid job and a coin-accumulation job may each keep their own state folder
+def read_strategy_state(spark: SparkSession, *tables: tuple[str, str], target: Storage = PARQUET) -> DataFrame:
+    """The strategy table: the latest record per id, given the job's change log and snapshot folders.
+
+    A grid job and a coin-accumulation job may each keep their own pair of folders
     (one writer per folder, each restartable on its own); their ids never clash
     (``200_`` and ``100_`` prefixes), so the shared table is the union.
     """
-    parts = []
-    for path in state_paths:
-        latest = latest_batch(spark, path)
-        if latest is not None:
-            parts.append(spark.read.parquet(latest).select(*strategy_ops.RECORD))
-    if not parts:
-        return None
-    table = parts[0]
-    for part in parts[1:]:
-        table = table.unionByName(part)
-    return table
+    stored = reduce(DataFrame.unionByName, [_stored_records(spark, log, state, target) for log, state in tables])
+    return strategy_ops.latest_records(stored).select(*strategy_ops.RECORD)
+
+
+@dataclass
+class ProfitTables:
+    """Where a profit job keeps its outputs.
+
+    ``alerts`` has the published messages, ``rejects`` the quarantined ones, ``rows``
+    every usable message, and ``late`` those that came after one of their windows had
+    been published.
+    """
+
+    alerts: str
+    rejects: str
+    rows: str
+    late: str
+
+
+def _publish_windows(
+    messages: DataFrame, tables: ProfitTables, checkpoint: str, lateness: str, by_arrival: bool,
+    length: str, slide: str, target: Storage,
+):
+    """Writer that publishes each window once, when ``clock`` passes its end by ``lateness``.
+
+    The clock is the greatest value of the column of that name so far. Every usable
+    message is stored, and a batch sums the windows that close with it from the
+    stored rows of their time span and its own. With ``by_arrival``, a message
+    counts at the clock of its batch instead of its own timestamp.
+    """
+    clock_path = os.path.join(checkpoint, "clock")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = latest_batch(spark, clock_path, before=batch_id)
+        before = spark.read.parquet(last).first()["clock"] if last else None
+        seen = batch.agg(F.max(F.unix_micros("clock"))).first()[0]
+        clock = max((t for t in (before, seen) if t is not None), default=None)
+        if clock is None:
+            return
+        closed = F.timestamp_micros(F.lit(clock)) - F.expr(f"INTERVAL {lateness}")
+        closed_before = F.timestamp_micros(F.lit(before)) - F.expr(f"INTERVAL {lateness}") if last else F.lit(None).cast("timestamp")
+
+        real = batch.filter("msg_id IS NOT NULL").drop("clock")
+        fresh = unseen_messages(real, batch_id, tables.rows, tables.rejects, target=target)
+        classified = profit_ops.classify_profit(fresh).persist()
+        event_time = F.timestamp_micros(F.lit(clock)) if by_arrival else F.col("timestamp")
+        kept = classified.filter(F.col("outcome") == profit_ops.KEPT).select(
+            "msg_id", "timestamp", event_time.alias("event_time"), "address", F.col("profit").cast("decimal(36,18)").alias("profit")
+        )
+        rows = kept
+        if latest_batch(spark, tables.rows, before=batch_id) is not None:
+            stored = target.read(spark, tables.rows, kept.schema).filter(F.col("batch") < batch_id).drop("batch")
+            rows = kept.unionByName(stored)
+        if last:
+            rows = rows.filter(F.col("event_time") >= closed_before - F.expr(f"INTERVAL {length}"))
+        sums = profit_ops.window_sums(rows.filter(F.col("event_time") < closed), "event_time", length, slide)
+        due = F.col("window_end") <= closed
+        alerts = profit_ops.publish_messages(sums.filter(due & (F.col("window_end") > closed_before) if last else due), PROFIT_ALERT_TOPIC).persist()
+        # An idle batch leaves nothing behind; the next one starts from the same clock.
+        if not (classified.isEmpty() and alerts.isEmpty()):
+            write_batch(classified.filter(F.col("outcome") == profit_ops.REJECTED).select(*REJECT_COLUMNS), tables.rejects, batch_id, target)
+            first_end = F.window("event_time", slide).end
+            write_batch(kept.withColumn("first_end", first_end).filter(F.col("first_end") <= closed_before).drop("first_end"), tables.late, batch_id, target)
+            write_batch(kept, tables.rows, batch_id, target)
+            write_batch(alerts, tables.alerts, batch_id, target)
+            write_batch(spark.range(1).select(F.lit(clock).alias("clock")), clock_path, batch_id)
+        alerts.unpersist()
+        classified.unpersist()
+
+    return messages.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint, "progress"))
 
 
 def profit_job(
-    spark: SparkSession, source: str, alerts_path: str, rejects_path: str, checkpoint: str,
+    spark: SparkSession, source: str, tables: ProfitTables, checkpoint: str,
     trigger: Trigger | None = None, allowed_lateness: str = "1 hour", max_files: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Sliding profit by envelope time, published once per closed window.
+    stored: Storage = PARQUET, target: Storage = PARQUET,
+) -> StreamingQuery:
+    """Sliding profit by message time, published once per closed window.
 
-    A window is emitted when the watermark (newest time minus
-    ``allowed_lateness``) passes its end, so rows up to that late still count
-    in all their windows. Returns the alert query and the quarantine query.
+    A window closes when the newest message is ``allowed_lateness`` past its end.
     """
-    deduped = _source(spark, source, allowed_lateness, max_files)
-    classified = profit_ops.classify_profit(deduped)
-    kept = classified.filter(F.col("outcome") == profit_ops.KEPT).select("address", "profit", "timestamp")
-    sums = profit_ops.window_sums(kept)
-    alerts = profit_ops.publish_messages(sums, PROFIT_ALERT_TOPIC)
-    alert_writer = (
-        alerts.writeStream.outputMode("append").format("parquet")
-        .option("path", alerts_path).option("checkpointLocation", os.path.join(checkpoint, "alerts"))
+    messages = stream_topic(spark, source, max_files, stored).withColumn("clock", F.col("timestamp"))
+    writer = _publish_windows(
+        messages, tables, checkpoint, allowed_lateness, False, profit_ops.WINDOW_LENGTH, profit_ops.WINDOW_SLIDE, target
     )
-    rejects = classified.filter(F.col("outcome") == profit_ops.REJECTED).select(*REJECT_COLUMNS)
-    reject_writer = (
-        rejects.writeStream.outputMode("append").format("parquet")
-        .option("path", rejects_path).option("checkpointLocation", os.path.join(checkpoint, "rejects"))
-    )
-    t = trigger or Trigger()
-    return t.apply(alert_writer).start(), t.apply(reject_writer).start()
+    return (trigger or Trigger()).apply(writer).start()
 
 
 def profit_live_job(
-    spark: SparkSession, source: str, alerts_path: str, checkpoint: str, trigger: Trigger | None = None,
-    heartbeat_rows_per_second: int = 1, close_delay: str = "10 seconds", max_files: int | None = None,
-    length: str = profit_ops.WINDOW_LENGTH, slide: str = profit_ops.WINDOW_SLIDE,
+    spark: SparkSession, source: str, tables: ProfitTables, checkpoint: str, trigger: Trigger | None = None,
+    max_files: int | None = None, length: str = profit_ops.WINDOW_LENGTH, slide: str = profit_ops.WINDOW_SLIDE,
+    stored: Storage = PARQUET, target: Storage = PARQUET,
 ) -> StreamingQuery:
     """Sliding profit by processing time, closing windows on the wall clock.
 
-    Each kept row is timed when its micro-batch runs. A ``rate`` stream of
-    heartbeat rows (null profit) is unioned in so the watermark keeps moving
-    when the topic is idle; heartbeats are removed only after the
-    aggregation (a window holding no real row has no profit count), because a
-    filter on the key could be pushed below the watermark.
+    A ``rate`` stream of heartbeats without a message id is read beside the topic,
+    so that batches run, and windows close, while the topic is idle.
     """
-    raw = stream_topic(spark, source, max_files)
-    classified = profit_ops.classify_profit(raw)
-    kept = classified.filter(F.col("outcome") == profit_ops.KEPT).select(
-        "address", F.col("profit").cast("decimal(36,18)").alias("profit"), F.current_timestamp().alias("t")
-    )
-    beats = (
-        spark.readStream.format("rate").option("rowsPerSecond", heartbeat_rows_per_second).load()
-        .select(F.lit(None).cast("string").alias("address"), F.lit(None).cast("decimal(36,18)").alias("profit"), F.col("timestamp").alias("t"))
-    )
-    both = kept.unionByName(beats).withWatermark("t", close_delay)
-    w = F.window("t", length, slide)
-    sums = both.groupBy("address", w.alias("w")).agg(F.sum("profit").alias("profit"), F.count("profit").alias("_n"))
-    real = sums.filter(F.col("_n") > 0).select("address", F.col("profit").cast(profit_ops.SUM_TYPE).alias("profit"))
-    out = profit_ops.publish_messages(real, PROFIT_ALERT_TOPIC)
-    writer = (
-        out.writeStream.outputMode("append").format("parquet")
-        .option("path", alerts_path).option("checkpointLocation", checkpoint)
-    )
+    topic = stream_topic(spark, source, max_files, stored)
+    beats = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select("timestamp")
+    messages = topic.unionByName(beats, allowMissingColumns=True).withColumn("clock", F.current_timestamp())
+    writer = _publish_windows(messages, tables, checkpoint, "0 seconds", True, length, slide, target)
     return (trigger or Trigger(available_now=False, interval="10 seconds")).apply(writer).start()
 
 
 def landing_job(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, body_field: str | None = None,
     trigger: Trigger | None = None, max_files: int | None = None,
+    stored: Storage = PARQUET, target: Storage = PARQUET,
 ) -> StreamingQuery:
     """Append every message of a topic once, unparsed.
 
@@ -241,8 +276,8 @@ def landing_job(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, table_path)
-        write_batch(fresh.select("msg_id", F.col("value").alias(body_field)) if body_field else fresh, table_path, batch_id)
+        fresh = unseen_messages(batch, batch_id, table_path, target=target)
+        write_batch(fresh.select("msg_id", F.col("value").alias(body_field)) if body_field else fresh, table_path, batch_id, target)
 
-    writer = stream_topic(spark, source, max_files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream_topic(spark, source, max_files, stored).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()

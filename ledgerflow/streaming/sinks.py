@@ -16,13 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.topics import PARQUET, Storage
+
 
 def batch_path(root: str, batch_id: int) -> str:
     """Folder holding the output of one micro-batch."""
     return os.path.join(root, f"batch={batch_id:012d}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQUET) -> None:
     """Store one micro-batch's rows under ``root``, each once however often it is retried.
 
     Rows stored by an earlier attempt are told by their message or record id, or
@@ -32,14 +34,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     fs, folder = _fs(df.sparkSession, path)
     if fs.exists(folder.suffix("/_SUCCESS")):
         return
-    if fs.exists(folder) and any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(folder)):
-        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    if fs.exists(folder) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(folder)):
+        stored = target.read(df.sparkSession, path, df.schema)
         key = next((c for c in ("msg_id", "id") if c in df.columns), None)
         df = df.join(stored.select(key), key, "left_anti").select(df.columns) if key else df.exceptAll(stored)
-    df.write.mode("append").parquet(path)
+    target.configure(df.write).mode("append").save(path)
 
 
-def unseen_messages(batch: DataFrame, batch_id: int, *roots: str) -> DataFrame:
+def unseen_messages(batch: DataFrame, batch_id: int, *roots: str, target: Storage = PARQUET) -> DataFrame:
     """Each message of the batch once, without those that earlier batches stored.
 
     ``roots`` are the tables that together hold every message of the job. However
@@ -53,10 +55,10 @@ def unseen_messages(batch: DataFrame, batch_id: int, *roots: str) -> DataFrame:
     for root in roots:
         if latest_batch(spark, root, before=batch_id) is None:
             continue
-        stored = spark.read.parquet(root).filter(F.col("batch") < batch_id)
-        if "timestamp" in stored.columns:
-            same_day = [(F.col("timestamp") >= F.lit(d)) & (F.col("timestamp") < F.date_add(F.lit(d), 1)) for d in days]
-            stored = stored.filter(reduce(Column.__or__, same_day, F.col("timestamp").isNull()))
+        # The timestamp reads as null where a table does not keep it.
+        stored = target.read(spark, root, "msg_id string, timestamp timestamp").filter(F.col("batch") < batch_id)
+        same_day = [(F.col("timestamp") >= F.lit(d)) & (F.col("timestamp") < F.date_add(F.lit(d), 1)) for d in days]
+        stored = stored.filter(reduce(Column.__or__, same_day, F.col("timestamp").isNull()))
         fresh = fresh.join(stored.select("msg_id"), "msg_id", "left_anti")
     return fresh.select(batch.columns)
 
@@ -84,10 +86,13 @@ def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> s
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return None
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            if before is None or int(name.split("=", 1)[1]) < before:
-                done.append(name)
-    return os.path.join(root, max(done)) if done else None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("batch=") and (before is None or batch_number(name) < before) and fs.exists(path.suffix(f"/{name}/_SUCCESS")):
+            return os.path.join(root, name)
+    return None
+
+
+def batch_number(path: str) -> int:
+    """Id of the micro-batch whose output lies in a folder of :func:`batch_path`."""
+    return int(path.rsplit("batch=", 1)[1])

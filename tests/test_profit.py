@@ -135,26 +135,13 @@ def test_alarms_are_rare_and_far_from_the_baseline(spark, small_dir):
     from ledgerflow.operators import profit as ops
 
     sums = profit.sliding_profit(spark, small_dir)
-    alarms = ops.window_alarms(sums, threshold=3.0, min_windows=10).collect()
+    alarms = ops.window_alarms(sums, threshold=3.0).collect()
     assert len(alarms) < 0.05 * sums.count()
     for r in alarms:
         assert abs(float(r.profit) - r.mean_profit) > 3.0 * r.spread
         assert r.windows >= 10
 
 
-def test_live_batch_puts_each_total_in_the_current_windows(spark, small_dir):
-    rows = profit.sliding_profit_live(spark, small_dir).collect()
-    totals = {r.address: r.profit for r in profit.keyed_sum(spark, small_dir).collect()}
-    per_address: dict = {}
-    for r in rows:
-        per_address.setdefault(r.address, []).append(r)
-    assert set(per_address) == set(totals)
-    for address, windows in per_address.items():
-        assert len(windows) == 10
-        assert all(w.profit == totals[address] for w in windows)
-    assert len({w.window_start for w in rows}) == 10
-
-
 def test_profit_by_strategy_matches_plain_python(spark, odd_dir):
     import json
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import archive, chain_log, strategy
 from ledgerflow.sources.topics import ENVELOPE
 from ledgerflow.streaming import jobs
-from ledgerflow.streaming.sinks import read_table
+from ledgerflow.streaming.sinks import latest_batch, read_table
 
 
 def _split_topic(spark, tables_dir: str, table: str, folder: str) -> list[str]:
@@ -79,8 +79,8 @@ def test_strategy_job_state_equals_batch_state(spark, odd_dir, scratch):
                 for name in os.listdir(parts[i]):
                     if name.endswith(".parquet"):
                         os.rename(os.path.join(parts[i], name), os.path.join(sources[kind], f"{i}-{name}"))
-        jobs.strategy_job(spark, sources, log, state, rejects, ckpt).awaitTermination()
-    got = jobs.read_strategy_state(spark, state).select("id", "status", "oriCoinAmount", F.map_entries("fees").alias("f"))
+        jobs.strategy_job(spark, sources, log, state, rejects, ckpt, compact_every=2).awaitTermination()
+    got = jobs.read_strategy_state(spark, (log, state)).select("id", "status", "oriCoinAmount", F.map_entries("fees").alias("f"))
     want = strategy.strategy_current_state(spark, odd_dir).select("id", "status", "oriCoinAmount", F.map_entries("fees").alias("f"))
     assert sorted(got.collect()) == sorted(want.collect())
     assert read_table(spark, log).count() == strategy.strategy_change_log(spark, odd_dir).count()
@@ -98,21 +98,34 @@ def test_profit_job_publishes_each_closed_window_once(spark, odd_dir, scratch):
     spark.createDataFrame(
         [("closing-message", "BI_PROFIT", 0, 10**12, last + timedelta(days=1), None, None)], ENVELOPE
     ).coalesce(1).write.parquet(closing)
-    alerts, rejects, ckpt = (os.path.join(scratch, n) for n in ("alerts", "rejects", "ckpt"))
+    tables = _profit_tables(scratch)
     source = os.path.join(scratch, "topic")
-
-    def run():
-        a, r = jobs.profit_job(spark, source, alerts, rejects, ckpt)
-        a.awaitTermination()
-        r.awaitTermination()
-        return a
-
-    _replay(spark, parts + [closing], source, run)
-    got = sorted(spark.read.parquet(alerts).select("value").collect())
+    _replay(spark, parts + [closing], source, lambda: jobs.profit_job(spark, source, tables, os.path.join(scratch, "ckpt")))
+    got = sorted(spark.read.parquet(tables.alerts).select("value").collect())
     want = sorted(profit.publish_json(spark, odd_dir).select("value").collect())
     assert len(got) == len(want)
     assert got == want
-    assert spark.read.parquet(rejects).count() == profit.profit_outcome_counts(spark, odd_dir).filter("outcome = 'rejected'").first().messages
+    assert spark.read.parquet(tables.late).count() == 0
+    assert spark.read.parquet(tables.rejects).count() == profit.profit_outcome_counts(spark, odd_dir).filter("outcome = 'rejected'").first().messages
+
+
+def test_profit_job_keeps_rows_that_missed_a_window(spark, odd_dir, scratch):
+    from ledgerflow.plans import profit
+
+    # The later half comes first, so the earlier half misses windows already published.
+    early, late = _split_topic(spark, odd_dir, "profit_msgs", os.path.join(scratch, "parts"))
+    kept = profit.profit_extract(spark, odd_dir).select("msg_id")
+    closed = spark.read.parquet(late).agg(F.max("timestamp") - F.expr("INTERVAL 1 hour")).first()[0]
+    missed = spark.read.parquet(early).filter(F.window("timestamp", "1 minute").end <= F.lit(closed)).select("msg_id").distinct()
+    want = sorted(missed.join(kept, "msg_id").collect())
+    tables, source = _profit_tables(scratch), os.path.join(scratch, "topic")
+    _replay(spark, [late, early], source, lambda: jobs.profit_job(spark, source, tables, os.path.join(scratch, "ckpt")))
+    assert sorted(spark.read.parquet(tables.rows).select("msg_id").collect()) == sorted(kept.collect())
+    assert want and sorted(spark.read.parquet(tables.late).select("msg_id").collect()) == want
+
+
+def _profit_tables(scratch: str) -> jobs.ProfitTables:
+    return jobs.ProfitTables(*(os.path.join(scratch, n) for n in ("alerts", "rejects", "rows", "late")))
 
 
 def test_live_profit_closes_windows_on_an_idle_topic(spark, scratch):
@@ -129,10 +142,10 @@ def test_live_profit_closes_windows_on_an_idle_topic(spark, scratch):
     for name in os.listdir(staged):
         if name.endswith(".parquet"):
             os.rename(os.path.join(staged, name), os.path.join(source, name))
-    alerts, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    tables, ckpt = _profit_tables(scratch), os.path.join(scratch, "ckpt")
+    alerts = tables.alerts
     query = jobs.profit_live_job(
-        spark, source, alerts, ckpt, Trigger(available_now=False, interval="1 second"),
-        heartbeat_rows_per_second=2, close_delay="1 second", length="4 seconds", slide="2 seconds",
+        spark, source, tables, ckpt, Trigger(available_now=False, interval="1 second"), length="4 seconds", slide="2 seconds",
     )
     try:
         deadline = time.time() + 90
@@ -140,8 +153,8 @@ def test_live_profit_closes_windows_on_an_idle_topic(spark, scratch):
         while time.time() < deadline:
             time.sleep(2)
             assert query.exception() is None
-            if os.path.isdir(alerts) and any(n.endswith(".parquet") for n in os.listdir(alerts)):
-                values = [r.value for r in spark.read.parquet(alerts).collect()]
+            if latest_batch(spark, alerts):
+                values = [r.value for r in read_table(spark, alerts).collect()]
                 if len(values) >= 2:
                     break
     finally:
@@ -170,7 +183,30 @@ def test_separate_grid_and_hoarding_jobs_share_one_table(spark, odd_dir, scratch
         source = os.path.join(scratch, f"topic-{kind}")
         paths = [os.path.join(scratch, f"{n}-{kind}") for n in ("log", "state", "rejects", "ckpt")]
         _replay(spark, parts, source, lambda: jobs.strategy_job(spark, {kind: source}, *paths))
-        states.append(paths[1])
+        states.append((paths[0], paths[1]))
     got = jobs.read_strategy_state(spark, *states).select("id", "status", "cumulativeUsageAmount", F.map_entries("fees").alias("f"))
     want = strategy.strategy_current_state(spark, odd_dir).select("id", "status", "cumulativeUsageAmount", F.map_entries("fees").alias("f"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_topics_are_exported_to_other_formats(spark, odd_dir, scratch):
+    from ledgerflow.plans.exports import topic_export
+    from ledgerflow.sources.topics import Storage
+
+    want = sorted(archive.topic_scan(spark, odd_dir).collect(), key=lambda r: r.msg_id)
+    for target in (Storage("orc"), Storage("json", {"compression": "gzip"})):
+        out = os.path.join(scratch, target.format)
+        for _ in range(2):
+            copied = topic_export(spark, odd_dir, out, target=target)
+            assert sorted(copied.collect(), key=lambda r: r.msg_id) == want
+
+
+def test_archive_job_reads_and_writes_json_files(spark, odd_dir, scratch):
+    from ledgerflow.sources.topics import ENVELOPE, Storage
+
+    files = Storage("json")
+    source, out, rejects, ckpt = (os.path.join(scratch, n) for n in ("topic", "archive", "rejects", "ckpt"))
+    files.configure(spark.read.schema(ENVELOPE).parquet(os.path.join(odd_dir, "recharge_msgs.parquet")).write).save(source)
+    jobs.archive_job(spark, source, out, rejects, ckpt, stored=files, target=files).awaitTermination()
+    want = archive.recharge_archive(spark, odd_dir)
+    assert sorted(files.read(spark, out, want.schema).select(want.columns).collect()) == sorted(want.collect())
