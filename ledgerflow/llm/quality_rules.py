@@ -2,8 +2,10 @@
 
 Repetitive text compresses far better than prose of its length, and random text
 (encoded data, noise) hardly at all. Zstandard ratios are taken over the whole
-document and over fixed chunks, and compared with limits for that length. The
-limits leave a margin below and above what clean prose reaches.
+document and over fixed chunks, and compared with limits for that length. Long
+clean texts, manuals and licences above all, repeat many phrases, so the lower
+limits are about half of what ordinary prose reaches: there most of a text is said
+more than once. Text full of symbols is no prose either, however far it compresses.
 """
 
 from __future__ import annotations
@@ -17,16 +19,16 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.llm.words import SEPARATORS, SHINGLE, mixed, slices, sums, utf8, windows, words
 
-# (bytes from, least ratio, greatest ratio) of compressed to plain size.
+# (bytes from, least ratio, greatest ratio) of compressed to plain size, for one byte a character.
 BANDS = (
-    (0, 0.0, 9.0), (128, 0.48, 1.1), (256, 0.50, 0.95), (512, 0.475, 0.85), (1024, 0.445, 0.75), (2048, 0.43, 0.70),
-    (4096, 0.41, 0.70), (8192, 0.40, 0.70), (16384, 0.39, 0.70), (32768, 0.38, 0.70),
+    (0, 0.0, 9.0), (128, 0.36, 1.1), (256, 0.32, 0.95), (512, 0.29, 0.85), (1024, 0.26, 0.75), (2048, 0.235, 0.70), (4096, 0.21, 0.70),
+    (8192, 0.195, 0.70), (16384, 0.18, 0.70), (32768, 0.17, 0.70), (65536, 0.15, 0.70), (262144, 0.12, 0.70), (1048576, 0.10, 0.70),
 )
 CHUNK = 4096
-CHUNK_LIMITS = (0.41, 0.70)
 CHUNKS_OUT = 0.25  # greatest share of chunks outside their limits
 MIN_WORDS = 10
 MAX_REPEATED = 20  # greatest percentage of words in repeated 5-word windows
+MAX_SYMBOLS = 10  # greatest percentage of symbols among characters of words
 SYMBOLS = b"#*$%&|<>"
 _SPACE = bytes(SEPARATORS)
 
@@ -68,18 +70,28 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _ratio(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, bool]:
+    """Compressed to plain size, and whether it is within the limits for that length.
+
+    Scripts of several bytes a character repeat their leading bytes, which lowers
+    the ratio, while scripts of many characters raise it.
+    """
+    ratio = len(packer.compress(text)) / len(text)
+    wide = 1.0 if text.isascii() else len(text) / max(1, len(text.decode(errors="ignore")))
+    _, low, high = next(band for band in reversed(BANDS) if len(text) >= band[0])
+    return ratio, low / wide**0.5 <= ratio <= high + 0.1 * (wide - 1)
+
+
 def _compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
     """Whole ratio, share of chunks out of limits, and whether the text passes."""
     if not text:
         return 0.0, 0.0, True
-    ratio = len(packer.compress(text)) / len(text)
+    ratio, passes = _ratio(text, packer)
     out = 0.0
     if len(text) >= 2 * CHUNK:
         starts = [*range(0, len(text) - CHUNK, CHUNK), len(text) - CHUNK]  # the last one ends with the text
-        low, high = CHUNK_LIMITS
-        out = sum(not low <= len(packer.compress(text[s : s + CHUNK])) / CHUNK <= high for s in starts) / len(starts)
-    _, low, high = next(band for band in reversed(BANDS) if len(text) >= band[0])
-    return ratio, out, low <= ratio <= high and out <= CHUNKS_OUT
+        out = sum(not _ratio(text[s : s + CHUNK], packer)[1] for s in starts) / len(starts)
+    return ratio, out, passes and out <= CHUNKS_OUT
 
 
 def measures(texts: pa.Array) -> pa.RecordBatch:
@@ -92,10 +104,12 @@ def measures(texts: pa.Array) -> pa.RecordBatch:
         own = [raw[s:e] for s, e in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
         squeezed = [_compression(text, packer) for text in own]
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED * n_words)
+        word_chars, n_symbols = sums(_STARTS_CHAR[data] & ~_IS_SPACE[data], at), sums(_IS_SYMBOL[data], at)
+        clean = np.array([s[2] for s in squeezed], bool) & (100 * n_symbols <= MAX_SYMBOLS * word_chars)
         columns = [
-            n_words, sums(_STARTS_CHAR[data] & ~_IS_SPACE[data], at), sums(_IS_SYMBOL[data], at),
+            n_words, word_chars, n_symbols,
             np.array([_repeated_lines(text) for text in own], np.int64), repeated,
-            failed, ~failed & np.array([s[2] for s in squeezed], bool),
+            failed, ~failed & clean,
             np.array([s[0] for s in squeezed], float), np.array([s[1] for s in squeezed], float),
         ]
         parts.append(pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [m.split()[0] for m in MEASURES.split(", ")]))
@@ -107,8 +121,8 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
     Words are runs of characters outside ASCII white space. ``base_failed`` marks
     fewer than ten words, or more than a fifth of them in repeated 5-word
-    windows; ``kept`` also asks for compression ratios within limits. A null or
-    empty text has no words and fails. Every row gets a row; other columns are
+    windows; ``kept`` also asks for compression ratios within limits and at most a
+    tenth of symbols. A null or empty text has no words and fails. Every row gets a row; other columns are
     ignored.
     """
 
