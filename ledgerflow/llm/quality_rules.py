@@ -24,8 +24,9 @@ BANDS = (
     (0, 0.0, 9.0), (128, 0.36, 1.1), (256, 0.32, 0.95), (512, 0.29, 0.85), (1024, 0.26, 0.75), (2048, 0.235, 0.70), (4096, 0.21, 0.70),
     (8192, 0.195, 0.70), (16384, 0.18, 0.70), (32768, 0.17, 0.70), (65536, 0.15, 0.70), (262144, 0.12, 0.70), (1048576, 0.10, 0.70),
 )
-CHUNK = 4096
+CHUNK, SMALL_CHUNK = 4096, 1024  # small ones for texts of fewer than four large ones
 CHUNKS_OUT = 0.25  # greatest share of chunks outside their limits
+STRETCH = 16384  # bytes of such chunks in a row that no text may have
 MIN_WORDS = 10
 MAX_REPEATED = 20  # greatest percentage of words in repeated 5-word windows
 MAX_SYMBOLS = 10  # greatest percentage of symbols among characters of words
@@ -87,11 +88,16 @@ def _compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float,
     if not text:
         return 0.0, 0.0, True
     ratio, passes = _ratio(text, packer)
-    out = 0.0
-    if len(text) >= 2 * CHUNK:
-        starts = [*range(0, len(text) - CHUNK, CHUNK), len(text) - CHUNK]  # the last one ends with the text
-        out = sum(not _ratio(text[s : s + CHUNK], packer)[1] for s in starts) / len(starts)
-    return ratio, out, passes and out <= CHUNKS_OUT
+    out, row, longest = 0, 0, 0
+    size = CHUNK if len(text) >= 4 * CHUNK else SMALL_CHUNK
+    if len(text) <= size:
+        return ratio, 0.0, passes
+    starts = [*range(0, len(text) - size, size), len(text) - size]  # the last one ends with the text
+    for s in starts:
+        row = 0 if _ratio(text[s : s + size], packer)[1] else row + 1
+        out, longest = out + (row > 0), max(longest, row)
+    share = out / len(starts)
+    return ratio, share, passes and share <= CHUNKS_OUT and longest * size < STRETCH
 
 
 def measures(texts: pa.Array) -> pa.RecordBatch:
