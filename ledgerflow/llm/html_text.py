@@ -34,7 +34,7 @@ _PART = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_DROPPED = frozenset("head nav footer header aside form button select dialog menu figcaption".split())
+_DROPPED = frozenset("head nav footer header aside form button select dialog menu".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -42,18 +42,41 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _MAIN = frozenset(("article", "main"))
 # Elements that a new one of the same kind closes when their end tag is missing.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|header|"""
-    r"""menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|widget)\b""",
-    re.IGNORECASE,
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s=/>"']++)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# Whole names, in a class, id or role, of what frames a page, and of what is not its own text.
+_FRAME = frozenset(
+    "banner breadcrumb breadcrumbs complementary contentinfo footer header menu nav navbar navigation notice search sidebar widget "
+    "main-menu main-nav site-footer site-header site-nav".split()
 )
+_FOREIGN = frozenset(
+    "ad ads comment comments consent cookie cookies newsletter popup promo related share sharing social sponsored subscribe "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice newsletter-signup related-articles related-posts "
+    "share-buttons social-links social-share".split()
+)
+_NEVER_BY_NAME = _MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+# Where a block lies: outside articles, in one, or in one inside a part of either kind.
+_OUTSIDE, _ARTICLE, _FRAMED, _ENCLOSED = range(4)
+
+
+def _named(attributes: str, in_article: bool) -> int:
+    """Kind of part that an element's names make it, or 0."""
+    names = {
+        name for key, *values in _ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role") for name in "".join(values).lower().split()
+    }
+    if in_article:
+        names.discard("header")  # it holds the title
+    return _ENCLOSED if names & _FOREIGN or any(n.startswith("advert") for n in names) else _FRAMED if names & _FRAME else 0
 
 
 def blocks(page: str) -> tuple[list[str], list[str]]:
-    """Blocks of the page's own article, and blocks of no named part, in page order."""
-    article: list[str] = []
-    other: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, dropped, in an article
+    """Blocks of the page's own article, and blocks of no named part, in page order.
+
+    An article inside a named part counts if it is longer than those outside, or,
+    where the part is for comments, related pages and the like, if it is the only
+    one.
+    """
+    found: list[tuple[int, str]] = []
+    open_tags: list[tuple[str, int, bool, int]] = []  # tag, kind of the named part around, dropped for good, where
     parts: list[str] = []
     at = 0
 
@@ -61,11 +84,10 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            (article if open_tags and open_tags[-1][2] else other).append(text)
+            found.append((open_tags[-1][3] if open_tags else _OUTSIDE, text))
 
     for m in _PART.finditer(page):
-        dropped = bool(open_tags) and open_tags[-1][1]
-        if m.start() > at and not dropped:
+        if m.start() > at and not (open_tags and (open_tags[-1][1] or open_tags[-1][2])):
             parts.append(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -77,8 +99,8 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             elif tag == "hr":
                 close()
             continue
-        named = not m["end"] and bool(m["rest"]) and bool(_NAMES.search(m["rest"]))
-        if tag in _INLINE and not named and not any(t == tag for t, _, _ in open_tags[-1:]):
+        named = 0 if m["end"] or not m["rest"] or tag in _NEVER_BY_NAME else _named(m["rest"], bool(open_tags) and open_tags[-1][3] > 0)
+        if tag in _INLINE and not named and not any(t[0] == tag for t in open_tags[-1:]):
             continue
         if tag not in _INLINE:
             close()
@@ -90,13 +112,21 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         else:
             if tag in _SELF_CLOSING and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
-            over = open_tags[-1] if open_tags else ("", False, False)
-            part = tag in _DROPPED and not (tag == "header" and over[2])  # an article's own header holds its title
-            open_tags.append((tag, over[1] or part or named and tag not in ("html", "body"), over[2] or tag in _MAIN))
-    if not (open_tags and open_tags[-1][1]):
+            _, part, dropped, where = open_tags[-1] if open_tags else ("", 0, False, _OUTSIDE)
+            dropped |= tag in _DROPPED and not (tag == "header" and where)  # an article's own header holds its title
+            part = max(part, named)
+            if tag in _MAIN and not dropped:
+                where = max(where, _ARTICLE if tag == "main" else part or _ARTICLE)
+                part = 0
+            open_tags.append((tag, part, dropped, where))
+    if not (open_tags and (open_tags[-1][1] or open_tags[-1][2])):
         parts.append(page[at:])
-        close()
-    return article, other
+    close()
+    size = [sum(len(text) for where, text in found if where == kind) for kind in range(4)]
+    own = {_ARTICLE} | ({_FRAMED} if size[_FRAMED] > size[_ARTICLE] else set())
+    if not any(size[kind] for kind in own):
+        own = {_ENCLOSED}
+    return [text for where, text in found if where in own], [text for where, text in found if where == _OUTSIDE]
 
 
 def _version(page: str) -> int:

@@ -122,6 +122,23 @@ def test_page_parts_are_told_apart():
     assert blocks("") == ([], []) and blocks("plain  text") == ([], ["plain text"])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post with-sidebar"><h2 id="related-work">A</h2><p>b c</p></article>',
+        '<main class="no-sidebar search"><h2 id="comments">A</h2><section id="search-results">b c</section></main>',
+        '<div class="widget"><article><h2>A</h2><p>b c</p></article></div><div class="ad">x</div>',
+        '<article><div class="header"><h1>A</h1></div>b c</article>',
+        '<main><div class="sidebar"><article><h2>A</h2><p>b c</p></article></div></main>',
+        '<div class="header"><main><h2>A</h2><p data-id="ad">b c</p></main></div>',
+        '<article><figure><img src="x"><figcaption>A</figcaption></figure>b c<div class="comments"><article>much longer than that</article></div></article>',
+        '<article>A<p>b c</p></article><div class="related-posts"><article>teaser that is longer</article></div><div class="sidebar"><article>t</article></div>',
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    assert blocks(page)[0] == ["A", "b c"]
+
+
 def test_repeated_runs_of_a_host_are_dropped(spark):
     frame = "<div>Home News Sport About Us</div><p>{}</p><div>All of it is kept by us</div>"
     rows = [(k, f"http://h.org/{k}", frame.format(f"page number {k} says this")) for k in range(5)]
