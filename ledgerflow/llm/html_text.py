@@ -7,7 +7,8 @@ and the like are dropped, and an ``article`` or ``main`` element holds the text.
 Where a page marks no article, its blocks are compared with the other pages of its
 host. The blocks of all such pages form one sequence with a suffix array (see
 :mod:`ledgerflow.llm.suffix_runs`); runs found on :data:`PAGES` or more different
-pages are boilerplate, and what is left is the text.
+pages are boilerplate, and what is left is the text. Copies of one article, which
+may differ in an advert or a date, count as one page.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ledgerflow.llm.words import small
 from ledgerflow.session import checkpointed
 
 PAGES = 3  # different pages of a host that share a run of boilerplate
+COPIED = 75  # least percentage of a page's words in blocks of other pages that makes it a copy
 RUN_WORDS = 5  # fewest words of such a run
 
 # Elements whose content is never text of the page.
@@ -160,13 +162,26 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
+def _originals(lines: DataFrame) -> DataFrame:
+    """``(doc_id, version, original)``: copies of one page have the same ``original``.
+
+    A page that consists mostly of blocks of other pages is known by the longest of
+    them, whatever else differs; any other page stands for itself.
+    """
+    often = lines.groupBy("line").agg((F.min("version") < F.max("version")).alias("shared")).filter("shared")
+    longest = F.max(F.when(F.col("shared"), F.struct("words", "line")))
+    common = F.sum(F.when(F.col("shared"), F.col("words")).otherwise(0))
+    known = F.when(100 * common >= COPIED * F.sum("words"), longest["line"]).otherwise(F.col("version"))
+    return lines.join(often, "line", "left").groupBy("doc_id", "version").agg(known.alias("original"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages`` (with ``html``).
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by a line feed. A null or empty page, or one
-    without text, has an empty text. Equal pages count as one when runs are
-    compared. A page without a host in its URL is compared with others like it.
+    without text, has an empty text. Equal pages, and copies that differ in little,
+    count as one when runs are compared. A page without a host in its URL is compared with others like it.
     Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
@@ -176,7 +191,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         .distinct()
     )
     runs = passages(lines, RUN_WORDS)
-    shared = checkpointed(runs.select(*INTERVAL, "version").distinct().groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= PAGES))
+    pages_of_runs = runs.select(*INTERVAL, "doc_id", "version").distinct().join(_originals(lines), ["doc_id", "version"])
+    shared = checkpointed(pages_of_runs.select(*INTERVAL, "original").distinct().groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= PAGES))
     covered = runs.join(shared, INTERVAL).select("doc_id", "version", F.explode(F.sequence("place", F.expr("place + size - 1"))).alias("place"))
     places = covered.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
     found = checkpointed(places.groupBy("doc_id").agg(F.collect_list(F.struct("version", "places")).alias("found")).withColumnRenamed("doc_id", "_id"))

@@ -146,3 +146,16 @@ def test_repeated_runs_of_a_host_are_dropped(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [found[k] for k in range(5)] == [f"page number {k} says this" for k in range(5)]
     assert found[7].count("\n") == 2 and found[8] == found[9] == ""
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    rng = random.Random(3)
+    story = ["".join(f"{rng.choice(TEXTS[4].split())}{rng.random()} " for _ in range(20)).strip() for _ in range(4)]
+    menu, adverts = "<div>Home News Sport About Us</div>", ["buy one of these now please", "sell all of those here today"]
+    body = "".join(f"<p>{part}</p>" for part in story)
+    rows = [(k, f"http://{host}.org/{k}", f"{menu}{body}<p>{adverts[k % 2]}</p><p>seen {k} times</p>") for k, host in enumerate("aaaaaabbbbbb")]
+    rows += [(20 + k, f"http://b.org/{k}", f"{menu}<p>{k} {'other text ' * 9}{k}</p>") for k in range(3)]
+    found = {r.page_id: r.text.split("\n") for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = [" ".join(part.split()) for part in story]
+    assert all([line for line in found[k] if line in want] == want for k in range(12))
+    assert all("Home News Sport About Us" not in found[k] for k in (*range(6, 12), 20, 21, 22))
