@@ -2,9 +2,10 @@
 
 A page is cut into blocks (paragraphs, headings, list items, ...). Parts that name
 themselves are decided by that: menus, footers, adverts, forms, notices, comments
-and the like are dropped, and an ``article`` or ``main`` element holds the text.
+and the like are dropped, and an ``article`` or ``main`` element that has most of
+what is left holds the text.
 
-Where a page marks no article, its blocks are compared with the other pages of its
+Where a page marks no such article, its blocks are compared with the other pages of its
 host. The blocks of all such pages form one sequence with a suffix array (see
 :mod:`ledgerflow.llm.suffix_runs`); runs found on :data:`PAGES` or more different
 pages are boilerplate, and what is left is the text. Copies of one article, which
@@ -71,8 +72,9 @@ def _named(attributes: str, in_article: bool) -> int:
 
 
 def blocks(page: str) -> tuple[list[str], list[str]]:
-    """Blocks of the page's own article, and blocks of no named part, in page order.
+    """Blocks of the page's own article, and other blocks of no named part, in page order.
 
+    Without an article that holds most of the text, all blocks are other ones.
     An article inside a named part counts if it is longer than those outside, or,
     where the part is for comments, related pages and the like, if it is the only
     one.
@@ -128,6 +130,9 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
     own = {_ARTICLE} | ({_FRAMED} if size[_FRAMED] > size[_ARTICLE] else set())
     if not any(size[kind] for kind in own):
         own = {_ENCLOSED}
+    if sum(size[kind] for kind in own) <= size[_OUTSIDE]:  # teasers, say
+        own = {_OUTSIDE, _ARTICLE} | own - {_ENCLOSED}
+        return [], [text for where, text in found if where in own]
     return [text for where, text in found if where in own], [text for where, text in found if where == _OUTSIDE]
 
 

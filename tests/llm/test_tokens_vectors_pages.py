@@ -139,6 +139,11 @@ def test_names_do_not_hide_the_article(page):
     assert blocks(page)[0] == ["A", "b c"]
 
 
+def test_teasers_are_not_the_article():
+    page = "<div><p>The text of this page stands here.</p><p>It is long.</p></div><article>More news</article>"
+    assert blocks(page) == ([], ["The text of this page stands here.", "It is long.", "More news"])
+
+
 def test_repeated_runs_of_a_host_are_dropped(spark):
     frame = "<div>Home News Sport About Us</div><p>{}</p><div>All of it is kept by us</div>"
     rows = [(k, f"http://h.org/{k}", frame.format(f"page number {k} says this")) for k in range(5)]
