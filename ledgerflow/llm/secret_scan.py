@@ -3,14 +3,18 @@
 Three patterns always count: assignments to password-like names, cloud access
 keys and long hex strings. Every other run of characters that could be a key is
 judged by a small convolutional network that sees the run and its surroundings.
-The network is trained on labelled findings; its scores are calibrated on
-findings it has not seen, and its threshold keeps a given recall there.
+The network is trained on labelled findings of the corpus and on drawn examples, so
+that it knows kinds of keys that the patterns miss, in a corpus of any size. Its
+scores are calibrated on findings it has not seen, and its threshold keeps a given
+recall there.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,12 +31,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIN_VALUE = 12
+# Numbers, paths, addresses and identifiers: words and short numbers, joined by marks.
+HARMLESS = re.compile(r"[+/_=-]*(?>(?:\d{1,8}|[A-Z]{1,12}\d{0,3}|(?:[A-Z]?[a-z]{2,15}){1,4}\d{0,4}|[a-z]\d{0,4})(?:[+/_=-]+|\Z))+|\d+")
 
 CONTEXT = 24  # characters seen on either side of a candidate
 SHOWN = 48  # characters of a candidate shown to the network: its first and last 24
 WIDTH, FILTERS = 5, 24
 RECALL = 0.95  # share of held-out secrets that the threshold must keep
 SAMPLE = 4000  # most labelled findings used for training
+DRAWN = 3000  # examples drawn besides
 LEAST = 40  # fewest findings of either label that a network is trained on
 
 
@@ -150,33 +157,84 @@ def _listed(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))))
 
 
+_WORDS = (
+    "account address article backup batch build cache client cloud config content customer data default document domain download error event export file "
+    "final first folder group guide handler history image import index input invoice item key language library list local log main manager message model "
+    "module network number order output package page project query report request response result sample schema season server service session source static "
+    "status storage summary system table template test text theme type update upload user value version video web window year bericht daten ergebnis "
+    "fichier informe nouvelle zeitung"
+).split()
+_LETTERS = string.ascii_letters + string.digits
+_KEY_LETTERS = (_LETTERS, _LETTERS, _LETTERS + "_-", _LETTERS + "+/", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, "0123456789ABCDEF")
+_PREFIXES = ("", "", "", "", "ghp_", "sk_live_", "xoxb-", "glpat-", "npm_", "hf_", "AIza", "eyJ")
+_AROUND = ((" ", " "), (" ", ". "), ('"', '"'), ("'", "',"), (": ", "\n"), ("=", "&"), ("(", ")"), ("Bearer ", "\n"), ("\n", "\n"))
+
+
+def _drawn_run(rng: random.Random, secret: bool) -> str:
+    if secret:
+        return rng.choice(_PREFIXES) + "".join(rng.choices(rng.choice(_KEY_LETTERS), k=rng.randint(20, 64))) + rng.choice(("", "", "", "=", "=="))
+    if rng.random() < 0.1:
+        return str(rng.randrange(10**15, 10 ** rng.randint(16, 24)))
+    mark, style = rng.choice("-_/-_/="), rng.choice((str, str, str.upper, str.title))
+    run = rng.choice(("", "", "/"))
+    while len(run) < 16 or rng.random() < 0.6:
+        number = str(rng.randrange(10 ** rng.randint(1, 4))) if rng.random() < 0.3 else ""
+        run += style(rng.choice(_WORDS)) + rng.choice(("", mark)) * bool(number) + number + mark
+    return run[:-1]
+
+
+def drawn_examples(count: int = DRAWN) -> tuple[np.ndarray, np.ndarray]:
+    """Random keys and harmless runs in the same surroundings, as codes, and which are keys."""
+    rng, codes = random.Random(11), []
+    for k in range(count):
+        run, (before, after) = _drawn_run(rng, k % 2 == 0), rng.choice(_AROUND)
+        left, right = (" ".join(rng.choices(_WORDS, k=rng.choice((0, 4, 4)))) for _ in range(2))
+        start = len(left + before)
+        codes.append(window(left + before + run + after + right, start, start + len(run)))
+    return np.array(codes), np.arange(count) % 2 == 0
+
+
+def _labelled(text: str) -> Iterator[tuple[bool, np.ndarray]]:
+    """Labelled candidates of a text. What gave a secret away, the name before it, is left out of its codes."""
+    found = candidates(text)
+    spans = fixed_spans(text) if found else []
+    for start, end in found:
+        own = [(a, kind) for a, b, kind in spans if a < end and start < b]
+        if HARMLESS.fullmatch(text, start, end):
+            if not any(kind in ("assign", "access") for _, kind in own):
+                yield False, window(text, start, end)
+        elif any(kind == "access" for _, kind in own):
+            yield True, window(text, start, end)
+        elif names := [a for a, kind in own if kind == "assign"]:
+            before, after = text[max(0, min(names) - CONTEXT) : min(names)], text[end : end + CONTEXT + 1].lstrip("\"'")
+            run = text[start:end]
+            if "=" in run and min(names) >= start:  # the name is in the run itself
+                run = run.split("=", 1)[1]
+            yield True, window(before + run + after, len(before), len(before + run))
+
+
 def labelled_findings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Up to :data:`SAMPLE` candidates of ``docs`` as codes, and which are secrets.
+    """Labelled candidates as codes, and which are secrets: up to :data:`SAMPLE` of
+    ``docs``, and :func:`drawn_examples`.
 
-    A candidate inside an assignment or an access key is a secret; one outside
-    every pattern, or a plain number, is not. Other hex strings have no label.
-    The findings with the smallest hashes are taken, half of each label.
+    A candidate inside an assignment or an access key is a secret; a number, path,
+    address or identifier outside them is not. All others have no label, since keys
+    that no pattern knows are among them. The findings with the smallest hashes are
+    taken, half of each label.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = candidates(text or "")
-                spans = fixed_spans(text) if found else []
-                for start, end in found:
-                    kinds = {kind for a, b, kind in spans if a < end and start < b}
-                    secret = bool(kinds & {"assign", "access"})
-                    if secret or not kinds or text[start:end].isdigit():
-                        codes = window(text, start, end)
-                        rows.append((secret, int.from_bytes(hashlib.blake2b(codes.tobytes(), digest_size=7).digest()), codes.tobytes()))
+            found = [(secret, codes.tobytes()) for text in batch.column("text").to_pylist() for secret, codes in _labelled(text or "")]
+            rows = [(secret, int.from_bytes(hashlib.blake2b(codes, digest_size=7).digest()), codes) for secret, codes in found]
             yield pa.RecordBatch.from_pylist([dict(zip(("secret", "rank", "codes"), r, strict=True)) for r in rows], schema)
 
     schema = pa.schema([("secret", pa.bool_()), ("rank", pa.int64()), ("codes", pa.binary())])
     found = docs.select("text").mapInArrow(run, "secret boolean, rank long, codes binary").dropDuplicates(["rank"])
     rows = [r for secret in (True, False) for r in found.filter(F.col("secret") == secret).orderBy("rank").limit(SAMPLE // 2).collect()]
-    codes = np.array([np.frombuffer(r["codes"], np.int64) for r in rows]).reshape(-1, 2 * CONTEXT + SHOWN)
-    return codes, np.array([r["secret"] for r in rows], bool)
+    codes = np.array([np.frombuffer(r["codes"], np.int64) for r in rows], np.int64).reshape(-1, 2 * CONTEXT + SHOWN)
+    drawn, secret = drawn_examples()
+    return np.concatenate([codes, drawn]), np.concatenate([np.array([r["secret"] for r in rows], bool), secret])
 
 
 def scan_secrets(docs: DataFrame, network: Network | None) -> DataFrame:
