@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.llm.tokens import encoder
 
@@ -28,7 +29,7 @@ WAITING = 2048  # examples among which the heuristic chooses
 
 @dataclass
 class Packer:
-    """Places examples of ``(tokens, loss tokens)``; ``cut`` allows splitting them."""
+    """Places examples of ``(tokens, loss tokens)``; ``cut`` allows splitting those whose every token bears loss."""
 
     limits: tuple[int, int, int] = (MAX_TOKENS, MAX_SEGMENTS, MAX_TOKENS)
     cut: bool = True
@@ -41,7 +42,7 @@ class Packer:
         """Takes an example; yields ``(name, start, length, sequence, offset)`` pieces."""
         most, _, most_loss = self.limits
         start = 0
-        if self.cut:
+        if self.cut and loss == tokens:
             size = min(most, most_loss)
             while tokens - start >= size:
                 yield name, start, size, self.sequences, 0
@@ -67,9 +68,10 @@ class Packer:
             while left.min() > 0:
                 fits = waiting & (needs <= left).all(axis=1)
                 if not fits.any():
-                    if not self.cut or not waiting.any():
+                    whole_loss = waiting & (needs[:, 0] == needs[:, 2])
+                    if not self.cut or not whole_loss.any():
                         break
-                    k = int(np.where(waiting, needs[:, 0], 0).argmax())
+                    k = int(np.where(whole_loss, needs[:, 0], 0).argmax())
                     size = int(min(left[0], left[2]))
                 else:
                     k = int(np.where(fits, (needs / limits) @ (left / limits), -1).argmax())
@@ -86,7 +88,14 @@ class Packer:
         self.starts, self.needs = starts[at].tolist(), needs[at].tolist()
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tuple[int, int, int] = (MAX_TOKENS, MAX_SEGMENTS, MAX_TOKENS)) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int = 1,
+    limits: tuple[int, int, int] = (MAX_TOKENS, MAX_SEGMENTS, MAX_TOKENS),
+    loss_tokens: str | None = None,
+    cut: bool = True,
+) -> DataFrame:
     """Every document (``doc_id``, ``text``) as pieces placed in sequences.
 
     ``tokenizer`` is the path of a tokenizer file; ``end_id`` closes each document,
@@ -95,10 +104,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tup
     the document before the piece), ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every token is
     in one piece, repeated rows included; other columns are ignored.
+
+    ``loss_tokens`` names a column with the number of each document's tokens that
+    bear loss, the closing one included (null, or without a column: all). Documents
+    of which only a part bears loss are never cut, and none is without ``cut``; one
+    that exceeds the limits is then an error.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, texts, count = Packer(limits), {}, 0
+        packer, texts, count = Packer(limits, cut), {}, 0
         encode, end = encoder(tokenizer).packed, np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
 
@@ -118,11 +132,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tup
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            losses = batch.column("loss").to_pylist() if loss_tokens else [None] * len(batch)
+            for doc_id, text, loss in zip(batch.column("doc_id").to_pylist(), batch.column("text"), losses, strict=True):
                 ids = encode(text.as_py()) + end
                 size = len(ids) // 4
                 texts[count] = doc_id, ids, size
-                rows += placed(packer.add(count, size, size))
+                rows += placed(packer.add(count, size, size if loss is None else min(loss, size)))
                 count += 1
                 if len(rows) >= WAITING:
                     yield batch_of(rows)
@@ -131,4 +146,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, limits: tup
         if rows:
             yield batch_of(rows)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+    columns = ["doc_id", "text", *([F.col(loss_tokens).alias("loss")] if loss_tokens else [])]
+    return docs.select(*columns).mapInArrow(run, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -99,6 +99,19 @@ def test_packing_keeps_all_three_limits():
         [*packer.add(0, 101, 0)]
 
 
+def test_documents_are_packed_by_their_loss(spark, tokenizer):
+    rows = [(k, "some words of a prompt and its answer", 1 + k % 5 if k % 7 else None) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, answer long").coalesce(1)
+    for cut in (True, False):
+        pieces = pack_documents(docs, tokenizer, limits=(100, 50, 12), loss_tokens="answer", cut=cut).collect()
+        used: dict[int, int] = {}
+        for r in pieces:
+            size, loss = len(r.ids) // 4, rows[r.doc_id][2]
+            assert size == r.doc_tokens or cut and loss is None
+            used[r.sequence_id] = used.get(r.sequence_id, 0) + (size if loss is None else loss)
+        assert sum(len(r.ids) // 4 for r in pieces) == 200 * pieces[0].doc_tokens and max(used.values()) <= 12
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(60, 16))
