@@ -23,18 +23,13 @@ from ledgerflow.session import checkpointed
 MIN_WORDS = 50
 
 
-def _version(text: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(text) >> 1
-
-
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that has a word: its place among them, its hash and its words."""
     for batch in small(batches):
         out: tuple[list, ...] = ([], [], [], [], [])
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            raw = (text.as_py() or "").encode()
-            version, place = _version(raw), 0
-            for line in raw.split(b"\n"):
+        for doc_id, version, text in zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(), batch.column("text"), strict=True):
+            place = 0
+            for line in (text.as_py() or "").encode().split(b"\n"):
                 if words := len(line.split()):
                     for column, value in zip(out, (doc_id, version, place, xxhash.xxh3_64_intdigest(line.strip()) >> 1, words), strict=True):
                         column.append(value)
@@ -47,7 +42,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``version`` is a hash of the text. Only documents with such lines are listed.
     """
-    lines = checkpointed(docs.select("doc_id", "text").mapInArrow(_lines, "doc_id long, version long, place long, line long, words long").distinct())
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    lines = checkpointed(texts.mapInArrow(_lines, "doc_id long, version long, place long, line long, words long").distinct())
     runs = passages(lines, min_words)
     first = runs.groupBy(*INTERVAL).agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
     first = checkpointed(first.filter("times > 1").drop("times"))
@@ -58,16 +54,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _without(columns: list[str]):
-    """Texts without their deleted lines; ``found`` lists them by version of the text."""
+    """Texts without their deleted lines, whose places ``gone`` lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             docs = batch.column("_doc").flatten()
             texts, counts = docs[columns.index("text")].to_pylist(), np.zeros(len(batch), np.int64)
-            for i, found in enumerate(batch.column("found").to_pylist()):
-                version = _version(texts[i].encode()) if found and texts[i] else None
-                drop = {place for own in found or () if own["version"] == version for place in own["gone"]}
-                if drop:
+            for i, gone in enumerate(batch.column("gone").to_pylist()):
+                if gone:
+                    drop = set(gone)
                     kept, place, left = [], 0, False
                     for line in texts[i].split("\n"):
                         has_word = bool(line.encode().split())
@@ -88,13 +83,14 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     A passage is a run of lines of at least ``min_words`` words. Lines are
     compared without outer white space; blank lines are passed over and stay,
     unless nothing else is left, when the text is empty. Rows equal in ``doc_id``
-    and text are one document and get the same text. Null and empty texts stay
+    and text are one document and get the same text; a null ``doc_id`` is one like
+    any other, before all others. Null and empty texts stay
     as they are. All columns are kept; one named ``deleted_lines`` is replaced.
     """
     columns = [c for c in docs.columns if c != "deleted_lines"]
-    found = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("version", "gone")).alias("found"))
-    found = checkpointed(found.select(F.col("doc_id").alias("_id"), "found"))
-    rows = docs.select(F.struct(*columns).alias("_doc"), F.col("doc_id").alias("_id"))
+    found = checkpointed(repeated_lines(docs, min_words).withColumnsRenamed({"doc_id": "_found_id", "version": "_found_version"}))
+    rows = docs.select(F.struct(*columns).alias("_doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"))
     schema = docs.select(*columns, F.lit(0).cast("long").alias("deleted_lines")).schema
-    wide = rows.join(found, "_id", "left").select("_doc", "found")
+    same = F.col("_id").eqNullSafe(F.col("_found_id")) & (F.col("_version") == F.col("_found_version"))
+    wide = rows.join(found, same, "left").select("_doc", "gone")
     return wide.mapInArrow(_without(columns), schema)
