@@ -1,24 +1,14 @@
 """Reading JSON message bodies into exact, typed columns.
 
-A body is parsed once with ``from_json`` against a narrow schema holding only
-the fields a job reads. Every number is declared as a decimal, so no value
-passes through binary floating point, and quoted numbers ("2.50") are accepted
-like bare ones. Spark's JSON reader returns partial results: a field that
-cannot be converted becomes null while the other fields still parse.
-
-Two facts cannot be seen in the parsed struct, so they are read from the raw
-text of the field's token with a regular expression:
-
-* whether a null field was absent / JSON null (filtered) or present but bad
-  (rejected);
-* how many fraction digits the producer wrote. ``from_json`` rounds silently
-  past the declared scale, and a decimal column has one scale for all rows,
-  while the amount texts must keep the scale of each written number.
-
-Nested objects and lists are cut out of the text first (up to
-:data:`NESTING` levels), so only a top-level token can be a field's own. A key
-must follow ``{`` or ``,``: inside a JSON string every quote is escaped, so text
-inside string values never matches.
+A body is parsed once, as a ``VARIANT``. That alone would lose what a producer
+wrote: numbers become doubles or drop their trailing zeros. So each number is
+first rewritten as an object that names its text and holds a bare 0
+(``1.50`` becomes ``{"1.50":0}``), in one scan that steps over strings. After
+that, no other value can hold a bare number, so a rewritten number is told from
+everything else at any nesting depth, and field names are decoded by the parser.
+
+Numbers are then cut and cast as text, so no value passes through binary
+floating point, and quoted numbers ("2.50") are accepted like bare ones.
 
 Expressions are written as SQL text: a column costs one call into the JVM to
 build, however large its expression.
@@ -26,8 +16,6 @@ build, however large its expression.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -35,17 +23,20 @@ from pyspark.sql.types import DecimalType
 # 18 integer and 18 fraction digits: the range every amount must fit.
 AMOUNT = DecimalType(36, 18)
 AMOUNT_SQL = "DECIMAL(36,18)"
-# Integers are read as wide decimals first, then truncated toward zero, so
-# "1200", 1200.0 and 1200.9 all give 1200.
-WIDE_SQL = "DECIMAL(38,18)"
 MAX_FRACTION_DIGITS = 18
 
-CORRUPT = "_corrupt_record"
-KINDS = ("string", "text", "amount", "int", "long")
+KINDS = ("string", "text", "json", "amount", "int", "long")
 
-_SAFE_KEY = re.compile(r"^[A-Za-z0-9_$. -]+$")
-# A written number: sign, integer digits, optional fraction, optional exponent.
-_NUMBER = r"^[+-]?([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+# A number in quotes: sign, integer digits, optional fraction, optional exponent.
+_QUOTED_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# Possessive, so a long string needs no deeper stack than a short one.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[\s,}\]]|$)"
+# Each match starts where the last one ended, so no match begins inside a string.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|' + _STRING + r")*+)(" + _JSON_NUMBER + ")"
+# The type of a rewritten number, around its text.
+_BEFORE, _AFTER = "OBJECT<`", "`: BIGINT>"
+_FAR = 1000  # exponents beyond this are all alike: too large, or too precise
 
 
 def q(name: str) -> str:
@@ -53,66 +44,39 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-# Possessive, so a long string needs no deeper stack than a short one.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_TOKEN = "(?:" + _STRING + r"|[^\s,}\]]+)"
-NESTING = 16
-
+def rewritten_sql(value: str) -> str:
+    """SQL for the body with every number as an object."""
+    return f"""regexp_replace({value}, r'{_NEXT_NUMBER}', '$1{{"$2":0}}')"""
 
-def _nested() -> str:
-    """Pattern of a string (group 1), or of an object or list with its first bracket as group 2."""
-    inside = r"[^{}\[\]\"]++|" + _STRING
-    content = inside
-    for _ in range(NESTING):
-        content = inside + r"|[{\[](?:" + content + r")*+[}\]]"
-    return f"({_STRING})" + r"|([{\[])(?:" + content + r")*+[}\]]"
 
+def _as_written(rewritten: str) -> str:
+    return f"""regexp_replace({rewritten}, '[{{]"([0-9.eE+-]+)":0[}}]', '$1')"""
 
-_NESTED = _nested().replace("'", "\\x27")
 
+def parsed_sql(rewritten: str) -> str:
+    """SQL for a body of :func:`rewritten_sql`, parsed inside ``[[body],0]``."""
+    return f"try_parse_json(concat('[[', {rewritten}, '],0]'))"
 
-def top_level_sql(value: str) -> str:
-    """SQL for the object's text with each nested object or list cut to its first bracket."""
-    rest = f"regexp_replace({value}, r'^\\s*\\{{', '')"
-    cut = f"concat('{{', regexp_replace({rest}, r'{_NESTED}', '$1$2'))"
-    return f"CASE WHEN instr(substr({value}, 2), '{{') > 0 OR instr({value}, '[') > 0 THEN {cut} ELSE {value} END"
 
+def parsed_is_object_sql(value: str, parsed: str) -> str:
+    """SQL that is true when a body read by :func:`parsed_sql` is one JSON object and nothing else.
 
-def is_object_sql(value: str) -> str:
-    """SQL that is true when the text is one JSON object and nothing else, false otherwise.
-
-    The text is parsed as the only element of a list inside another object, which
-    anything before, after or between would break. Repeated field names are
-    allowed (see :data:`ledgerflow.session.JOB_CONF`).
+    Text before or after the object would move or replace the closing 0, which a
+    body cannot write itself. Repeated field names are allowed (see
+    :data:`ledgerflow.session.JOB_CONF`).
     """
-    parsed = f"""try_parse_json(concat('{{"b":[', {value}, '],"e":0}}'))"""
-    return (
-        f"coalesce(transform(array({parsed}), p -> try_variant_get(p, '$.e', 'int') = 0 AND try_variant_get(p, '$.b[1]', 'variant') IS NULL "
-        f"AND startswith(schema_of_variant(try_variant_get(p, '$.b[0]', 'variant')), 'OBJECT'))[0], false)"
-    )
-
+    closing = f"schema_of_variant(try_variant_get({parsed}, '$[1]', 'variant'))"
+    return f"coalesce({closing} = 'BIGINT' AND try_variant_get({parsed}, '$[0][1]', 'variant') IS NULL AND {value} rlike '^[ \\t\\r\\n]*[{{]', false)"
 
-def _check_key(key: str) -> str:
-    if not _SAFE_KEY.match(key):
-        raise ValueError(f"unsupported JSON key {key!r}")
-    return key
 
-
-def tokens_sql(value: str, keys: list[str]) -> str:
-    """SQL for every ``"key":token`` pair written for one of ``keys``, found in one
-    scan of the body: an array of short strings such as ``"profit":2.50``."""
-    names = "|".join(r"\Q" + _check_key(k) + r"\E" for k in keys)
-    pattern = r'[{,]\s*("(?:' + names + r')"\s*:\s*' + _TOKEN + ")"
-    return f"regexp_extract_all({value}, r'{pattern}', 1)"
+def is_object_sql(value: str) -> str:
+    """SQL that is true when the text is one JSON object and nothing else, false otherwise."""
+    return f"transform(array({parsed_sql(rewritten_sql(value))}), p -> {parsed_is_object_sql(value, 'p')})[0]"
 
 
-def pick_token_sql(pairs: str, key: str) -> str:
-    """SQL for the raw token last written for ``key`` in a :func:`tokens_sql`
-    array, as the parser keeps the last value too; null when the key does not occur."""
-    prefix = '"' + _check_key(key) + '"'
-    last = f"try_element_at(filter({pairs}, p -> startswith(p, '{prefix}')), -1)"
-    head = r'^"\Q' + key + r'\E"\s*:\s*'
-    return f"regexp_replace({last}, r'{head}', '')"
+def _field_sql(parsed: str, name: str) -> str:
+    path = name.replace("\\", "\\\\").replace("'", "\\'")
+    return f"""try_variant_get({parsed}, '$[0][0]["{path}"]', 'variant')"""
 
 
 def is_json_null(value: Column) -> Column:
@@ -126,87 +90,90 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
     Kinds:
       * ``string``: text as written; a non-string value gives its JSON text.
       * ``text``: text as written, null unless the value is a JSON string.
+      * ``json``: like ``string``, for fields that often hold objects: it saves
+        parsing them again, and gives their fields in another order.
       * ``amount``: exact ``DECIMAL(36,18)`` plus ``<f>__state`` ('ok',
         'missing' for absent or JSON null, 'bad' for a non-number or a value
         beyond 18 integer or 18 fraction digits) and ``<f>__scale`` (fraction
-        digits minus exponent as written, null if not a plain number).
+        digits minus exponent as written, null if not a number).
       * ``int`` / ``long``: integer part toward zero of a number or numeric
         string, plus ``<f>__state`` as for amounts.
 
-    Also adds ``is_object``. The work is staged over several projections so
-    that the parse and each regular expression run once per row, and the new
-    columns leave through a one-row generator: a later filter on them cannot be
-    pushed below it into the parse (which would parse each row twice), while
-    filters on the input columns still reach the scan.
+    A repeated field counts with its last value. Also adds ``is_object``. The
+    work is staged over several projections so that each step runs once per row,
+    and the new columns leave through a one-row generator: a later filter on them
+    cannot be pushed below it into the parse (which would parse each row twice),
+    while filters on the input columns still reach the scan.
     """
     for name, kind in fields.items():
         if kind not in KINDS:
             raise ValueError(f"unknown kind {kind!r} for field {name!r}")
-    v = q(value)
-    sql_type = {"amount": AMOUNT_SQL, "int": WIDE_SQL, "long": WIDE_SQL, "string": "STRING", "text": "STRING"}
-    ddl = ", ".join(f"{q(n)} {sql_type[k]}" for n, k in fields.items()) + f", {CORRUPT} STRING"
-    body = f"from_json({v}, '{ddl}', map('columnNameOfCorruptRecord', '{CORRUPT}', 'mode', 'PERMISSIVE'))"
     numeric = [n for n, k in fields.items() if k in ("amount", "int", "long")]
 
-    stage = df.selectExpr("*", f"{body} AS __body", f"{top_level_sql(v)} AS __top")
-    stage = stage.selectExpr("*", f"{tokens_sql('__top', list(fields))} AS __pairs")
-    stage = stage.selectExpr("*", *[f"{pick_token_sql('__pairs', n)} AS {q('__tok_' + n)}" for n in fields])
-    is_object = is_object_sql(v)
-    stage = stage.selectExpr(
-        "*",
-        f"{is_object} AS is_object",
-        *[f"__body.{q(n)} AS {q('__dec_' + n)}" for n in fields],
-        *[
-            f"CASE WHEN startswith({q('__tok_' + n)}, '\"') THEN regexp_extract({q('__tok_' + n)}, r'^\"(.*)\"$', 1) "
-            f"ELSE {q('__tok_' + n)} END AS {q('__num_' + n)}"
-            for n in numeric
-        ],
-    )
-    analysed = []
+    stage = df.selectExpr("*", f"{rewritten_sql(q(value))} AS __rewritten").selectExpr("*", f"{parsed_sql('__rewritten')} AS __body")
+    stage = stage.selectExpr("*", f"{parsed_is_object_sql(q(value), '__body')} AS is_object", *[f"{_field_sql('__body', n)} AS {q('__v_' + n)}" for n in fields])
+    stage = stage.selectExpr("*", *[f"schema_of_variant({q('__v_' + n)}) AS {q('__type_' + n)}" for n in fields])
+    texts = []
+    for n, k in fields.items():
+        v, t = q("__v_" + n), q("__type_" + n)
+        text, number = f"CAST({v} AS STRING)", f"substr({t}, {len(_BEFORE) + 1}, length({t}) - {len(_BEFORE + _AFTER)})"
+        is_number = f"endswith({t}, '{_AFTER}')"
+        if k == "text":
+            texts.append(f"CASE WHEN {t} = 'STRING' THEN {text} END AS {q('__text_' + n)}")
+        elif k in ("string", "json"):
+            nested = _as_written(f"to_json({v})" if k == "json" else f"from_json(__rewritten, '{q(n)} STRING').{q(n)}")
+            texts.append(
+                f"CASE WHEN {t} = 'STRING' OR {t} = 'BOOLEAN' THEN {text} WHEN {is_number} THEN {number} "
+                f"WHEN {t} <> 'VOID' THEN {nested} END AS {q('__text_' + n)}"
+            )
+        else:
+            quoted = f"transform(array({text}), s -> CASE WHEN s rlike r'{_QUOTED_NUMBER}' THEN s END)[0]"
+            texts.append(f"CASE WHEN {is_number} THEN {number} WHEN {t} = 'STRING' THEN {quoted} END AS {q('__text_' + n)}")
+    stage = stage.selectExpr("*", *texts)
+    # A number's text up to its exponent, and the exponent.
+    stage = stage.selectExpr("*", *[f"substring_index(replace({q('__text_' + n)}, 'E', 'e'), 'e', 1) AS {q('__digits_' + n)}" for n in numeric])
+    parts = []
     for n in numeric:
-        num = q("__num_" + n)
-        analysed += [
-            f"({num} rlike r'{_NUMBER}' AND {num} rlike '[0-9]') AS {q('__isnum_' + n)}",
-            f"regexp_extract({num}, r'{_NUMBER}', 2) AS {q('__frac_' + n)}",
-            f"regexp_extract({num}, r'{_NUMBER}', 3) AS {q('__exp_' + n)}",
-        ]
-    stage = stage.selectExpr("*", *analysed)
+        text, digits = q("__text_" + n), q("__digits_" + n)
+        written = f"substr({text}, length({digits}) + 2)"
+        far = f"CASE WHEN startswith({written}, '-') THEN -{_FAR} ELSE {_FAR} END"
+        exponent = f"CAST(coalesce(greatest(-{_FAR}, least({_FAR}, try_cast({written} AS BIGINT))), {far}) AS INT)"
+        parts.append(f"CASE WHEN length({text}) = length({digits}) THEN 0 WHEN {text} IS NOT NULL THEN {exponent} END AS {q('__exp_' + n)}")
+        parts.append(f"CASE WHEN contains({digits}, '.') THEN substring_index({digits}, '.', -1) ELSE '' END AS {q('__frac_' + n)}")
+    stage = stage.selectExpr("*", *parts)
+    values = []
+    for n in numeric:
+        digits, exponent, fraction = q("__digits_" + n), q("__exp_" + n), q("__frac_" + n)
+        if fields[n] == "amount":
+            plain = f"CASE WHEN {exponent} = 0 THEN {digits} ELSE concat({digits}, 'e', {exponent}) END"
+            # Zeros at the end need no place, also those before the point (100E-20); zero fits always.
+            every = f"replace({digits}, '.', '')"
+            fits = (
+                f"(length(rtrim('0', {fraction})) - {exponent} <= {MAX_FRACTION_DIGITS} OR rtrim('0', {every}) IN ('', '-', '+') "
+                f"OR length({fraction}) - {exponent} - length({every}) + length(rtrim('0', {every})) <= {MAX_FRACTION_DIGITS})"
+            )
+            values.append(f"CASE WHEN {fits} THEN try_cast({plain} AS {AMOUNT_SQL}) END AS {q('__num_' + n)}")
+        else:
+            # The exponent moves the point, and what lies behind it is cut off.
+            whole = f"substring_index({digits}, '.', 1)"
+            moved = f"(length({whole}) + {exponent})"
+            cut = f"rpad(concat({whole}, {fraction}), greatest({moved}, 0), '0')"
+            integer = f"CASE WHEN {exponent} = 0 THEN {whole} ELSE {cut} END"
+            kind = "INT" if fields[n] == "int" else "BIGINT"
+            # Without a digit before the point, the integer part is 0.
+            values.append(f"try_cast(regexp_replace({integer}, '^[+-]?$', '0') AS {kind}) AS {q('__num_' + n)}")
+    stage = stage.selectExpr("*", *values)
 
     final = []
     for n, k in fields.items():
-        tok, dec = q("__tok_" + n), q("__dec_" + n)
-        if k == "text":
-            final.append(f"CASE WHEN startswith({tok}, '\"') THEN {dec} END AS {q(n)}")
+        if n not in numeric:
+            final.append(f"{q('__text_' + n)} AS {q(n)}")
             continue
-        if k == "string":
-            # The parser would rewrite a number (1.50 as 1.5).
-            final.append(f"CASE WHEN {tok} rlike '^-?[0-9]' THEN {tok} ELSE {dec} END AS {q(n)}")
-            continue
-        isnum = f"coalesce({q('__isnum_' + n)}, false)"
-        exponent = f"coalesce(try_cast(nullif({q('__exp_' + n)}, '') AS INT), 0)"
-        frac = q("__frac_" + n)
-        missing = f"({tok} IS NULL OR {tok} = 'null')"
-        # The token is trusted only when it is this field's own text: it holds
-        # the parsed value (commas aside, as Spark's reader drops them).
-        own = f"coalesce(try_cast(regexp_replace({q('__num_' + n)}, ',', '') AS {WIDE_SQL}) = CAST({dec} AS {WIDE_SQL}), false)"
-        # A quoted number must be a plain number: "1,5" is not 15.
-        strict = f"NOT (coalesce(startswith({tok}, '\"'), false) AND NOT {isnum} AND {own})"
+        number, t = q("__num_" + n), q("__type_" + n)
+        final.append(f"{number} AS {q(n)}")
         if k == "amount":
-            needed = f"(length(regexp_replace({frac}, '0+$', '')) - {exponent})"
-            fits = f"({dec} IS NOT NULL AND {strict} AND NOT ({isnum} AND {own} AND {needed} > {MAX_FRACTION_DIGITS}))"
-            final.append(f"CASE WHEN {fits} THEN {dec} END AS {q(n)}")
-            final.append(f"CASE WHEN {isnum} AND {own} THEN length({frac}) - {exponent} END AS {q(n + '__scale')}")
-        else:
-            kind = "INT" if k == "int" else "BIGINT"
-            num = q("__num_" + n)
-            # A plain number is cut in its text: the parsed one is rounded to 18 places.
-            plain = f"{isnum} AND {q('__exp_' + n)} = '' AND {num} rlike '^[+-]?[0-9]'"
-            as_int = f"CASE WHEN {plain} AND {dec} IS NOT NULL THEN try_cast(regexp_extract({num}, '^([+-]?[0-9]+)', 1) AS {kind}) ELSE try_cast({dec} AS {kind}) END"
-            fits = f"({as_int} IS NOT NULL AND {strict})"
-            final.append(f"CASE WHEN {fits} THEN {as_int} END AS {q(n)}")
-        final.append(
-            f"CASE WHEN {fits} THEN 'ok' WHEN {dec} IS NULL AND {missing} THEN 'missing' ELSE 'bad' END AS {q(n + '__state')}"
-        )
+            final.append(f"length({q('__frac_' + n)}) - {q('__exp_' + n)} AS {q(n + '__scale')}")
+        final.append(f"CASE WHEN {number} IS NOT NULL THEN 'ok' WHEN {t} IS NULL OR {t} = 'VOID' THEN 'missing' ELSE 'bad' END AS {q(n + '__state')}")
     stage = stage.selectExpr("*", *final)
     added = [c for c in stage.columns if c not in df.columns and not c.startswith("__")]
     return with_barrier(stage.select(*[q(c) for c in df.columns + added]), added)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.json_values import is_object_sql
 from ledgerflow.functions.times import utc_hour, utc_minute
 from ledgerflow.sources.topics import distinct_messages
 
@@ -32,7 +33,7 @@ def resent_object_bodies(messages: DataFrame) -> DataFrame:
     """
     objects = distinct_messages(
         messages.select("msg_id", "topic", "partition", "offset", "timestamp", "value")
-    ).filter(F.json_object_keys("value").isNotNull())
+    ).filter(is_object_sql("value"))
     keyed = objects.select(
         "topic", F.sha2("value", 256).alias("_digest"), F.octet_length("value").alias("_len"),
         F.struct("timestamp", "partition", "offset", "msg_id").alias("_pos"),

@@ -49,7 +49,7 @@ NOT_OBJECT = "body is not a JSON object"
 GRID_AMOUNTS = ["oriAmount", "coinAmount", "profitCoin", "extractedCoin", "coinFee", "goodsFee"]
 GRID_FIELDS = {
     "id": "long", "address": "string", "coin": "string", "goods": "string", "status": "int",
-    "createdAt": "string", "endTime": "string", "updatedAt": "string",
+    "createdAt": "json", "endTime": "json", "updatedAt": "json",
     **{name: "amount" for name in GRID_AMOUNTS},
 }
 

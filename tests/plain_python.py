@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 import decimal
@@ -21,7 +20,6 @@ import pyarrow.parquet as pq
 decimal.getcontext().prec = 100
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-STRICT_NUMBER = re.compile(r"^[+-]?([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$")
 BAD = object()
 LIMIT = Decimal(10) ** 18
 GAS_CODES = {600, 700, 1000, 1200, 1300}
@@ -57,8 +55,11 @@ def number(v):
         return BAD
     if isinstance(v, Decimal):
         return v
-    if isinstance(v, str) and STRICT_NUMBER.match(v) and re.search(r"[0-9]", v):
-        return Decimal(v)
+    if isinstance(v, str) and v and set(v) <= set("0123456789+-.eE"):
+        try:
+            return Decimal(v)
+        except decimal.InvalidOperation:
+            return BAD
     return BAD
 
 

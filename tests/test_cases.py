@@ -20,11 +20,11 @@ ADDRESS = "0x" + "ab" * 20
 
 # The grid snapshot a producer sends, reduced to the fields the job reads.
 GRID_SAMPLE = {
-    "id": 1674608898074177538, "address": ADDRESS, "coin": "USDT", "goods": "BETH",
-    "coinFee": "@0", "goodsFee": "@0.00001288428701234", "oriAmount": "@1E+2", "coinAmount": "@2E+1",
+    "id": 7300000000000000042, "address": ADDRESS, "coin": "USDT", "goods": "SOL",
+    "coinFee": "@0", "goodsFee": "@0.00000731904466102", "oriAmount": "@3E+2", "coinAmount": "@7E+1",
     "profitCoin": "@0", "extractedCoin": "@0", "status": 300, "endTime": None,
-    "createdAt": {"year": 2023, "monthValue": 6, "dayOfMonth": 30, "hour": 2, "minute": 40, "second": 48,
-                  "nano": 0, "dayOfYear": 181, "month": "JUNE", "dayOfWeek": "FRIDAY",
+    "createdAt": {"year": 2024, "monthValue": 11, "dayOfMonth": 5, "hour": 17, "minute": 8, "second": 26,
+                  "nano": 0, "dayOfYear": 310, "month": "NOVEMBER", "dayOfWeek": "TUESDAY",
                   "chronology": {"calendarType": "iso8601", "id": "ISO"}},
 }
 
@@ -56,28 +56,28 @@ def grid_case(spark, scratch, **changes):
 
 def test_grid_sample(spark, scratch):
     [r] = grid_case(spark, scratch)
-    assert r.id == "200_1674608898074177538"
+    assert r.id == "200_7300000000000000042"
     assert (r.type, r.addressType, r.status) == (200, 100, 300)
-    assert (r.oriCoinAmount, r.aviCoinAmount, r.unsoldCoinAmount, r.cumulativeUsageAmount) == ("100", "0", "20", "80")
-    assert r.fees == {"USDT": "0", "BETH": "0.00001288428701234"}
+    assert (r.oriCoinAmount, r.aviCoinAmount, r.unsoldCoinAmount, r.cumulativeUsageAmount) == ("300", "0", "70", "230")
+    assert r.fees == {"USDT": "0", "SOL": "0.00000731904466102"}
     assert r.endTime is None
 
 
 def test_grid_differences_keep_the_largest_scale(spark, scratch):
     [r] = grid_case(spark, scratch, profitCoin="@1.50", extractedCoin="@2")
-    assert (r.aviCoinAmount, r.unsoldCoinAmount, r.cumulativeUsageAmount) == ("-0.50", "18.50", "81.50")
+    assert (r.aviCoinAmount, r.unsoldCoinAmount, r.cumulativeUsageAmount) == ("-0.50", "68.50", "231.50")
     [r] = grid_case(spark, scratch, profitCoin="@0.000000000000000001")
-    assert (r.unsoldCoinAmount, r.cumulativeUsageAmount) == ("19.999999999999999999", "80.000000000000000001")
+    assert (r.unsoldCoinAmount, r.cumulativeUsageAmount) == ("69.999999999999999999", "230.000000000000000001")
 
 
 def test_grid_goods_equal_to_coin_overwrites_the_fee(spark, scratch):
     [r] = grid_case(spark, scratch, goods="USDT")
-    assert r.fees == {"USDT": "0.00001288428701234"}
+    assert r.fees == {"USDT": "0.00000731904466102"}
 
 
 def test_grid_start_time_in_three_forms(spark, scratch):
-    want = datetime(2023, 6, 30, 2, 40, 48, tzinfo=timezone.utc)
-    for created in (GRID_SAMPLE["createdAt"], 1688092848000, "1688092848000", "2023-06-30 02:40:48"):
+    want = datetime(2024, 11, 5, 17, 8, 26, tzinfo=timezone.utc)
+    for created in (GRID_SAMPLE["createdAt"], 1730826506000, "1730826506000", "2024-11-05 17:08:26"):
         write_topic(spark, scratch, "grid_msgs", "BI_GRID", [body({**GRID_SAMPLE, "createdAt": created})])
         [r] = strategy.flexible_times(spark, scratch).select(F.unix_millis("created_at").alias("ms")).collect()
         assert r.ms == int(want.timestamp() * 1000)
@@ -140,7 +140,7 @@ def test_sliding_windows_keep_zero_sums(spark, scratch):
 
 def test_whole_record_replacement(spark, scratch):
     base = {**GRID_SAMPLE, "id": 7}
-    first = body({**base, "status": 100, "endTime": 1688092848000, "goods": "BTC"})
+    first = body({**base, "status": 100, "endTime": 1730826506000, "goods": "BTC"})
     third = body({**base, "status": 300, "endTime": None, "goods": "ETH"})
     write_topic(spark, scratch, "grid_msgs", "BI_GRID", [first, third, first])
     hoard = {"id": "7", "createdTime": 1704067200123, "amount": 1, "remainAmount": 1, "notTradedAmount": 1,
@@ -149,11 +149,11 @@ def test_whole_record_replacement(spark, scratch):
     # The repeated first snapshot lands later, so it wins: the state follows position, not content.
     state = {r.id: r for r in strategy.strategy_current_state(spark, scratch).collect()}
     assert set(state) == {"200_7", "100_7"}
-    assert state["200_7"].status == 100 and state["200_7"].fees == {"USDT": "0", "BTC": "0.00001288428701234"}
+    assert state["200_7"].status == 100 and state["200_7"].fees == {"USDT": "0", "BTC": "0.00000731904466102"}
     write_topic(spark, scratch, "grid_msgs", "BI_GRID", [first, third])
     state = {r.id: r for r in strategy.strategy_current_state(spark, scratch).collect()}
     assert state["200_7"].status == 300 and state["200_7"].endTime is None
-    assert state["200_7"].fees == {"USDT": "0", "ETH": "0.00001288428701234"}
+    assert state["200_7"].fees == {"USDT": "0", "ETH": "0.00000731904466102"}
 
 
 def test_chain_log_routing_codes(spark, scratch):
@@ -211,7 +211,7 @@ def test_only_top_level_fields_count(spark):
 
 def test_only_whole_json_objects_are_objects(spark):
     good = ['{}', ' {"a":1}\n', '{"a":1,"a":2,"b":3}', '{"a":{"b":[{}]}}']
-    bad = ['{"a":1} junk', "{'a':1}", '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":NaN}', "[{}]", "null", "", '{"a":1']
+    bad = ['{"a":1} junk', "{'a':1}", '{"a":1}],"b":[{"a":1}', '{"a":1}],0] junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":NaN}', "[{}]", "null", "", '{"a":1']
     assert [_parsed(spark, body, {"a": "int"})["is_object"] for body in good + bad] == [True] * len(good) + [False] * len(bad)
 
 
@@ -220,3 +220,41 @@ def test_very_long_strings_are_read(spark):
     for kind in ("amount", "int", "text", "string"):
         row = _parsed(spark, f'{{"a":"{text}","b":2.50,"c":{{"d":"{text}"}}}}', {"a": kind, "b": "amount"})
         assert row["b__scale"] == 2 and row["is_object"]
+
+
+def test_fields_are_told_apart_at_any_depth(spark):
+    # Made-up bodies whose nested objects repeat the names of top-level fields.
+    deep = '{"x":[' * 200 + '{"function":5,"profit":1,"orderNo":7}' + "]}" * 200
+    assert _parsed(spark, f'{{"function":1200,"d":{deep}}}', {"function": "int"})["function"] == 1200
+    assert _parsed(spark, f'{{"d":{deep},"profit":null}}', {"profit": "amount"})["profit__state"] == "missing"
+    assert _parsed(spark, f'{{"orderNo":"A-1","d":{deep}}}', {"orderNo": "text"})["orderNo"] == "A-1"
+
+
+def test_field_names_may_hold_escapes(spark):
+    row = _parsed(spark, '{"ori\\u0041mount":1.50,"\\u006frderNo":"A-1"}', {"oriAmount": "amount", "orderNo": "text"})
+    assert (row["oriAmount__scale"], row["orderNo"]) == (2, "A-1")
+
+
+def test_numbers_of_every_form(spark):
+    amounts = {
+        "-12.34e1": ("-123.4", 1), '".5"': ("0.5", 1), "1E+2": ("100", -2), "100E-20": ("1E-18", 20), "0E-30": ("0", 30),
+        "1E+999999999": None, "2E-999999999": None, '"1,5"': None, '" 2 "': None, "true": None, "[1]": None, '{"1":0}': None, '""': None,
+    }
+    for text, want in amounts.items():
+        row = _parsed(spark, f'{{"a":{text}}}', {"a": "amount"})
+        assert (row["a"], row.asDict().get("a__scale")) == (Decimal(want[0]), want[1]) if want else (row["a"], row["a__state"]) == (None, "bad"), text
+    integers = {"-12.34e1": -123, "-12.34e-2": 0, "12.9999999999999999999999e2": 1299, '"007"': 7, '".5"': 0, "9223372036854775808": None, "1E+400": None}
+    for text, whole in integers.items():
+        assert _parsed(spark, f'{{"a":{text}}}', {"a": "long"})["a"] == whole, text
+
+
+def test_nested_values_keep_their_text(spark):
+    nested = '{"b":1.50,"a":[2,"x{\\"5\\":0}"]}'
+    assert _parsed(spark, f'{{"address":{nested}}}', {"address": "string"})["address"] == nested
+
+
+def test_only_whole_objects_are_listed_as_resent(spark, scratch):
+    from ledgerflow.operators.quality import resent_object_bodies
+
+    write_topic(spark, scratch, "profit_msgs", "BI_PROFIT", ['{"a":1}'] * 2 + ['{"a":1} junk'] * 2 + ["{'a':1}"] * 2)
+    assert [r.sends for r in resent_object_bodies(spark.read.parquet(os.path.join(scratch, "profit_msgs.parquet"))).collect()] == [2]
