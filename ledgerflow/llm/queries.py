@@ -12,12 +12,14 @@ from ledgerflow.llm.embedding_dedup import embedding_duplicates
 from ledgerflow.llm.html_text import main_text
 from ledgerflow.llm.jaccard_join import jaccard_join
 from ledgerflow.llm.language_id import predict_language, train_language_model
+from ledgerflow.llm.license_scan import scan_licenses
 from ledgerflow.llm.line_dedup import delete_repeated_lines
 from ledgerflow.llm.mixing import mix_copies
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_rules import quality_measures
 from ledgerflow.llm.secret_scan import labelled_findings, scan_secrets, train
 from ledgerflow.llm.token_files import read_token_files, write_token_files
+from ledgerflow.llm.whitening import whiten
 from ledgerflow.session import ensure_checkpoint_dir
 
 
@@ -95,3 +97,13 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file())
     found = read_token_files(spark, path)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight components of greatest variance, scaled to unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
