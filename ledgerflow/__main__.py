@@ -9,7 +9,7 @@ Examples::
     python -m ledgerflow strategy --grid /lake/topics/BI_GRID --hoarding /lake/topics/BI-HOARDING \\
         --log /lake/bi/strategy_log --state /lake/bi/strategy --rejects /lake/rejects/strategy --checkpoint /ckpt/strategy
     python -m ledgerflow profit --source /lake/topics/BI_PROFIT --alerts /lake/topics/SYSTEM_PROFIT_SLID \\
-        --rejects /lake/rejects/profit --rows /lake/bi/profit --late /lake/bi/profit_late --checkpoint /ckpt/profit
+        --rejects /lake/rejects/profit --sums /lake/bi/profit_sums --late /lake/bi/profit_late --checkpoint /ckpt/profit
     python -m ledgerflow landing --source /lake/topics/BI-RECHARGE --table /lake/raw/recharge \\
         --body-field radmon --checkpoint /ckpt/raw_recharge
     python -m ledgerflow report profit.sliding_profit --tables /lake/landed --out /lake/reports/sliding_profit
@@ -60,9 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     strategy = job("strategy", "log", "state", "rejects")
     strategy.add_argument("--grid")
     strategy.add_argument("--hoarding")
-    profit = job("profit", "source", "alerts", "rejects", "rows", "late")
+    profit = job("profit", "source", "alerts", "rejects", "sums", "late")
     profit.add_argument("--allowed-lateness", default="1 hour")
-    job("profit-live", "source", "alerts", "rejects", "rows", "late")
+    job("profit-live", "source", "alerts", "rejects", "sums", "late")
     landing = job("landing", "source", "table")
     landing.add_argument("--body-field", help="store only the raw body in this field (e.g. radmon)")
     report = sub.add_parser("report", help="write a batch report: MODULE.FUNCTION of ledgerflow.plans")
@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "landing":
         query = jobs.landing_job(spark, args.source, args.table, args.checkpoint, args.body_field, t, **common)
     else:
-        tables = jobs.ProfitTables(args.alerts, args.rejects, args.rows, args.late)
+        tables = jobs.ProfitTables(args.alerts, args.rejects, args.sums, args.late)
         if args.command == "profit":
             query = jobs.profit_job(spark, args.source, tables, args.checkpoint, t, args.allowed_lateness, **common)
         else:

@@ -95,14 +95,26 @@ def assign_windows(rows: DataFrame, time_col: str = "timestamp", length: str = W
 def window_sums(valid: DataFrame, time_col: str = "timestamp", length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Exact profit per ``(address, window)`` holding at least one row; zero sums stay.
 
-    Rows are summed per address and slide (a minute) first, and only those sums, at
-    most 1,440 a day for any address, are spread over their ten windows. They are
-    spread after they have been brought together by address, so no window sum is
-    shuffled. ``length`` is a multiple of ``slide``.
+    ``length`` is a multiple of ``slide``.
     """
-    slides = valid.groupBy("address", F.window(time_col, slide).start.alias("slide")).agg(F.sum("profit").alias("profit"))
-    starts = _window_starts("slide", length, slide)
-    spread = slides.repartition("address").select("address", "profit", F.explode(starts).alias("window_start"))
+    return windows_of_slides(slide_sums(valid, time_col, slide), length, slide)
+
+
+def slide_sums(valid: DataFrame, time_col: str = "timestamp", slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Exact profit and messages per address and slide (a minute, named by its ``start``)."""
+    return valid.groupBy("address", F.window(time_col, slide).start.alias("start")).agg(
+        F.sum("profit").cast(SUM_TYPE).alias("profit"), F.count(F.lit(1)).alias("messages")
+    )
+
+
+def windows_of_slides(sums: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Window sums from :func:`slide_sums`, of which an address has at most 1,440 a day.
+
+    They are spread over their ten windows after they have been brought together by
+    address, so no window sum is shuffled.
+    """
+    starts = _window_starts("start", length, slide)
+    spread = sums.repartition("address").select("address", "profit", F.explode(starts).alias("window_start"))
     sums = spread.groupBy("address", "window_start").agg(F.sum("profit").cast(SUM_TYPE).alias("profit"))
     return sums.select("address", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {length}")).alias("window_end"), "profit")
 

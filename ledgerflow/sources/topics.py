@@ -63,10 +63,16 @@ GAS_ALERT_TOPIC = "SYSTEM_CHAIN_GAS"
 
 @dataclass(frozen=True)
 class Storage:
-    """Format and options by which Spark reads or writes the files of a topic or table."""
+    """Format and options by which Spark reads or writes a topic or table.
+
+    Files need a path. A source without one, such as a broker, brings its own schema:
+    ``columns`` then gives the SQL for each envelope column over the source's own
+    columns (``{"value": "CAST(value AS STRING)", "timestamp": "timestamp", ...}``).
+    """
 
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def configure(self, reader_or_writer):
         """Sets format and options. Text formats would otherwise cut timestamps to milliseconds."""
@@ -76,6 +82,14 @@ class Storage:
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         return self.configure(spark.read).schema(schema).load(path)
 
+    def messages(self, reader, path: str | None = None) -> DataFrame:
+        """Messages with their envelope from a reader of a batch or of a stream."""
+        reader = self.configure(reader)
+        if not self.columns:
+            return reader.schema(ENVELOPE).load(path)
+        loaded = reader.load(path) if path else reader.load()
+        return loaded.selectExpr(*[f"CAST({self.columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ENVELOPE.fields])
+
 
 PARQUET = Storage()
 
@@ -96,13 +110,13 @@ def _allow_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, storage: Storage = PARQUET) -> DataFrame:
-    """Streaming read of a landed topic (a folder or glob of files)."""
+def stream_topic(spark: SparkSession, path: str | None, max_files_per_trigger: int | None = None, storage: Storage = PARQUET) -> DataFrame:
+    """Streaming read of a topic: a folder or glob of files, or a source without a path."""
     _allow_repeated_fields(spark)
-    reader = storage.configure(spark.readStream).schema(ENVELOPE)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return storage.messages(reader, path)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

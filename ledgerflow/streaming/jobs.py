@@ -23,27 +23,33 @@ outputs that a restart never duplicates:
   its whole envelope or as the raw body in a single text field, bad bodies
   included.
 
-Every job stores every message once, however late it or a copy of it arrives: each
-batch is compared with the rows already stored for the same days. ``stored`` and
-``target`` give the format and options of the files read and written.
+Every job stores every message once, however late it or a copy of it arrives: the
+ids of messages taken in are kept by day beside the checkpoint, and each batch is
+compared with those of its own days. ``stored`` and ``target`` give the format and
+options of what is read and written. A source that is no folder, such as a broker,
+has no path (``source=None``); messages go to a ``broker`` where one is given.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.times import utc_day
 from ledgerflow.operators import archive as archive_ops
 from ledgerflow.operators import chain_log as chain_ops
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.sources.topics import GAS_ALERT_TOPIC, PARQUET, PROFIT_ALERT_TOPIC, Storage, stream_topic
-from ledgerflow.streaming.sinks import batch_number, latest_batch, topic_message, unseen_messages, write_batch
+from ledgerflow.streaming.sinks import (
+    append_by_day, batch_number, latest_batch, read_days, record_messages, send_batch, topic_message, unseen_messages, write_batch,
+)
 
 REJECT_COLUMNS = ["msg_id", "topic", "partition", "offset", "timestamp", "value", "reject_reason"]
 
@@ -59,19 +65,24 @@ class Trigger:
         return writer.trigger(availableNow=True) if self.available_now else writer.trigger(processingTime=self.interval)
 
 
+def _ids(checkpoint: str) -> str:
+    """Where a job keeps the ids of the messages it has taken in."""
+    return os.path.join(checkpoint, "message_ids")
+
+
 def archive_job(
-    spark: SparkSession, source: str, archive_path: str, rejects_path: str, checkpoint: str,
+    spark: SparkSession, source: str | None, archive_path: str, rejects_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
     stored: Storage = PARQUET, target: Storage = PARQUET,
 ) -> StreamingQuery:
     """Archive JSON-object messages of one wallet topic; quarantine the rest."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path, target=target)
-        batch = archive_ops.flag_objects(fresh).persist()
+        batch = archive_ops.flag_objects(unseen_messages(batch, batch_id, _ids(checkpoint))).persist()
         write_batch(archive_ops.with_document(batch.filter("_object").drop("_object")), archive_path, batch_id, target)
         rejected = batch.filter("NOT _object").drop("_object").withColumn("reject_reason", F.lit(archive_ops.NOT_OBJECT))
         write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id, target)
+        record_messages(batch, batch_id, _ids(checkpoint))
         batch.unpersist()
 
     writer = stream_topic(spark, source, max_files, stored).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -79,21 +90,25 @@ def archive_job(
 
 
 def chain_log_job(
-    spark: SparkSession, source: str, archive_path: str, rejects_path: str, alerts_path: str, checkpoint: str,
+    spark: SparkSession, source: str | None, archive_path: str, rejects_path: str, alerts_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
-    stored: Storage = PARQUET, target: Storage = PARQUET,
+    stored: Storage = PARQUET, target: Storage = PARQUET, broker: Storage | None = None,
 ) -> StreamingQuery:
-    """Archive every chain-log object and forward gas-alert codes unchanged; one read."""
+    """Archive every chain-log object and forward gas-alert codes unchanged; one read.
+
+    With a ``broker``, ``alerts_path`` records what was sent to it.
+    """
     envelope = ["topic", "partition", "offset", "timestamp", "forwarded"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, archive_path, rejects_path, target=target)
+        fresh = unseen_messages(batch, batch_id, _ids(checkpoint))
         batch = chain_ops.typed_chain_logs(fresh, envelope, keep_value=True).persist()
         archived = batch.filter("is_object").select(*archive_ops.ARCHIVE_COLUMNS)
         write_batch(archive_ops.with_document(archived), archive_path, batch_id, target)
         rejected = batch.filter("NOT is_object").withColumn("reject_reason", F.lit(archive_ops.NOT_OBJECT))
         write_batch(rejected.select(*REJECT_COLUMNS), rejects_path, batch_id, target)
-        write_batch(topic_message(batch.filter("forwarded"), GAS_ALERT_TOPIC), alerts_path, batch_id, target)
+        send_batch(topic_message(batch.filter("forwarded"), GAS_ALERT_TOPIC), alerts_path, batch_id, target, broker)
+        record_messages(batch, batch_id, _ids(checkpoint))
         batch.unpersist()
 
     writer = stream_topic(spark, source, max_files, stored).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -124,7 +139,7 @@ def strategy_job(
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, log_path, rejects_path, target=target)
+        fresh = unseen_messages(batch, batch_id, _ids(checkpoint))
         batch = reduce(DataFrame.unionByName, [normalised(fresh, kind) for kind in sources]).persist()
         records = batch.filter("reject_reason IS NULL").drop("reject_reason", "value")
         write_batch(batch.filter("reject_reason IS NOT NULL").select(*REJECT_COLUMNS), rejects_path, batch_id, target)
@@ -132,6 +147,7 @@ def strategy_job(
         if (batch_id + 1) % compact_every == 0:
             table = _stored_records(spark, log_path, state_path, target, before=batch_id).unionByName(strategy_ops.with_fee_map(records.drop("msg_id")))
             write_batch(strategy_ops.latest_records(table).drop("updates"), state_path, batch_id, target)
+        record_messages(batch, batch_id, _ids(checkpoint))
         batch.unpersist()
 
     writer = topics.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -166,27 +182,42 @@ def read_strategy_state(spark: SparkSession, *tables: tuple[str, str], target: S
 class ProfitTables:
     """Where a profit job keeps its outputs.
 
-    ``alerts`` has the published messages, ``rejects`` the quarantined ones, ``rows``
-    every usable message, and ``late`` those that came after one of their windows had
-    been published.
+    ``alerts`` has the published messages, ``rejects`` the quarantined ones, ``sums``
+    the profit per address and slide of the windows (a minute), by day, and ``late``
+    the usable messages that came after one of their windows had been published.
     """
 
     alerts: str
     rejects: str
-    rows: str
+    sums: str
     late: str
 
 
+SUMS = "address string, start timestamp, profit decimal(38,18), messages long"
+
+
+def stored_sums(spark: SparkSession, root: str, first: datetime, last: datetime, before: int) -> DataFrame:
+    """Profit per address and slide that earlier batches stored for the days from ``first`` to ``last``."""
+    days = [first.date() + timedelta(n) for n in range((last.date() - first.date()).days + 1)]
+    return read_days(spark, root, days, SUMS, before)
+
+
+def _utc(micros: int) -> datetime:
+    return datetime.fromtimestamp(micros // 1_000_000, timezone.utc)
+
+
 def _publish_windows(
     messages: DataFrame, tables: ProfitTables, checkpoint: str, lateness: str, by_arrival: bool,
-    length: str, slide: str, target: Storage,
+    length: str, slide: str, target: Storage, broker: Storage | None,
 ):
     """Writer that publishes each window once, when ``clock`` passes its end by ``lateness``.
 
-    The clock is the greatest value of the column of that name so far. Every usable
-    message is stored, and a batch sums the windows that close with it from the
-    stored rows of their time span and its own. With ``by_arrival``, a message
-    counts at the clock of its batch instead of its own timestamp.
+    The clock is the greatest value of the column of that name so far. A batch adds
+    its messages up per address and slide and stores these sums. The windows that
+    close with it are formed from its own sums and the stored ones of their time span,
+    at most ten per address and window for each batch that had messages of that time.
+    With ``by_arrival``, a message counts at the clock of its batch instead of its own
+    timestamp.
     """
     clock_path = os.path.join(checkpoint, "clock")
 
@@ -201,40 +232,41 @@ def _publish_windows(
         closed = F.timestamp_micros(F.lit(clock)) - F.expr(f"INTERVAL {lateness}")
         closed_before = F.timestamp_micros(F.lit(before)) - F.expr(f"INTERVAL {lateness}") if last else F.lit(None).cast("timestamp")
 
-        real = batch.filter("msg_id IS NOT NULL").drop("clock")
-        fresh = unseen_messages(real, batch_id, tables.rows, tables.rejects, target=target)
+        fresh = unseen_messages(batch.filter("msg_id IS NOT NULL").drop("clock"), batch_id, _ids(checkpoint))
         classified = profit_ops.classify_profit(fresh).persist()
         event_time = F.timestamp_micros(F.lit(clock)) if by_arrival else F.col("timestamp")
         kept = classified.filter(F.col("outcome") == profit_ops.KEPT).select(
             "msg_id", "timestamp", event_time.alias("event_time"), "address", F.col("profit").cast("decimal(36,18)").alias("profit")
         )
-        rows = kept
-        if latest_batch(spark, tables.rows, before=batch_id) is not None:
-            stored = target.read(spark, tables.rows, kept.schema).filter(F.col("batch") < batch_id).drop("batch")
-            rows = kept.unionByName(stored)
+        sums = profit_ops.slide_sums(kept, "event_time", slide).persist()
+        parts = sums
         if last:
-            rows = rows.filter(F.col("event_time") >= closed_before - F.expr(f"INTERVAL {length}"))
-        sums = profit_ops.window_sums(rows.filter(F.col("event_time") < closed), "event_time", length, slide)
+            # The first window to close now started this long before the last clock.
+            since = spark.range(1).select(F.unix_micros(closed_before - F.expr(f"INTERVAL {length}"))).first()[0]
+            parts = sums.unionByName(stored_sums(spark, tables.sums, _utc(since), _utc(clock), batch_id))
+            parts = parts.filter(F.col("start") >= F.timestamp_micros(F.lit(since)) - F.expr(f"INTERVAL {slide}"))
+        windows = profit_ops.windows_of_slides(parts.filter(F.col("start") < closed), length, slide)
         due = F.col("window_end") <= closed
-        alerts = profit_ops.publish_messages(sums.filter(due & (F.col("window_end") > closed_before) if last else due), PROFIT_ALERT_TOPIC).persist()
+        alerts = profit_ops.publish_messages(windows.filter(due & (F.col("window_end") > closed_before) if last else due), PROFIT_ALERT_TOPIC).persist()
         # An idle batch leaves nothing behind; the next one starts from the same clock.
         if not (classified.isEmpty() and alerts.isEmpty()):
             write_batch(classified.filter(F.col("outcome") == profit_ops.REJECTED).select(*REJECT_COLUMNS), tables.rejects, batch_id, target)
             first_end = F.window("event_time", slide).end
             write_batch(kept.withColumn("first_end", first_end).filter(F.col("first_end") <= closed_before).drop("first_end"), tables.late, batch_id, target)
-            write_batch(kept, tables.rows, batch_id, target)
-            write_batch(alerts, tables.alerts, batch_id, target)
+            append_by_day(sums.withColumn("day", utc_day(F.col("start"))), tables.sums, batch_id)
+            send_batch(alerts, tables.alerts, batch_id, target, broker)
+            record_messages(classified, batch_id, _ids(checkpoint))
             write_batch(spark.range(1).select(F.lit(clock).alias("clock")), clock_path, batch_id)
-        alerts.unpersist()
-        classified.unpersist()
+        for used in (alerts, sums, classified):
+            used.unpersist()
 
     return messages.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint, "progress"))
 
 
 def profit_job(
-    spark: SparkSession, source: str, tables: ProfitTables, checkpoint: str,
+    spark: SparkSession, source: str | None, tables: ProfitTables, checkpoint: str,
     trigger: Trigger | None = None, allowed_lateness: str = "1 hour", max_files: int | None = None,
-    stored: Storage = PARQUET, target: Storage = PARQUET,
+    stored: Storage = PARQUET, target: Storage = PARQUET, broker: Storage | None = None,
 ) -> StreamingQuery:
     """Sliding profit by message time, published once per closed window.
 
@@ -242,15 +274,15 @@ def profit_job(
     """
     messages = stream_topic(spark, source, max_files, stored).withColumn("clock", F.col("timestamp"))
     writer = _publish_windows(
-        messages, tables, checkpoint, allowed_lateness, False, profit_ops.WINDOW_LENGTH, profit_ops.WINDOW_SLIDE, target
+        messages, tables, checkpoint, allowed_lateness, False, profit_ops.WINDOW_LENGTH, profit_ops.WINDOW_SLIDE, target, broker
     )
     return (trigger or Trigger()).apply(writer).start()
 
 
 def profit_live_job(
-    spark: SparkSession, source: str, tables: ProfitTables, checkpoint: str, trigger: Trigger | None = None,
+    spark: SparkSession, source: str | None, tables: ProfitTables, checkpoint: str, trigger: Trigger | None = None,
     max_files: int | None = None, length: str = profit_ops.WINDOW_LENGTH, slide: str = profit_ops.WINDOW_SLIDE,
-    stored: Storage = PARQUET, target: Storage = PARQUET,
+    stored: Storage = PARQUET, target: Storage = PARQUET, broker: Storage | None = None,
 ) -> StreamingQuery:
     """Sliding profit by processing time, closing windows on the wall clock.
 
@@ -260,12 +292,12 @@ def profit_live_job(
     topic = stream_topic(spark, source, max_files, stored)
     beats = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select("timestamp")
     messages = topic.unionByName(beats, allowMissingColumns=True).withColumn("clock", F.current_timestamp())
-    writer = _publish_windows(messages, tables, checkpoint, "0 seconds", True, length, slide, target)
+    writer = _publish_windows(messages, tables, checkpoint, "0 seconds", True, length, slide, target, broker)
     return (trigger or Trigger(available_now=False, interval="10 seconds")).apply(writer).start()
 
 
 def landing_job(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, body_field: str | None = None,
+    spark: SparkSession, source: str | None, table_path: str, checkpoint: str, body_field: str | None = None,
     trigger: Trigger | None = None, max_files: int | None = None,
     stored: Storage = PARQUET, target: Storage = PARQUET,
 ) -> StreamingQuery:
@@ -276,8 +308,10 @@ def landing_job(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, batch_id, table_path, target=target)
+        fresh = unseen_messages(batch, batch_id, _ids(checkpoint)).persist()
         write_batch(fresh.select("msg_id", F.col("value").alias(body_field)) if body_field else fresh, table_path, batch_id, target)
+        record_messages(fresh, batch_id, _ids(checkpoint))
+        fresh.unpersist()
 
     writer = stream_topic(spark, source, max_files, stored).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (trigger or Trigger()).apply(writer).start()

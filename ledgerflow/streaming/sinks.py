@@ -6,16 +6,21 @@ whose folder was already committed (it holds ``_SUCCESS``) is not written
 again, and after an attempt that failed halfway only the rows that it had not
 stored yet are added. Nothing is ever deleted.
 Readers read ``<table>`` as a whole (``batch`` becomes a partition column).
+
+What later batches must look up, such as the ids of messages taken in so far, lies
+in folders by day instead, so that a batch opens only the files of its own days.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.times import utc_day
 from ledgerflow.sources.topics import PARQUET, Storage
 
 
@@ -32,7 +37,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQU
     """
     path = batch_path(root, batch_id)
     fs, folder = _fs(df.sparkSession, path)
-    if fs.exists(folder.suffix("/_SUCCESS")):
+    if is_stored(df.sparkSession, root, batch_id):
         return
     if fs.exists(folder) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(folder)):
         stored = target.read(df.sparkSession, path, df.schema)
@@ -41,26 +46,60 @@ def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQU
     target.configure(df.write).mode("append").save(path)
 
 
-def unseen_messages(batch: DataFrame, batch_id: int, *roots: str, target: Storage = PARQUET) -> DataFrame:
-    """Each message of the batch once, without those that earlier batches stored.
+def is_stored(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether a micro-batch's output under ``root`` is complete."""
+    fs, folder = _fs(spark, batch_path(root, batch_id))
+    return fs.exists(folder.suffix("/_SUCCESS"))
+
+
+def send_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQUET, broker: Storage | None = None) -> None:
+    """Publish one micro-batch's messages and record them under ``root``.
+
+    Without a ``broker``, the record is itself the published topic. With one, which
+    needs no path, a batch is recorded once it has been sent, and a recorded batch is
+    never sent again. A stop between the two sends it once more.
+    """
+    if broker is None:
+        write_batch(df, root, batch_id, target)
+    elif not is_stored(df.sparkSession, root, batch_id):
+        df = df.persist()
+        broker.configure(df.write).mode("append").save()
+        write_batch(df, root, batch_id, target)
+        df.unpersist()
+
+
+def append_by_day(df: DataFrame, root: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to the folders of ``root`` for their ``day``. A retry may add them again."""
+    rows = df.withColumn("batch", F.lit(batch_id).cast("long"))
+    rows.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(root)
 
-    ``roots`` are the tables that together hold every message of the job. However
-    late a copy arrives, it has the timestamp of the first one, so only stored
-    rows of the batch's own days are read. The batch's own folders are left out: a
-    retry must see the same messages.
+
+def read_days(spark: SparkSession, root: str, days: Iterable[date], schema: str, before: int) -> DataFrame:
+    """Distinct rows that batches before ``before`` added to some day folders; no other folder is opened."""
+    fs, path = _fs(spark, root)
+    present = [f"{root}/day={day}" for day in sorted(set(days)) if fs.exists(path.suffix(f"/day={day}"))]
+    if not present:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, batch long").parquet(*present)
+    return stored.filter(F.col("batch") < before).distinct().drop("batch")
+
+
+def unseen_messages(batch: DataFrame, batch_id: int, index: str) -> DataFrame:
+    """Each message of the batch once, without those that earlier batches took in.
+
+    ``index`` has the ids taken in, by day (see :func:`record_messages`). However late
+    a copy arrives, it has the timestamp of the first one, so it is found under its
+    day. The batch's own ids are left out: a retry must see the same messages.
     """
-    spark = batch.sparkSession
     fresh = batch.dropDuplicates(["msg_id"])
-    days = [r["day"] for r in fresh.select(F.to_date("timestamp").alias("day")).distinct().collect() if r["day"]]
-    for root in roots:
-        if latest_batch(spark, root, before=batch_id) is None:
-            continue
-        # The timestamp reads as null where a table does not keep it.
-        stored = target.read(spark, root, "msg_id string, timestamp timestamp").filter(F.col("batch") < batch_id)
-        same_day = [(F.col("timestamp") >= F.lit(d)) & (F.col("timestamp") < F.date_add(F.lit(d), 1)) for d in days]
-        stored = stored.filter(reduce(Column.__or__, same_day, F.col("timestamp").isNull()))
-        fresh = fresh.join(stored.select("msg_id"), "msg_id", "left_anti")
-    return fresh.select(batch.columns)
+    days = [r["day"] for r in batch.select(utc_day(F.col("timestamp")).alias("day")).distinct().collect() if r["day"]]
+    seen = read_days(batch.sparkSession, index, days, "msg_id string", batch_id)
+    return fresh.join(seen, "msg_id", "left_anti").select(batch.columns)
+
+
+def record_messages(messages: DataFrame, batch_id: int, index: str) -> None:
+    """Note the ids of a batch's messages, after all of its outputs."""
+    append_by_day(messages.select("msg_id", utc_day(F.col("timestamp")).alias("day")), index, batch_id)
 
 
 def topic_message(df: DataFrame, topic: str) -> DataFrame:

@@ -120,12 +120,12 @@ def test_profit_job_keeps_rows_that_missed_a_window(spark, odd_dir, scratch):
     want = sorted(missed.join(kept, "msg_id").collect())
     tables, source = _profit_tables(scratch), os.path.join(scratch, "topic")
     _replay(spark, [late, early], source, lambda: jobs.profit_job(spark, source, tables, os.path.join(scratch, "ckpt")))
-    assert sorted(spark.read.parquet(tables.rows).select("msg_id").collect()) == sorted(kept.collect())
+    assert spark.read.parquet(tables.sums).agg(F.sum("messages")).first()[0] == kept.count()
     assert want and sorted(spark.read.parquet(tables.late).select("msg_id").collect()) == want
 
 
 def _profit_tables(scratch: str) -> jobs.ProfitTables:
-    return jobs.ProfitTables(*(os.path.join(scratch, n) for n in ("alerts", "rejects", "rows", "late")))
+    return jobs.ProfitTables(*(os.path.join(scratch, n) for n in ("alerts", "rejects", "sums", "late")))
 
 
 def test_live_profit_closes_windows_on_an_idle_topic(spark, scratch):
