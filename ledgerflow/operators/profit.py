@@ -284,6 +284,35 @@ def window_alarms(sums: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
+def window_moments(windows: DataFrame) -> DataFrame:
+    """What is known of each address's windows that start on a ``day``: how many, their
+    mean, the sum of squared deviations from it, and the lowest and highest profit.
+
+    These merge: :func:`merged_baselines` needs no window again.
+    """
+    amount = F.col("profit").cast("double")
+    # The mean of equal values is that value, without the rounding of their sum.
+    mean = F.when(F.min(amount) == F.max(amount), F.min(amount)).otherwise(F.avg(amount))
+    return windows.groupBy("address", utc_day(F.col("window_start")).alias("day")).agg(
+        F.count(F.lit(1)).alias("windows"), mean.alias("mean"), (F.var_pop(amount) * F.count(F.lit(1))).alias("squares"),
+        F.min(amount).alias("lowest"), F.max(amount).alias("highest"),
+    )
+
+
+def merged_baselines(moments: DataFrame) -> DataFrame:
+    """Each address's mean window profit and its population standard deviation, over all its days.
+
+    Equal means merge without rounding, so windows that are all equal keep a deviation of 0.
+    """
+    merge = """aggregate(parts, named_struct('windows', 0L, 'mean', 0D, 'squares', 0D), (a, b) -> named_struct(
+        'windows', a.windows + b.windows,
+        'mean', if(a.windows = 0, b.mean, a.mean + (b.mean - a.mean) * b.windows / (a.windows + b.windows)),
+        'squares', a.squares + b.squares + if(a.windows = 0, 0D, pow(b.mean - a.mean, 2) * a.windows * b.windows / (a.windows + b.windows))))"""
+    parts = F.sort_array(F.collect_list(F.struct("day", "windows", "mean", "squares"))).alias("parts")
+    merged = moments.groupBy("address").agg(parts).select("address", F.expr(merge).alias("b"))
+    return merged.select("address", F.col("b.windows").alias("windows"), F.col("b.mean").alias("mean_profit"), F.sqrt(F.col("b.squares") / F.col("b.windows")).alias("spread"))
+
+
 def message_strategies(messages: DataFrame, log: DataFrame) -> DataFrame:
     """Each kept profit message naming a strategy, with the strategy's type and status when it was sent."""
     classified = classify_profit(messages, extra={"strategyId": "text"})

@@ -29,11 +29,11 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQUET) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQUET, key: list[str] | None = None) -> None:
     """Store one micro-batch's rows under ``root``, each once however often it is retried.
 
-    Rows stored by an earlier attempt are told by their message or record id, or
-    else by all their columns, counting repeats.
+    Rows stored by an earlier attempt are told by ``key``, by default their message or
+    record id, or else by all their columns, counting repeats.
     """
     path = batch_path(root, batch_id)
     fs, folder = _fs(df.sparkSession, path)
@@ -41,7 +41,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQU
         return
     if fs.exists(folder) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(folder)):
         stored = target.read(df.sparkSession, path, df.schema)
-        key = next((c for c in ("msg_id", "id") if c in df.columns), None)
+        key = key or [c for c in ("msg_id", "id") if c in df.columns][:1]
         df = df.join(stored.select(key), key, "left_anti").select(df.columns) if key else df.exceptAll(stored)
     target.configure(df.write).mode("append").save(path)
 
@@ -52,19 +52,21 @@ def is_stored(spark: SparkSession, root: str, batch_id: int) -> bool:
     return fs.exists(folder.suffix("/_SUCCESS"))
 
 
-def send_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQUET, broker: Storage | None = None) -> None:
-    """Publish one micro-batch's messages and record them under ``root``.
+def send_batch(
+    df: DataFrame, root: str, batch_id: int, target: Storage = PARQUET, broker: Storage | None = None, key: list[str] | None = None
+) -> None:
+    """Publish one micro-batch's messages (``topic``, ``tag``, ``value``) and record them, with all columns, under ``root``.
 
     Without a ``broker``, the record is itself the published topic. With one, which
     needs no path, a batch is recorded once it has been sent, and a recorded batch is
     never sent again. A stop between the two sends it once more.
     """
     if broker is None:
-        write_batch(df, root, batch_id, target)
+        write_batch(df, root, batch_id, target, key)
     elif not is_stored(df.sparkSession, root, batch_id):
         df = df.persist()
-        broker.configure(df.write).mode("append").save()
-        write_batch(df, root, batch_id, target)
+        broker.configure(df.select("topic", "tag", "value").write).mode("append").save()
+        write_batch(df, root, batch_id, target, key)
         df.unpersist()
 
 
