@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -72,3 +72,22 @@ def activity(sources: dict[str, DataFrame], strategies: DataFrame) -> DataFrame:
         F.sum("strategies").cast("long").alias("strategies"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
     )
+
+
+def sessions(mentions: DataFrame, idle: str = "30 minutes") -> DataFrame:
+    """Each address's activity, split where it pauses for more than ``idle``.
+
+    ``mentions`` has one row per message: ``address``, ``timestamp``, ``topic``. Messages
+    within one span of the idle time belong together, so each such span is reduced to
+    one row first, and a busy address has few rows to order.
+    """
+    spans = mentions.filter(F.col("address").isNotNull()).groupBy("address", F.window("timestamp", idle).start.alias("span")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"), F.collect_set("topic").alias("topics")
+    )
+    order = Window.partitionBy("address").orderBy("span")
+    new = F.coalesce(F.col("first") > F.lag("last").over(order) + F.expr(f"INTERVAL {idle}"), F.lit(True))
+    numbered = spans.withColumn("new", new.cast("int")).withColumn("session", F.sum("new").over(order))
+    return numbered.groupBy("address", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("messages"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("topics")))).cast("long").alias("topics"),
+    ).drop("session")

@@ -10,7 +10,7 @@ document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_values import is_object_sql, with_barrier
@@ -91,3 +91,24 @@ def raw_landing(messages: DataFrame, field: str = "radmon") -> DataFrame:
 def envelope_only(messages: DataFrame) -> DataFrame:
     """Distinct messages with the envelope unchanged."""
     return distinct_messages(messages.select(*ENVELOPE_COLUMNS))
+
+
+# An address has 40 hex digits after 0x, a transaction hash 64.
+IDENTIFIER = "0x(?:[0-9a-fA-F]{64}|[0-9a-fA-F]{40})(?![0-9a-fA-F])"
+
+
+def with_pseudonyms(text: str, secret: str) -> Column:
+    """The column ``text`` with each address and transaction hash replaced by digits of a keyed digest.
+
+    Letter case does not matter: all spellings of an address get the same pseudonym.
+    """
+    found = F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))
+    digits = lambda i: F.substring(F.sha2(F.concat(F.lit(secret), F.lower(i)), 256), F.lit(1), F.length(i) - 2)
+    between = F.split(text, IDENTIFIER, -1)
+    return F.array_join(F.zip_with(between, found, lambda b, i: F.concat(b, F.coalesce(F.concat(F.lit("0x"), digits(i)), F.lit("")))), "")
+
+
+def pseudonymous_objects(messages: DataFrame, secret: str) -> DataFrame:
+    """Distinct JSON-object messages without their keys, identifiers in the body replaced."""
+    objects = messages.select(*ARCHIVE_COLUMNS).filter(is_object_sql("value"))
+    return distinct_messages(objects.withColumn("value", with_pseudonyms("value", secret)))

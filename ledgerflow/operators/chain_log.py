@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_values import keep_where, parse_fields
 from ledgerflow.functions.times import utc_day, utc_hour
+from ledgerflow.operators.ordered import lower_medians
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import distinct_messages
 
 # Function codes whose chain logs are forwarded to the gas-alert topic.
@@ -130,3 +132,24 @@ def unique_log_events(typed: DataFrame) -> DataFrame:
     return kept.groupBy("tx_hash", "log_index").agg(first.alias("first"), F.count(F.lit(1)).alias("copies")).select(
         "tx_hash", "log_index", F.col("first.msg_id").alias("msg_id"), "copies"
     )
+
+
+def gas_price_outliers(messages: DataFrame, factor: float = 10) -> DataFrame:
+    """Transactions whose gas price is more than ``factor`` times what was usual on their chain the day before.
+
+    A transaction counts once, by its first message that names a hash, a chain and an
+    exact price. The usual price is the median of the chain's transactions of a day.
+    """
+    parsed = parse_fields(messages.select(*ENVELOPE, "value"), {"txHash": "text", "chainId": "long", "gasPrice": "amount"})
+    usable = F.col("is_object") & F.col("txHash").isNotNull() & F.col("chainId").isNotNull() & F.col("gasPrice").isNotNull()
+    priced = keep_where(parsed, usable, [
+        F.col("chainId").alias("chain_id"), F.col("txHash").alias("tx_hash"), F.struct("timestamp", "partition", "offset", "msg_id", "gasPrice").alias("first")
+    ])
+    first = priced.groupBy("chain_id", "tx_hash").agg(F.min("first").alias("first"))
+    transactions = checkpointed(first.select(
+        "chain_id", "tx_hash", "first.msg_id", "first.timestamp", F.col("first.gasPrice").alias("gas_price"), utc_day(F.col("first.timestamp")).alias("day")
+    ))
+    usual = lower_medians(transactions, ["chain_id", "day"], "gas_price", "usual_price").withColumn("day", F.date_add("day", 1))
+    times = F.lit(str(factor)).cast("decimal(18,6)")
+    alerts = transactions.join(usual, ["chain_id", "day"]).filter(F.col("gas_price") / times > F.col("usual_price"))
+    return alerts.select("chain_id", "tx_hash", "msg_id", "timestamp", "gas_price", "usual_price")

@@ -85,3 +85,22 @@ def with_arrival(messages: DataFrame, chunk: int = 100_000) -> DataFrame:
     upto = Window.partitionBy("partition", "_chunk").orderBy("offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     joined = staged.withColumn("_inside", F.max("timestamp").over(upto)).join(carried, ["partition", "_chunk"])
     return joined.withColumn("arrival", F.greatest("_inside", "_carried")).select(*messages.columns, "arrival")
+
+
+def lower_medians(rows: DataFrame, keys: list[str], value: str, median: str) -> DataFrame:
+    """The exact median of ``value`` per key; of two middle values, the lower one.
+
+    A sketch narrows each key's median down to a thousandth of its rows or so. Only
+    those are ordered, and the rest are counted, so no task orders a busy key whole.
+    """
+    near = F.col(value).cast("double")
+    bounds = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(near, [0.499, 0.501], 10_000).alias("_b"))
+    joined = rows.select(*keys, F.col(value).alias(median), near.alias("_near")).join(bounds, keys)
+    inside = (F.col("_near") >= F.col("_b")[0]) & (F.col("_near") <= F.col("_b")[1])
+    counted = joined.filter(F.col("_near") <= F.col("_b")[1]).groupBy(*keys, F.when(inside, F.col(median)).alias(median)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_n").alias("_n")
+    )
+    upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.col(median).asc_nulls_first()))
+    middle = F.ceil(F.col("_n") / 2)
+    found = counted.withColumn("_upto", upto).filter((F.col("_upto") >= middle) & (F.col("_upto") - F.col("_rows") < middle))
+    return found.select(*keys, median)

@@ -61,6 +61,11 @@ def chain_log_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unique_log_events(ops.typed_chain_logs(_messages(spark, tables_dir), columns))
 
 
+def gas_price_alerts(spark: SparkSession, tables_dir: str, factor: float = 10) -> DataFrame:
+    """Transactions that paid more than ``factor`` times the usual gas price of the day before."""
+    return ops.gas_price_outliers(_messages(spark, tables_dir), factor)
+
+
 # Reference SQL (DuckDB, over views named like the topic tables): the selected
 # gas-alert messages, with the function code truncated toward zero.
 GAS_FILTER_SQL = """

@@ -15,7 +15,7 @@ from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.operators import wallet as ops
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.topics import (
-    CHAIN_LOG, GRID, HOARDING, PROFIT, RECHARGE, TRANSFER, WALLET_TABLES, WITHDRAW, distinct_messages, read_topic,
+    CHAIN_LOG, GRID, HOARDING, PROFIT, RECHARGE, TOPIC_OF_TABLE, TRANSFER, WALLET_TABLES, WITHDRAW, distinct_messages, read_topic,
 )
 
 
@@ -83,3 +83,19 @@ def address_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     profile = address_ops.activity(sources, state.select("address"))
     return profile.select("address", "profit_messages", "chain_logs", "strategies", "wallet_orders", "first_seen", "last_seen")
+
+
+def address_sessions(spark: SparkSession, tables_dir: str, idle: str = "30 minutes") -> DataFrame:
+    """Each address's activity over all topics, split where it pauses for more than ``idle``."""
+    def messages(table: str) -> DataFrame:
+        return read_topic(spark, tables_dir, table)
+
+    profit = profit_ops.valid_profit(messages(PROFIT)).select("address", "timestamp", F.lit(TOPIC_OF_TABLE[PROFIT]).alias("topic"))
+    log = strategy_ops.change_log(messages(GRID), messages(HOARDING)).select("address", "timestamp", "topic")
+    chain = chain_ops.archived_chain_logs(messages(CHAIN_LOG), ["topic", "timestamp", "from_address"], text_addresses=True)
+    wallet = [
+        distinct_messages(ops.wallet_messages(messages(t), t).filter("is_object").select("msg_id", F.col("party").alias("address"), "timestamp", "topic"))
+        for t in WALLET_TABLES
+    ]
+    parts = [profit, log, chain.withColumnRenamed("from_address", "address"), *wallet]
+    return address_ops.sessions(reduce(DataFrame.unionByName, [p.select("address", "timestamp", "topic") for p in parts]), idle)

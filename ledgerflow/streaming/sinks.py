@@ -16,8 +16,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import utc_day
@@ -42,7 +43,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, target: Storage = PARQU
     if fs.exists(folder) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(folder)):
         stored = target.read(df.sparkSession, path, df.schema)
         key = key or [c for c in ("msg_id", "id") if c in df.columns][:1]
-        df = df.join(stored.select(key), key, "left_anti").select(df.columns) if key else df.exceptAll(stored)
+        df = _without(df, stored, key) if key else df.exceptAll(stored)
     target.configure(df.write).mode("append").save(path)
 
 
@@ -70,6 +71,20 @@ def send_batch(
         df.unpersist()
 
 
+def _without(df: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key, nulls included, is not among the known ones."""
+    known = known.select(*[F.col(c).alias(f"_{c}") for c in key])
+    return df.join(known, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]), "left_anti")
+
+
+def send_new(df: DataFrame, root: str, key: list[str], broker: Storage | None = None, target: Storage = PARQUET) -> None:
+    """Publish those messages of a report that the record under ``root`` doesn't have yet (see :func:`send_batch`)."""
+    last = latest_batch(df.sparkSession, root)
+    if last:
+        df = _without(df, target.read(df.sparkSession, root, df.schema), key)
+    send_batch(df, root, batch_number(last) + 1 if last else 0, target, broker, key)
+
+
 def append_by_day(df: DataFrame, root: str, batch_id: int) -> None:
     """Add a micro-batch's rows to the folders of ``root`` for their ``day``. A retry may add them again."""
     rows = df.withColumn("batch", F.lit(batch_id).cast("long"))
