@@ -79,7 +79,7 @@ class Storage:
         exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
         return reader_or_writer.format(self.format).options(**{**exact, **self.options})
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
         return self.configure(spark.read).schema(schema).load(path)
 
     def messages(self, reader, path: str | None = None) -> DataFrame:

@@ -12,79 +12,53 @@ names. Nothing is deleted: the owner may remove merged batches once all readers
 
 from __future__ import annotations
 
-import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import utc_day
-from ledgerflow.streaming.sinks import batch_number, batch_path, is_stored, latest_batch, write_batch
+from ledgerflow.streaming.sinks import batch_number, latest_batch, part_paths, read_batches, read_catalogue, rewrite_parts
 
 FILE_BYTES = 128 << 20
-CATALOGUE = "catalogue"
-
-
-def _catalogue(spark: SparkSession, merged: str) -> tuple[int, dict]:
-    """Number of the last archive batch that was merged (-1: none), and the folder of each day."""
-    newest = latest_batch(spark, os.path.join(merged, CATALOGUE))
-    if newest is None:
-        return -1, {}
-    return batch_number(newest), {r["day"]: r["folder"] for r in spark.read.parquet(newest).collect()}
-
-
-def _merged_rows(spark: SparkSession, merged: str, folders: dict) -> DataFrame:
-    return spark.read.parquet(*[os.path.join(merged, folder, f"day={day}") for day, folder in sorted(folders.items())])
-
-
-def _batches(spark: SparkSession, archive: str, after: int, through: int) -> DataFrame | None:
-    """Archived rows of complete batches, opening no other batch's files."""
-    paths = [batch_path(archive, n) for n in range(after + 1, through + 1) if is_stored(spark, archive, n)]
-    return spark.read.parquet(*paths) if paths else None
 
 
 def compact_archive(spark: SparkSession, archive: str, merged: str, file_bytes: int = FILE_BYTES) -> None:
     """Merge what the archive received since the last run. Days are UTC days of the message's timestamp."""
     newest = latest_batch(spark, archive)
-    done, folders = _catalogue(spark, merged)
+    done, folders = read_catalogue(spark, merged)
     if newest is None or batch_number(newest) <= done:
         return
-    through = batch_number(newest)
-    fresh = _batches(spark, archive, done, through)
-    days = [r["day"] for r in fresh.select(utc_day(F.col("timestamp")).alias("day")).distinct().collect()]
-    known = {day: folders[day] for day in days if day in folders}
-    parts = [fresh, _merged_rows(spark, merged, known)] if known else [fresh]
+    through, day = batch_number(newest), utc_day(F.col("timestamp")).cast("string")
+    fresh = read_batches(spark, archive, done, through)
+    days = {r["part"] for r in fresh.select(day.alias("part")).distinct().collect()}
+    known = {part: folder for part, folder in folders.items() if part in days}
+    parts = [fresh, spark.read.parquet(*part_paths(merged, known))] if known else [fresh]
     # How much a byte of text takes in a file, to tell how many files a day needs.
     read = reduce(DataFrame.unionByName, [p.select("_metadata.file_path", "_metadata.file_size") for p in parts]).distinct()
     stored = read.agg(F.sum("file_size")).first()[0] or 0
-    rows = reduce(DataFrame.unionByName, parts).withColumn("day", utc_day(F.col("timestamp")))
-    sizes = {r["day"]: r["bytes"] for r in rows.groupBy("day").agg(F.sum(F.octet_length("value")).alias("bytes")).collect()}
+    rows = reduce(DataFrame.unionByName, parts).withColumn("part", day)
+    sizes = {r["part"]: r["bytes"] for r in rows.groupBy("part").agg(F.sum(F.octet_length("value")).alias("bytes")).collect()}
     share = stored / max(1, sum(sizes.values()))
-    if days:
-        planned = [(day, 1 + int(size * share / file_bytes)) for day, size in sizes.items()]
-        counts = spark.createDataFrame(planned, "day date, files int")
-        folder = f"files-{uuid.uuid4()}"
-        dealt = rows.join(F.broadcast(counts), "day").withColumn("_file", F.pmod(F.hash("msg_id"), "files"))  # one row per day
-        # Spark would merge small partitions, and so files, if their number weren't given.
-        dealt.repartition(2 * sum(files for _, files in planned), "day", "_file").drop("_file", "files").write.partitionBy("day").parquet(os.path.join(merged, folder))
-        folders = {**folders, **dict.fromkeys(days, folder)}
-    listed = spark.createDataFrame(list(folders.items()), "day date, folder string").coalesce(1)
-    write_batch(listed, os.path.join(merged, CATALOGUE), through)
+    planned = [(part, 1 + int(size * share / file_bytes)) for part, size in sizes.items()]
+    counts = spark.createDataFrame(planned, "part string, files int")
+    dealt = rows.join(F.broadcast(counts), "part").withColumn("_file", F.pmod(F.hash("msg_id"), "files"))  # one row per day
+    # Spark would merge small partitions, and so files, if their number weren't given.
+    dealt = dealt.repartition(max(1, 2 * sum(files for _, files in planned)), "part", "_file").drop("_file", "files")
+    rewrite_parts(dealt, merged, through, folders)
 
 
 def read_archive(spark: SparkSession, archive: str, merged: str) -> DataFrame:
     """The whole archive: merged days, and the batches that came since."""
-    done, folders = _catalogue(spark, merged)
-    newest = latest_batch(spark, archive)
-    fresh = _batches(spark, archive, done, batch_number(newest)) if newest else None
-    parts = ([_merged_rows(spark, merged, folders)] if folders else []) + ([fresh] if fresh else [])
+    done, folders = read_catalogue(spark, merged)
+    fresh = read_batches(spark, archive, done)
+    parts = ([spark.read.parquet(*part_paths(merged, folders))] if folders else []) + ([fresh] if fresh else [])
     return reduce(DataFrame.unionByName, parts)
 
 
 def day_files(spark: SparkSession, merged: str) -> DataFrame:
     """Messages, bytes of text and files of each topic and day, read back from the merged files."""
-    rows = _merged_rows(spark, merged, _catalogue(spark, merged)[1])
+    rows = spark.read.parquet(*part_paths(merged, read_catalogue(spark, merged)[1]))
     per_file = rows.groupBy("topic", utc_day(F.col("timestamp")).alias("day"), F.col("_metadata.file_path").alias("file")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("value")).alias("body_bytes")
     )

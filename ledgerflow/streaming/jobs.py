@@ -48,7 +48,8 @@ from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.sources.topics import GAS_ALERT_TOPIC, PARQUET, PROFIT_ALERT_TOPIC, Storage, stream_topic
 from ledgerflow.streaming.sinks import (
-    append_by_day, batch_number, latest_batch, read_days, record_messages, send_batch, topic_message, unseen_messages, write_batch,
+    append_by_day, latest_batch, part_paths, read_batches, read_catalogue, read_days, record_messages, rewrite_parts, send_batch,
+    topic_message, unseen_messages, write_batch,
 )
 
 REJECT_COLUMNS = ["msg_id", "topic", "partition", "offset", "timestamp", "value", "reject_reason"]
@@ -118,15 +119,16 @@ def chain_log_job(
 def strategy_job(
     spark: SparkSession, sources: dict[str, str], log_path: str, state_path: str, rejects_path: str, checkpoint: str,
     trigger: Trigger | None = None, max_files: int | None = None,
-    stored: Storage = PARQUET, target: Storage = PARQUET, compact_every: int = 50,
+    stored: Storage = PARQUET, target: Storage = PARQUET, compact_every: int = 50, buckets: int = 64,
 ) -> StreamingQuery:
     """Normalise strategy snapshots into a change log and keep the strategy table.
 
     ``sources`` maps ``"grid"`` and/or ``"hoarding"`` to topic folders; both kinds
     feed one query, so the shared table has a single writer. Each batch only appends
-    its own records to the change log. Every ``compact_every`` batches, the latest
-    record per id is stored as a snapshot, so that :func:`read_strategy_state` has
-    little of the log to read after it.
+    its own records to the change log. The latest record per id is stored in
+    ``buckets`` of ids; every ``compact_every`` batches, those buckets are rewritten
+    that have new records in the log. So :func:`read_strategy_state` has little of the
+    log to read.
     """
     parsers = {"grid": (strategy_ops.parse_grid, strategy_ops.grid_records), "hoarding": (strategy_ops.parse_hoarding, strategy_ops.hoarding_records)}
     topics = reduce(DataFrame.unionByName, [stream_topic(spark, path, max_files, stored).withColumn("kind", F.lit(kind)) for kind, path in sources.items()])
@@ -145,8 +147,7 @@ def strategy_job(
         write_batch(batch.filter("reject_reason IS NOT NULL").select(*REJECT_COLUMNS), rejects_path, batch_id, target)
         write_batch(strategy_ops.with_fee_map(records), log_path, batch_id, target)
         if (batch_id + 1) % compact_every == 0:
-            table = _stored_records(spark, log_path, state_path, target, before=batch_id).unionByName(strategy_ops.with_fee_map(records.drop("msg_id")))
-            write_batch(strategy_ops.latest_records(table).drop("updates"), state_path, batch_id, target)
+            _rewrite_buckets(spark, log_path, state_path, target, batch_id, buckets)
         record_messages(batch, batch_id, _ids(checkpoint))
         batch.unpersist()
 
@@ -154,21 +155,37 @@ def strategy_job(
     return (trigger or Trigger()).apply(writer).start()
 
 
-def _stored_records(spark: SparkSession, log_path: str, state_path: str, target: Storage, before: int | None = None) -> DataFrame:
-    """The newest snapshot and the change log since, as stored before a batch."""
-    snapshot = latest_batch(spark, state_path, before)
-    parts = [spark.createDataFrame([], strategy_ops.STORED_RECORD)]
-    if snapshot is not None:
-        parts.append(target.read(spark, snapshot, strategy_ops.STORED_RECORD))
-    if latest_batch(spark, log_path, before) is not None:
-        log = target.read(spark, log_path, strategy_ops.STORED_RECORD)
-        log = log.filter(F.col("batch") < before) if before is not None else log
-        parts.append((log.filter(F.col("batch") > batch_number(snapshot)) if snapshot else log).drop("batch"))
-    return reduce(DataFrame.unionByName, parts)
+def _rewrite_buckets(spark: SparkSession, log_path: str, state_path: str, target: Storage, through: int, buckets: int) -> None:
+    """Bring the stored table up to a batch of the change log, leaving buckets without new records alone.
+
+    The number of buckets may change between runs: the whole table is dealt anew then.
+    """
+    done, folders = read_catalogue(spark, state_path)
+    log = read_batches(spark, log_path, done, through, strategy_ops.STORED_RECORD, target)
+    if done >= through or log is None:
+        return
+    named = F.concat_ws("-", F.lit(buckets), F.pmod(F.hash("id"), F.lit(buckets))).alias("part")
+    if all(part.startswith(f"{buckets}-") for part in folders):
+        changed = {r["part"] for r in log.select(named).distinct().collect()}
+        old, kept = {p: f for p, f in folders.items() if p in changed}, folders
+    else:
+        old, kept = folders, {}
+    if old:
+        log = log.unionByName(target.read(spark, part_paths(state_path, old), strategy_ops.STORED_RECORD))
+    rewrite_parts(strategy_ops.latest_records(log).drop("updates").select("*", named), state_path, through, kept, target)
+
+
+def _stored_records(spark: SparkSession, log_path: str, state_path: str, target: Storage) -> DataFrame:
+    """The stored buckets and the change log since."""
+    done, folders = read_catalogue(spark, state_path)
+    parts = [spark.createDataFrame([], strategy_ops.STORED_RECORD), read_batches(spark, log_path, done, None, strategy_ops.STORED_RECORD, target)]
+    if folders:
+        parts.append(target.read(spark, part_paths(state_path, folders), strategy_ops.STORED_RECORD))
+    return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
 
 
 def read_strategy_state(spark: SparkSession, *tables: tuple[str, str], target: Storage = PARQUET) -> DataFrame:
-    """The strategy table: the latest record per id, given the job's change log and snapshot folders.
+    """The strategy table: the latest record per id, given the job's change log and table folders.
 
     A grid job and a coin-accumulation job may each keep their own pair of folders
     (one writer per folder, each restartable on its own); their ids never clash

@@ -14,6 +14,7 @@ in folders by day instead, so that a batch opens only the files of its own days.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
@@ -152,3 +153,47 @@ def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> s
 def batch_number(path: str) -> int:
     """Id of the micro-batch whose output lies in a folder of :func:`batch_path`."""
     return int(path.rsplit("batch=", 1)[1])
+
+
+def read_batches(
+    spark: SparkSession, root: str, after: int, through: int | None = None, schema: str | None = None, target: Storage = PARQUET
+) -> DataFrame | None:
+    """Rows of the complete batches after ``after``, opening no other batch's files; null if there are none."""
+    fs, path = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    numbers = sorted(batch_number(name) for name in names if name.startswith("batch="))
+    wanted = [n for n in numbers if n > after and (through is None or n <= through) and is_stored(spark, root, n)]
+    if not wanted:
+        return None
+    reader = target.configure(spark.read)
+    return (reader.schema(schema) if schema else reader).load([batch_path(root, n) for n in wanted])
+
+
+CATALOGUE = "catalogue"
+
+
+def read_catalogue(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, dict]:
+    """For a table kept in parts that are rewritten one by one: the last batch that is in it (-1: none), and each part's folder."""
+    newest = latest_batch(spark, os.path.join(root, CATALOGUE), before)
+    if newest is None:
+        return -1, {}
+    return batch_number(newest), {r["part"]: r["folder"] for r in spark.read.parquet(newest).collect()}
+
+
+def rewrite_parts(rows: DataFrame, root: str, through: int, folders: dict[str, str], target: Storage = PARQUET) -> None:
+    """Store the rows of some parts (column ``part``, text) anew, and then name all parts' folders in the catalogue.
+
+    The catalogue is written last and in one piece, so readers always see a whole table.
+    A run that was stopped leaves only files that no catalogue names.
+    """
+    spark, folder = rows.sparkSession, f"files-{uuid.uuid4()}"
+    target.configure(rows.write).partitionBy("part").save(os.path.join(root, folder))
+    fs, path = _fs(spark, os.path.join(root, folder))
+    parts = [s.getPath().getName().removeprefix("part=") for s in fs.listStatus(path) if s.isDirectory()]
+    listed = {**folders, **dict.fromkeys(parts, folder)}
+    write_batch(spark.createDataFrame(list(listed.items()), "part string, folder string").coalesce(1), os.path.join(root, CATALOGUE), through)
+
+
+def part_paths(root: str, folders: dict[str, str]) -> list[str]:
+    """Folders with the current rows of some parts."""
+    return [os.path.join(root, folder, f"part={part}") for part, folder in sorted(folders.items())]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.addresses import sessions
 from ledgerflow.operators.ordered import lower_medians
 from ledgerflow.plans import archive, chain_log, exports, profit
-from ledgerflow.streaming import compaction, jobs
+from ledgerflow.streaming import compaction, jobs, sinks
 from tests import plain_python as plain
 from tests.test_alarms import _add
 from tests.test_streaming import _split_topic
@@ -41,7 +41,7 @@ def test_merged_archives_stay_whole(spark, odd_dir, scratch, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken, pytest.raises(RuntimeError):
-        broken.setattr(compaction, "write_batch", fail)
+        broken.setattr(sinks, "write_batch", fail)
         compaction.compact_archive(spark, stored, merged)
     for _ in range(2):
         compaction.compact_archive(spark, stored, merged, file_bytes=1 << 30)

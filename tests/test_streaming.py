@@ -210,3 +210,29 @@ def test_archive_job_reads_and_writes_json_files(spark, odd_dir, scratch):
     jobs.archive_job(spark, source, out, rejects, ckpt, stored=files, target=files).awaitTermination()
     want = archive.recharge_archive(spark, odd_dir)
     assert sorted(files.read(spark, out, want.schema).select(want.columns).collect()) == sorted(want.collect())
+
+
+def test_only_changed_buckets_are_rewritten(spark, odd_dir, scratch):
+    from ledgerflow.sources.topics import PARQUET
+    from ledgerflow.streaming.sinks import batch_path, read_catalogue
+
+    records = strategy.strategy_change_log(spark, odd_dir).select("id").distinct().limit(40)
+    schema = spark.createDataFrame([], jobs.strategy_ops.STORED_RECORD).schema
+    log, state = os.path.join(scratch, "log"), os.path.join(scratch, "state")
+
+    def store(rows, batch: int, offset: int) -> None:
+        known = {"id": F.col("id"), "offset": F.lit(offset), "timestamp": F.timestamp_seconds(F.lit(offset)), "partition": F.lit(0)}
+        rows.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]).write.parquet(batch_path(log, batch))
+
+    store(records, 0, 1)
+    jobs._rewrite_buckets(spark, log, state, PARQUET, 0, 16)
+    before = read_catalogue(spark, state)[1]
+    store(records.orderBy("id").limit(1), 1, 2)
+    for _ in range(2):
+        jobs._rewrite_buckets(spark, log, state, PARQUET, 1, 16)
+    through, after = read_catalogue(spark, state)
+    assert through == 1 and sum(before[part] != after[part] for part in before) == 1
+    offsets = sorted(r.offset for r in jobs._stored_records(spark, log, state, PARQUET).collect())
+    assert offsets == [1] * (records.count() - 1) + [2]
+    jobs._rewrite_buckets(spark, log, state, PARQUET, 1, 8)  # nothing new, so nothing is dealt anew
+    assert read_catalogue(spark, state)[1] == after
