@@ -33,11 +33,14 @@ RUN_WORDS = 5  # fewest words of such a run
 
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|svg|textarea|iframe|object|title"
+# A tag ends before the next one at the latest, so broken ones are not searched to the page's end.
 _PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _DROPPED = frozenset("head nav footer header aside form button select dialog menu".split())
+# Of these, the ones that can lie around the article: page-wide forms, a page's header, menus left open.
+_AROUND = frozenset(("form", "header", "nav"))
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -80,7 +83,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
     one.
     """
     found: list[tuple[int, str]] = []
-    open_tags: list[tuple[str, int, bool, int]] = []  # tag, kind of the named part around, dropped for good, where
+    open_tags: list[tuple[str, int, int, int]] = []  # tag, kind of the named part around, kind of the dropped element around, where
     parts: list[str] = []
     at = 0
 
@@ -116,12 +119,13 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         else:
             if tag in _SELF_CLOSING and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
-            _, part, dropped, where = open_tags[-1] if open_tags else ("", 0, False, _OUTSIDE)
-            dropped |= tag in _DROPPED and not (tag == "header" and where)  # an article's own header holds its title
+            _, part, dropped, where = open_tags[-1] if open_tags else ("", 0, 0, _OUTSIDE)
+            if tag in _DROPPED and not (tag == "header" and where):  # an article's own header holds its title
+                dropped = max(dropped, _FRAMED if tag in _AROUND else _ENCLOSED)
             part = max(part, named)
-            if tag in _MAIN and not dropped:
-                where = max(where, _ARTICLE if tag == "main" else part or _ARTICLE)
-                part = 0
+            if tag in _MAIN:
+                where = max(where, _ARTICLE if tag == "main" else max(part, dropped) or _ARTICLE)
+                part = dropped = 0
             open_tags.append((tag, part, dropped, where))
     if not (open_tags and (open_tags[-1][1] or open_tags[-1][2])):
         parts.append(page[at:])

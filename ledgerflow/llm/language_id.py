@@ -8,14 +8,13 @@ but letters folded into one gap.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.words import slices, utf8
@@ -29,9 +28,9 @@ FAMILIES = {
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNKNOWN = "und"
+ROWS = 1000  # most texts handled at once
 SIZE = 4096  # hashed trigram counts of a text
-PER_LANGUAGE = 1000  # most texts of one language used for training
-_LETTER = re.compile(r"[^\W\d_]")
+PER_LANGUAGE = 1000  # about how many texts of one language are used for training
 
 
 def _letters() -> np.ndarray:
@@ -44,6 +43,13 @@ def _letters() -> np.ndarray:
 _LETTERS = _letters()
 
 
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges of bounded text and number, as every text has :data:`SIZE` features."""
+    for first, last in slices(texts):
+        for start in range(first, last, ROWS):
+            yield start, min(start + ROWS, last)
+
+
 def features(texts: pa.Array) -> np.ndarray:
     """One row of :data:`SIZE` hashed trigram weights per text, of length 1."""
     data, at = utf8(texts)
@@ -115,22 +121,37 @@ def fit(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
     return LanguageModel(families, between)
 
 
+def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Language and features of each text, as places and weights: a few kilobytes, however long the text."""
+    for batch in batches:
+        for first, last in _slices(batch.column("text")):
+            rows = features(batch.column("text").slice(first, last - first))
+            places = [np.flatnonzero(row) for row in rows]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("lang").slice(first, last - first), pa.array([p.astype(np.uint16).tobytes() for p in places], pa.binary()),
+                pa.array([row[p].tobytes() for row, p in zip(rows, places)], pa.binary()),
+            ], ["lang", "places", "weights"])
+
+
 def train_language_model(docs: DataFrame, order: Column) -> LanguageModel:
     """Model of the languages in ``docs`` (``text``, ``lang``).
 
-    Learns from at most :data:`PER_LANGUAGE` texts of each language, those that
-    come first by the hash of ``order``. Rows without text or language are left out.
+    Learns from about :data:`PER_LANGUAGE` texts of each language, or all where there
+    are fewer: those whose hash of ``order`` lies below a limit that follows from the
+    language's number of texts. Rows without text or language are left out.
     """
-    ranked = docs.filter("lang IS NOT NULL AND text IS NOT NULL").withColumn("_rank", F.xxhash64(order))
-    window = Window.partitionBy("lang").orderBy("_rank")
-    first = ranked.select("lang", "_rank").withColumn("_n", F.row_number().over(window)).filter(F.col("_n") <= PER_LANGUAGE)
-    last = {r["lang"]: r["last"] for r in first.groupBy("lang").agg(F.max("_rank").alias("last")).collect()}
-    if not last:
+    usable = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not counts:
         return LanguageModel({}, {})
-    limit = F.create_map(*[F.lit(v) for pair in last.items() for v in pair])
-    rows = ranked.filter(F.col("_rank") <= limit[F.col("lang")]).select("text", "lang").toArrow()
-    x = [features(batch.column("text")) for batch in rows.to_batches(max_chunksize=500)]
-    return fit(np.concatenate(x), np.array(rows["lang"].to_pylist(), object))
+    limit = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, PER_LANGUAGE / n))])
+    place = F.pmod(F.xxhash64(order), F.lit(1 << 30)) / (1 << 30)
+    chosen = usable.filter(place < limit[F.col("lang")]).select("text", "lang")
+    rows = chosen.mapInArrow(_sparse, "lang string, places binary, weights binary").toArrow().to_pylist()
+    x = np.zeros((len(rows), SIZE), np.float32)
+    for own, row in zip(x, rows):
+        own[np.frombuffer(row["places"], np.uint16)] = np.frombuffer(row["weights"], np.float32)
+    return fit(x, np.array([row["lang"] for row in rows], object))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,9 +163,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in _slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                lettered = np.array([bool(_LETTER.search(text or "")) for text in part.column("text").to_pylist()])
+                lettered = np.array([any(map(str.isalpha, text or "")) for text in part.column("text").to_pylist()])
                 names, scores = np.full(b - a, UNKNOWN, object), np.zeros(b - a)
                 if model.families and lettered.any():
                     found = model.predict(features(part.column("text")))

@@ -5,7 +5,7 @@ Repetitive text compresses far better than prose of its length, and random text
 document and over fixed chunks, and compared with limits for that length. Long
 clean texts, manuals and licences above all, repeat many phrases, so the lower
 limits are about half of what ordinary prose reaches: there most of a text is said
-more than once. Text full of symbols is no prose either, however far it compresses.
+more than once. Symbols are counted, but tables and code have many, so they don't decide.
 """
 
 from __future__ import annotations
@@ -24,12 +24,11 @@ BANDS = (
     (0, 0.0, 9.0), (128, 0.36, 1.1), (256, 0.32, 0.95), (512, 0.29, 0.85), (1024, 0.26, 0.75), (2048, 0.235, 0.70), (4096, 0.21, 0.70),
     (8192, 0.195, 0.70), (16384, 0.18, 0.70), (32768, 0.17, 0.70), (65536, 0.15, 0.70), (262144, 0.12, 0.70), (1048576, 0.10, 0.70),
 )
-CHUNK, SMALL_CHUNK = 4096, 1024  # small ones for texts of fewer than four large ones
+CHUNK = 1024
 CHUNKS_OUT = 0.25  # greatest share of chunks outside their limits
 STRETCH = 16384  # bytes of such chunks in a row that no text may have
 MIN_WORDS = 10
 MAX_REPEATED = 20  # greatest percentage of words in repeated 5-word windows
-MAX_SYMBOLS = 10  # greatest percentage of symbols among characters of words
 SYMBOLS = b"#*$%&|<>"
 _SPACE = bytes(SEPARATORS)
 
@@ -89,15 +88,14 @@ def _compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float,
         return 0.0, 0.0, True
     ratio, passes = _ratio(text, packer)
     out, row, longest = 0, 0, 0
-    size = CHUNK if len(text) >= 4 * CHUNK else SMALL_CHUNK
-    if len(text) <= size:
+    if len(text) <= CHUNK:
         return ratio, 0.0, passes
-    starts = [*range(0, len(text) - size, size), len(text) - size]  # the last one ends with the text
+    starts = [*range(0, len(text) - CHUNK, CHUNK), len(text) - CHUNK]  # the last one ends with the text
     for s in starts:
-        row = 0 if _ratio(text[s : s + size], packer)[1] else row + 1
+        row = 0 if _ratio(text[s : s + CHUNK], packer)[1] else row + 1
         out, longest = out + (row > 0), max(longest, row)
     share = out / len(starts)
-    return ratio, share, passes and share <= CHUNKS_OUT and longest * size < STRETCH
+    return ratio, share, passes and share <= CHUNKS_OUT and longest * CHUNK < STRETCH
 
 
 def measures(texts: pa.Array) -> pa.RecordBatch:
@@ -111,7 +109,7 @@ def measures(texts: pa.Array) -> pa.RecordBatch:
         squeezed = [_compression(text, packer) for text in own]
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED * n_words)
         word_chars, n_symbols = sums(_STARTS_CHAR[data] & ~_IS_SPACE[data], at), sums(_IS_SYMBOL[data], at)
-        clean = np.array([s[2] for s in squeezed], bool) & (100 * n_symbols <= MAX_SYMBOLS * word_chars)
+        clean = np.array([s[2] for s in squeezed], bool)
         columns = [
             n_words, word_chars, n_symbols,
             np.array([_repeated_lines(text) for text in own], np.int64), repeated,
@@ -127,9 +125,8 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
     Words are runs of characters outside ASCII white space. ``base_failed`` marks
     fewer than ten words, or more than a fifth of them in repeated 5-word
-    windows; ``kept`` also asks for compression ratios within limits and at most a
-    tenth of symbols. A null or empty text has no words and fails. Every row gets a row; other columns are
-    ignored.
+    windows; ``kept`` also asks for compression ratios within limits. A null or empty
+    text has no words and fails. Every row gets a row; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

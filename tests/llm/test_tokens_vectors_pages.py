@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -145,6 +146,9 @@ def test_page_parts_are_told_apart():
         '<main><div class="sidebar"><article><h2>A</h2><p>b c</p></article></div></main>',
         '<div class="header"><main><h2>A</h2><p data-id="ad">b c</p></main></div>',
         '<article><figure><img src="x"><figcaption>A</figcaption></figure>b c<div class="comments"><article>much longer than that</article></div></article>',
+        '<form action="x"><input><article><h2>A</h2><p>b c</p></article></form>',
+        "<nav><a>menu</a><article><h2>A</h2><p>b c</p></article>",
+        "<header>x<article><h2>A</h2><p>b c</p></article></header><aside><article>a teaser that is longer</article></aside>",
         '<article>A<p>b c</p></article><div class="related-posts"><article>teaser that is longer</article></div><div class="sidebar"><article>t</article></div>',
     ],
 )
@@ -152,6 +156,13 @@ def test_names_do_not_hide_the_article(page):
     assert blocks(page)[0] == ["A", "b c"]
 
 
+def test_broken_tags_take_no_longer_than_their_length():
+    start = time.process_time()
+    for tag in ("<a ", "<script ", "<! ", "<p x='"):
+        blocks(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 20
+
+
 def test_teasers_are_not_the_article():
     page = "<div><p>The text of this page stands here.</p><p>It is long.</p></div><article>More news</article>"
     assert blocks(page) == ([], ["The text of this page stands here.", "It is long.", "More news"])
