@@ -77,8 +77,10 @@ def _decided(items: DataFrame, seed: int) -> list[DataFrame]:
     done, level = [], 0
     while True:
         group = F.pmod(F.xxhash64("k", F.lit(seed + level)), F.col("groups"))
+        # Dealt by group: the rows may still lie together by source, a large one in one task.
+        dealt = items.withColumn("group", group).repartition("source_rank", "group")
         met = checkpointed(
-            items.groupBy("source_rank", group.alias("group"))
+            dealt.groupBy("source_rank", "group")
             .agg(F.sort_array(F.collect_list(F.struct("w", "k", "p")), asc=False).alias("items"))
             .select("source_rank", F.expr(_MEET.format(seed=seed + level)).alias("met"))
         )

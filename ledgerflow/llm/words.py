@@ -63,6 +63,8 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
 
 def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between each bound in ``at`` and the next."""
+    if len(at) == 2:  # one text, maybe a very long one
+        return np.array([values[at[0] : at[1]].sum(dtype=np.int64)])
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return total[at[1:]] - total[at[:-1]]
 
@@ -101,7 +103,28 @@ def powers(n: int) -> np.ndarray:
 
 
 def words(data: np.ndarray, at: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts in ``data`` with bounds ``at``; ``lower`` folds A-Z."""
+    """Words of the texts in ``data`` with bounds ``at``; ``lower`` folds A-Z.
+
+    A long text is split in pieces that end between words, since the steps below take
+    many times the memory of the text they are given.
+    """
+    if len(at) > 2 or len(data) <= 2 * SLICE_BYTES:
+        return _split(data, at, lower)
+    found, first = [], 0
+    while first < len(data):
+        last = min(first + SLICE_BYTES, len(data))
+        while last < len(data):
+            gaps = np.flatnonzero(_TABLES[lower][data[last : last + SLICE_BYTES]] == 0)
+            last = last + int(gaps[0]) if len(gaps) else min(last + SLICE_BYTES, len(data))
+            if len(gaps):
+                break
+        found.append(_split(data[first:last], np.array([0, last - first]), lower).hashes)
+        first = last
+    hashes = np.concatenate(found)
+    return Words(hashes, np.array([0, len(hashes)]))
+
+
+def _split(data: np.ndarray, at: np.ndarray, lower: bool) -> Words:
     values = _TABLES[lower][data]
     inside = values != 0
     begins = inside.copy()

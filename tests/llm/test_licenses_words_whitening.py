@@ -141,3 +141,18 @@ def test_whitening_without_enough_variance(spark, vectors):
     assert len(got) == 2 * len(vectors)
     varied = {r.component for r in got if r.whitened is not None}
     assert varied == ({1} if len(vectors) == 2 else set())
+
+
+def test_long_texts_are_split_between_words(monkeypatch):
+    import pyarrow as pa
+
+    from ledgerflow.llm import words as module
+
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcÉ", k=rng.randint(1, 40))) for _ in range(400)), "a" * 3000, "a " * 40 + "b" * 500 + " c", " " * 900]
+    data = [module.utf8(pa.array([text])) for text in texts]
+    whole = [module.words(*d) for d in data]
+    monkeypatch.setattr(module, "SLICE_BYTES", 64)
+    for want, own in zip(whole, data):
+        got = module.words(*own)
+        assert (got.hashes == want.hashes).all() and (got.at == want.at).all()
