@@ -149,8 +149,8 @@ def parse_fields(df: DataFrame, fields: dict[str, str], value: str = "value") ->
             # Zeros at the end need no place, also those before the point (100E-20); zero fits always.
             every = f"replace({digits}, '.', '')"
             fits = (
-                f"(length(rtrim('0', {fraction})) - {exponent} <= {MAX_FRACTION_DIGITS} OR rtrim('0', {every}) IN ('', '-', '+') "
-                f"OR length({fraction}) - {exponent} - length({every}) + length(rtrim('0', {every})) <= {MAX_FRACTION_DIGITS})"
+                f"(length(trim(TRAILING '0' FROM {fraction})) - {exponent} <= {MAX_FRACTION_DIGITS} OR trim(TRAILING '0' FROM {every}) IN ('', '-', '+') "
+                f"OR length({fraction}) - {exponent} - length({every}) + length(trim(TRAILING '0' FROM {every})) <= {MAX_FRACTION_DIGITS})"
             )
             values.append(f"CASE WHEN {fits} THEN try_cast({plain} AS {AMOUNT_SQL}) END AS {q('__num_' + n)}")
         else:

@@ -20,8 +20,8 @@ def test_no_python_evaluation(spark, small_dir, query):
 
 def test_sliding_profit_parses_once_and_combines_before_the_shuffle(spark, small_dir):
     plan = _plan(profit.sliding_profit(spark, small_dir))
-    assert plan.count("from_json(") == 1
-    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("parseJson(") == 1
+    assert plan.count("from_json(") == 1  # only for addresses that are objects or lists
     assert "partial_sum" in plan
 
 
