@@ -8,6 +8,8 @@ with one row per key and chunk carries the result of the earlier chunks over.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,21 +23,29 @@ def _chunk(length: str) -> Column:
     return F.window("timestamp", length).start
 
 
-def running_sum(rows: DataFrame, keys: list[str], order: list[str], value: str, total: str, chunk: str = "1 hour") -> DataFrame:
-    """Adds ``total``: the exact sum of ``value`` over the key's rows up to each row in ``order``.
+def running(
+    rows: DataFrame, keys: list[str], order: list[str], values: dict[str, str], combine: Callable[[str], Column] = F.sum, chunk: str = "1 hour"
+) -> DataFrame:
+    """Adds one column per entry of ``values``: its source column's sum (or least value, with
+    ``F.min``) over the key's rows up to each row in ``order``.
 
     Null keys form a group of their own. Each chunk gets one leading row that holds
-    the sum of the earlier chunks: adding two ``DECIMAL(38,18)`` values would round
-    to 17 places, so the carry enters the same sum instead.
+    the result of the earlier chunks: adding two ``DECIMAL(38,18)`` values would round
+    to 17 places, so the carry enters the same aggregate instead.
     """
-    staged = checkpointed(rows.withColumn("_value", F.col(value).cast(SUM_TYPE)).withColumn("_chunk", _chunk(chunk)).withColumn("_row", F.lit(1)))
-    totals = staged.groupBy(*keys, "_chunk").agg(F.sum("_value").cast(SUM_TYPE).alias("_total"))
+    inner = {f"_{name}": F.col(value).cast(SUM_TYPE) for name, value in values.items()}
+    staged = checkpointed(rows.withColumns(inner).withColumn("_chunk", _chunk(chunk)).withColumn("_row", F.lit(1)))
+    totals = staged.groupBy(*keys, "_chunk").agg(*[combine(c).cast(SUM_TYPE).alias(c) for c in inner])
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE)
-    carries = totals.select(*keys, "_chunk", carried.alias("_value"), F.lit(0).alias("_row"))
+    carries = totals.select(*keys, "_chunk", *[combine(c).over(earlier).cast(SUM_TYPE).alias(c) for c in inner], F.lit(0).alias("_row"))
     upto = Window.partitionBy(*keys, "_chunk").orderBy("_row", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = staged.unionByName(carries, allowMissingColumns=True).withColumn(total, F.sum("_value").over(upto).cast(SUM_TYPE))
-    return summed.filter("_row = 1").drop("_value", "_chunk", "_row")
+    found = staged.unionByName(carries, allowMissingColumns=True).withColumns({c[1:]: combine(c).over(upto).cast(SUM_TYPE) for c in inner})
+    return found.filter("_row = 1").drop(*inner, "_chunk", "_row")
+
+
+def running_sum(rows: DataFrame, keys: list[str], order: list[str], value: str, total: str, chunk: str = "1 hour") -> DataFrame:
+    """Adds ``total``: the exact sum of ``value`` over the key's rows up to each row in ``order``."""
+    return running(rows, keys, order, {total: value}, chunk=chunk)
 
 
 def with_previous(records: DataFrame, key: str, columns: list[str], chunk: str = "1 day") -> DataFrame:

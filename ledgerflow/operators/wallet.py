@@ -18,6 +18,8 @@ from ledgerflow.sources.topics import RECHARGE, TRANSFER, WITHDRAW
 
 SUCCESS = "success"
 ORDER_NUMBER = {RECHARGE: "orderNo", WITHDRAW: "orderNo", TRANSFER: "transferNo"}
+ACCOUNT = ["address", "coin"]
+LEDGER_ORDER = ["timestamp", "topic", "partition", "offset", "_second"]
 PARTY = {RECHARGE: "address", WITHDRAW: "address", TRANSFER: "fromAddress"}
 
 
@@ -57,8 +59,8 @@ def successful(orders: DataFrame) -> DataFrame:
     return orders.filter(F.lower(F.btrim("status", F.lit(" \t\r\n"))) == SUCCESS)
 
 
-def ledger(deposits: DataFrame, withdrawals: DataFrame, transfers: DataFrame) -> DataFrame:
-    """One entry per successful order and side, with the account's balance after it.
+def ledger_entries(deposits: DataFrame, withdrawals: DataFrame, transfers: DataFrame) -> DataFrame:
+    """One entry per successful order and side, to be read in :data:`LEDGER_ORDER`.
 
     An account is an address and a coin, both exactly as written; a null coin is a
     coin of its own. Entries follow the position of the order's first message, and a
@@ -71,12 +73,15 @@ def ledger(deposits: DataFrame, withdrawals: DataFrame, transfers: DataFrame) ->
             "timestamp", "partition", "offset", amount.cast("decimal(36,18)").alias("amount"), F.lit(direction == "in").alias("_second"),
         )
 
-    entries = (
+    return (
         side(deposits, "in", "party").unionByName(side(withdrawals, "out", "party"))
         .unionByName(side(transfers, "out", "fromAddress")).unionByName(side(transfers, "in", "toAddress"))
     )
-    order = ["timestamp", "topic", "partition", "offset", "_second"]
-    return running_sum(entries, ["address", "coin"], order, "amount", "balance").drop("partition", "offset", "_second")
+
+
+def ledger(entries: DataFrame) -> DataFrame:
+    """The entries with the account's balance after each."""
+    return running_sum(entries, ACCOUNT, LEDGER_ORDER, "amount", "balance").drop("partition", "offset", "_second")
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:

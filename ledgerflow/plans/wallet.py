@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import addresses as address_ops
 from ledgerflow.operators import chain_log as chain_ops
-from ledgerflow.operators import graph
+from ledgerflow.operators import funds, graph
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.operators import strategy as strategy_ops
 from ledgerflow.operators import wallet as ops
@@ -34,9 +34,25 @@ def wallet_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.net_flow(_orders(spark, tables_dir, RECHARGE), _orders(spark, tables_dir, WITHDRAW))
 
 
+def _ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.ledger_entries(*[_orders(spark, tables_dir, table) for table in (RECHARGE, WITHDRAW, TRANSFER)])
+
+
 def wallet_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every successful deposit, withdrawal and transfer with the running balance per address and coin."""
-    return ops.ledger(*[_orders(spark, tables_dir, table) for table in (RECHARGE, WITHDRAW, TRANSFER)])
+    return ops.ledger(_ledger_entries(spark, tables_dir))
+
+
+def wallet_fund_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which deposits and incoming transfers each outgoing order was paid from, oldest first."""
+    return funds.fund_usage(_ledger_entries(spark, tables_dir))
+
+
+def transfer_fund_trace(spark: SparkSession, tables_dir: str, suspects: list[str] | None = None) -> DataFrame:
+    """Every address that money from the ``suspects`` may have reached; by default from the busiest sender."""
+    transfers = checkpointed(funds.traceable(_orders(spark, tables_dir, TRANSFER)))
+    starts = spark.createDataFrame([(a,) for a in suspects], "address string") if suspects is not None else funds.busiest_sender(transfers)
+    return funds.fund_trace(transfers, starts)
 
 
 def transfer_address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
