@@ -5,11 +5,15 @@ themselves are decided by that: menus, footers, adverts, forms, notices, comment
 and the like are dropped, and an ``article`` or ``main`` element that has most of
 what is left holds the text.
 
-Where a page marks no such article, its blocks are compared with the other pages of its
-host. The blocks of all such pages form one sequence with a suffix array (see
-:mod:`ledgerflow.llm.suffix_runs`); runs found on :data:`PAGES` or more different
-pages are boilerplate, and what is left is the text. Copies of one article, which
-may differ in an advert or a date, count as one page.
+What a page has left is compared with the other pages of its host. The blocks of all
+pages form one sequence with a suffix array (see :mod:`ledgerflow.llm.suffix_runs`).
+Runs repeated across different pages are boilerplate, and unique ones are the text.
+Copies of one article, which may differ in an advert or a date, count as one page.
+
+Pages that mark no article are compared with each other, and :data:`PAGES` different
+ones make a run boilerplate. Marked articles may well quote one passage, so there a run
+must come from the host's template: it stands in :data:`ARTICLES` different articles or
+more, and in :data:`SHARE` percent of all that the host has.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from ledgerflow.llm.words import small
 from ledgerflow.session import checkpointed
 
 PAGES = 3  # different pages of a host that share a run of boilerplate
+ARTICLES = 10  # the same for runs inside marked articles
+SHARE = 80  # least percentage of the host's different articles that hold such a run
 COPIED = 75  # least percentage of a page's words in blocks of other pages that makes it a copy
 RUN_WORDS = 5  # fewest words of such a run
 
@@ -144,18 +150,24 @@ def _version(page: str) -> int:
     return xxhash.xxh3_64_intdigest(page.encode()) >> 1
 
 
-def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of pages that mark no article, hashed with their host."""
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of every page, hashed with their host and whether an article holds them.
+
+    ``articles`` stands for the host's marked articles; it is null on other pages.
+    """
+    names = ["doc_id", "version", "place", "line", "words", "articles"]
     for batch in small(batches):
-        out: tuple[list, ...] = ([], [], [], [], [])
+        out: tuple[list, ...] = tuple([] for _ in names)
         for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
             article, other = blocks(page or "")
-            if not article:
-                for place, text in enumerate(other):
-                    line = xxhash.xxh3_64_intdigest(f"{host}\n{text}".encode()) >> 1
-                    for column, value in zip(out, (page_id, _version(page), place, line, len(text.split())), strict=True):
-                        column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["doc_id", "version", "place", "line", "words"])
+            version = _version(page or "")
+            site = f"{host}\n{bool(article)}\n"
+            articles = xxhash.xxh3_64_intdigest(site.encode()) >> 1 if article else None
+            for place, text in enumerate(article or other):
+                line = xxhash.xxh3_64_intdigest((site + text).encode()) >> 1
+                for column, value in zip(out, (page_id, version, place, line, len(text.split()), articles), strict=True):
+                    column.append(value)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,16 +175,17 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, found in zip(batch.column("html").to_pylist(), batch.column("found").to_pylist(), strict=True):
             article, other = blocks(page or "")
-            if not article and found:
+            own = article or other
+            if own and found:
                 version = _version(page)
-                covered = {place for own in found if own["version"] == version for place in own["places"]}
-                other = [text for place, text in enumerate(other) if place not in covered]
-            texts.append("\n".join(article or other))
+                covered = {place for runs in found if runs["version"] == version for place in runs["places"]}
+                own = [text for place, text in enumerate(own) if place not in covered]
+            texts.append("\n".join(own))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def _originals(lines: DataFrame) -> DataFrame:
-    """``(doc_id, version, original)``: copies of one page have the same ``original``.
+    """``(doc_id, version, articles, original)``: copies of one page have the same ``original``.
 
     A page that consists mostly of blocks of other pages is known by the longest of
     them, whatever else differs; any other page stands for itself.
@@ -181,7 +194,7 @@ def _originals(lines: DataFrame) -> DataFrame:
     longest = F.max(F.when(F.col("shared"), F.struct("words", "line")))
     common = F.sum(F.when(F.col("shared"), F.col("words")).otherwise(0))
     known = F.when(100 * common >= COPIED * F.sum("words"), longest["line"]).otherwise(F.col("version"))
-    return lines.join(often, "line", "left").groupBy("doc_id", "version").agg(known.alias("original"))
+    return lines.join(often, "line", "left").groupBy("doc_id", "version", "articles").agg(known.alias("original"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -196,12 +209,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     lines = checkpointed(
         pages.select("page_id", host.alias("host"), "html")
-        .mapInArrow(_undecided, "doc_id long, version long, place long, line long, words long")
+        .mapInArrow(_lines, "doc_id long, version long, place long, line long, words long, articles long")
         .distinct()
     )
     runs = passages(lines, RUN_WORDS)
-    pages_of_runs = runs.select(*INTERVAL, "doc_id", "version").distinct().join(_originals(lines), ["doc_id", "version"])
-    shared = checkpointed(pages_of_runs.select(*INTERVAL, "original").distinct().groupBy(*INTERVAL).agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= PAGES))
+    originals = checkpointed(_originals(lines))
+    counts = originals.filter("articles IS NOT NULL").select("articles", "original").distinct().groupBy("articles").agg(F.count(F.lit(1)).alias("all"))
+    pages_of_runs = runs.select(*INTERVAL, "doc_id", "version").distinct().join(originals, ["doc_id", "version"])
+    shared = pages_of_runs.select(*INTERVAL, "articles", "original").distinct().groupBy(*INTERVAL, "articles").agg(F.count(F.lit(1)).alias("pages"))
+    template = F.col("articles").isNull() | ((F.col("pages") >= ARTICLES) & (100 * F.col("pages") >= SHARE * F.col("all")))
+    shared = checkpointed(shared.filter(F.col("pages") >= PAGES).join(counts, "articles", "left").filter(template).select(*INTERVAL))
     covered = runs.join(shared, INTERVAL).select("doc_id", "version", F.explode(F.sequence("place", F.expr("place + size - 1"))).alias("place"))
     places = covered.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
     found = checkpointed(places.groupBy("doc_id").agg(F.collect_list(F.struct("version", "places")).alias("found")).withColumnRenamed("doc_id", "_id"))

@@ -188,3 +188,16 @@ def test_copies_of_an_article_keep_their_text(spark):
     want = [" ".join(part.split()) for part in story]
     assert all([line for line in found[k] if line in want] == want for k in range(12))
     assert all("Home News Sport About Us" not in found[k] for k in (*range(6, 12), 20, 21, 22))
+
+
+def test_template_text_inside_marked_articles_is_removed(spark):
+    # Made-up pages: the pitch has no tell-tale name; a third of the articles quote one passage.
+    pitch = "<p>Enjoyed this story? Our editors send one like it every week.</p>"
+    quote = "A passage that several of these articles quote in full length."
+    own = [[f"Story number {k}", f"What happened on day {k} is told here, in words of its own: {k * k}."] + [quote] * (k % 3 == 0) for k in range(30)]
+    rows = [(k, f"https://news.org/{k}", f"<article><h1>{b[0]}</h1>{''.join(f'<p>{t}</p>' for t in b[1:])}{pitch}</article>") for k, b in enumerate(own)]
+    # The same article at many addresses of another host, with one line that differs.
+    rows += [(100 + k, f"https://copies.org/{k}", f"<article><p>{quote}</p><p>One more paragraph of the same article.</p><p>Seen {k} times</p></article>") for k in range(30)]
+    found = {r.page_id: r.text.split("\n") for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(30)] == own
+    assert all(found[100 + k] == [quote, "One more paragraph of the same article.", f"Seen {k} times"] for k in range(30))
