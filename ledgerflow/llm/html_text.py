@@ -36,6 +36,7 @@ ARTICLES = 10  # the same for runs inside marked articles
 SHARE = 80  # least percentage of the host's different articles that hold such a run
 COPIED = 75  # least percentage of a page's words in blocks of other pages that makes it a copy
 RUN_WORDS = 5  # fewest words of such a run
+BROADCAST = 10_000_000  # most bytes of found places that are sent to every executor
 
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|svg|textarea|iframe|object|title"
@@ -197,6 +198,12 @@ def _originals(lines: DataFrame) -> DataFrame:
     return lines.join(often, "line", "left").groupBy("doc_id", "version", "articles").agg(known.alias("original"))
 
 
+def _sized(found: DataFrame) -> DataFrame:
+    """``found``, marked for a broadcast if its measured size allows that: the pages then stay where they are."""
+    places = F.aggregate("found", F.lit(0).cast("long"), lambda total, runs: total + 32 + 8 * F.size(runs["places"]))
+    return F.broadcast(found) if (found.agg(F.sum(places + 32)).first()[0] or 0) <= BROADCAST else found
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages`` (with ``html``).
 
@@ -223,4 +230,4 @@ def main_text(pages: DataFrame) -> DataFrame:
     places = covered.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
     found = checkpointed(places.groupBy("doc_id").agg(F.collect_list(F.struct("version", "places")).alias("found")).withColumnRenamed("doc_id", "_id"))
     rows = pages.select("page_id", "url", "html")
-    return rows.join(found, F.col("page_id") == F.col("_id"), "left").select("page_id", "url", "html", "found").mapInArrow(_texts, "page_id long, url string, text string")
+    return rows.join(_sized(found), F.col("page_id") == F.col("_id"), "left").select("page_id", "url", "html", "found").mapInArrow(_texts, "page_id long, url string, text string")
