@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.words import small
+from ledgerflow.session import checkpointed
 
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -35,7 +36,7 @@ MIN_VALUE = 12
 HARMLESS = re.compile(r"[+/_=-]*(?>(?:\d{1,8}|[A-Z]{1,12}\d{0,3}|(?:[A-Z]?[a-z]{2,15}){1,4}\d{0,4}|[a-z]\d{0,4})(?:[+/_=-]+|\Z))+|\d+")
 
 CONTEXT = 24  # characters seen on either side of a candidate
-SHOWN = 48  # characters of a candidate shown to the network: its first and last 24
+WINDOW = 96  # characters the network sees at once; longer candidates have several windows
 WIDTH, FILTERS = 5, 24
 RECALL = 0.95  # share of held-out secrets that the threshold must keep
 SAMPLE = 4000  # most labelled findings used for training
@@ -45,7 +46,7 @@ LEAST = 40  # fewest findings of either label that a network is trained on
 
 def _char_classes() -> np.ndarray:
     """Class of each ASCII character: kinds of letters and digits, and single marks."""
-    table = np.full(128, 1, np.int64)
+    table = np.full(128, 1, np.uint8)
     for k, group in enumerate(("abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\n\r", *"+/_.=-:\"'"), 2):
         table[[ord(c) for c in group]] = k
     return table
@@ -55,16 +56,17 @@ _CLASSES = _char_classes()
 _N = int(_CLASSES.max()) + 1
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes of a candidate and its context; characters inside it count apart."""
-    run = text[start:end]
-    inner = run if len(run) <= SHOWN else run[: SHOWN // 2] + run[-SHOWN // 2 :]
-    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-    codes = np.zeros(2 * CONTEXT + SHOWN, np.int64)
-    shown = np.frombuffer((before + inner + after).encode("ascii", "replace"), np.uint8)
-    codes[: len(shown)] = _CLASSES[shown]
-    codes[len(before) : len(before) + len(inner)] += _N
-    return codes
+def windows(text: str, start: int, end: int) -> np.ndarray:
+    """Character codes of a candidate and its context; characters inside it count apart.
+
+    One row per window. Windows overlap by half, and together they show the whole run.
+    """
+    first = max(0, start - CONTEXT)
+    codes = _CLASSES[np.frombuffer(text[first : end + CONTEXT].encode("ascii", "replace"), np.uint8)]
+    codes[start - first : end - first] += _N
+    codes = np.pad(codes, (0, max(0, WINDOW - len(codes))))
+    last = len(codes) - WINDOW
+    return np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[np.minimum(np.arange(0, last + WINDOW // 2, WINDOW // 2), last)]
 
 
 @dataclass
@@ -149,8 +151,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 16 or more key characters that are not plain words."""
-    return [m.span() for m in CANDIDATE.finditer(text) if not m[0].isalpha()]
+    """Runs of 16 or more key characters."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
 
 
 def _listed(spans: list[tuple[int, int, str]]) -> str:
@@ -165,7 +167,7 @@ _WORDS = (
     "fichier informe nouvelle zeitung"
 ).split()
 _LETTERS = string.ascii_letters + string.digits
-_KEY_LETTERS = (_LETTERS, _LETTERS, _LETTERS + "_-", _LETTERS + "+/", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, "0123456789ABCDEF")
+_KEY_LETTERS = (_LETTERS, _LETTERS, string.ascii_letters, _LETTERS + "_-", _LETTERS + "+/", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, "0123456789ABCDEF")
 _PREFIXES = ("", "", "", "", "ghp_", "sk_live_", "xoxb-", "glpat-", "npm_", "hf_", "AIza", "eyJ")
 _AROUND = ((" ", " "), (" ", ". "), ('"', '"'), ("'", "',"), (": ", "\n"), ("=", "&"), ("(", ")"), ("Bearer ", "\n"), ("\n", "\n"))
 
@@ -185,32 +187,33 @@ def _drawn_run(rng: random.Random, secret: bool) -> str:
 
 def drawn_examples(count: int = DRAWN) -> tuple[np.ndarray, np.ndarray]:
     """Random keys and harmless runs in the same surroundings, as codes, and which are keys."""
-    rng, codes = random.Random(11), []
+    rng, codes, secret = random.Random(11), [], []
     for k in range(count):
         run, (before, after) = _drawn_run(rng, k % 2 == 0), rng.choice(_AROUND)
         left, right = (" ".join(rng.choices(_WORDS, k=rng.choice((0, 4, 4)))) for _ in range(2))
         start = len(left + before)
-        codes.append(window(left + before + run + after + right, start, start + len(run)))
-    return np.array(codes), np.arange(count) % 2 == 0
+        codes.append(windows(left + before + run + after + right, start, start + len(run)))
+        secret += [k % 2 == 0] * len(codes[-1])
+    return np.concatenate(codes), np.array(secret)
 
 
 def _labelled(text: str) -> Iterator[tuple[bool, np.ndarray]]:
-    """Labelled candidates of a text. What gave a secret away, the name before it, is left out of its codes."""
+    """Windows of a text's labelled candidates. What gave a secret away, the name before it, is left out of its codes."""
     found = candidates(text)
     spans = fixed_spans(text) if found else []
     for start, end in found:
         own = [(a, kind) for a, b, kind in spans if a < end and start < b]
         if HARMLESS.fullmatch(text, start, end):
             if not any(kind in ("assign", "access") for _, kind in own):
-                yield False, window(text, start, end)
+                yield False, windows(text, start, end)
         elif any(kind == "access" for _, kind in own):
-            yield True, window(text, start, end)
+            yield True, windows(text, start, end)
         elif names := [a for a, kind in own if kind == "assign"]:
             before, after = text[max(0, min(names) - CONTEXT) : min(names)], text[end : end + CONTEXT + 1].lstrip("\"'")
             run = text[start:end]
             if "=" in run and min(names) >= start:  # the name is in the run itself
                 run = run.split("=", 1)[1]
-            yield True, window(before + run + after, len(before), len(before + run))
+            yield True, windows(before + run + after, len(before), len(before + run))
 
 
 def labelled_findings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -225,14 +228,14 @@ def labelled_findings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            found = [(secret, codes.tobytes()) for text in batch.column("text").to_pylist() for secret, codes in _labelled(text or "")]
+            found = [(secret, codes.tobytes()) for text in batch.column("text").to_pylist() for secret, shown in _labelled(text or "") for codes in shown]
             rows = [(secret, int.from_bytes(hashlib.blake2b(codes, digest_size=7).digest()), codes) for secret, codes in found]
             yield pa.RecordBatch.from_pylist([dict(zip(("secret", "rank", "codes"), r, strict=True)) for r in rows], schema)
 
     schema = pa.schema([("secret", pa.bool_()), ("rank", pa.int64()), ("codes", pa.binary())])
-    found = docs.select("text").mapInArrow(run, "secret boolean, rank long, codes binary").dropDuplicates(["rank"])
+    found = checkpointed(docs.select("text").mapInArrow(run, "secret boolean, rank long, codes binary").dropDuplicates(["rank"]))
     rows = [r for secret in (True, False) for r in found.filter(F.col("secret") == secret).orderBy("rank").limit(SAMPLE // 2).collect()]
-    codes = np.array([np.frombuffer(r["codes"], np.int64) for r in rows], np.int64).reshape(-1, 2 * CONTEXT + SHOWN)
+    codes = np.array([np.frombuffer(r["codes"], np.uint8) for r in rows], np.uint8).reshape(-1, WINDOW)
     drawn, secret = drawn_examples()
     return np.concatenate([codes, drawn]), np.concatenate([np.array([r["secret"] for r in rows], bool), secret])
 
@@ -255,10 +258,11 @@ def scan_secrets(docs: DataFrame, network: Network | None) -> DataFrame:
                 for start, end in candidates(text or "") if network else ():
                     if not any(a < end and start < b for a, b, _ in found[-1]):
                         open_runs.append((row, start, end))
-                        codes.append(window(text, start, end))
+                        codes.append(windows(text, start, end))
             listed = [_listed(spans) for spans in found]
             if codes:
-                secret = network.scores(np.array(codes)) >= network.threshold
+                first = np.cumsum([0, *map(len, codes[:-1])])
+                secret = np.maximum.reduceat(network.scores(np.concatenate(codes)), first) >= network.threshold
                 for (row, start, end), yes in zip(open_runs, secret, strict=True):
                     if yes:
                         found[row].append((start, end, "model"))
