@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.embedding_dedup import embedding_duplicates
+from ledgerflow.llm.embedding_dedup import buckets, embedding_duplicates, hash_plan
 from ledgerflow.llm.html_text import blocks, main_text
 from ledgerflow.llm.packing import Packer, pack_documents
 from ledgerflow.llm.token_coder import decode, encode
@@ -127,6 +127,28 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("mean", [0, 1])  # around 1 all vectors lean the same way, at a mean cosine of 0.5
+def test_compared_pairs_grow_slower_than_all_pairs(mean):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(32_000, 64)) + mean
+    compared = []
+    for n in (4_000, 32_000):
+        keys = buckets(x[:n], hash_plan(x[:1000].tolist(), n))
+        compared.append(sum(int((times * (times - 1) // 2).sum()) for times in (np.unique(own, return_counts=True)[1] for own in keys.T)))
+    assert compared[1] < 8**1.5 * compared[0] and compared[1] < 0.2 * 32_000**2 / 2
+
+
+def test_pairs_at_the_limit_share_a_bucket():
+    rng = np.random.default_rng(9)
+    x, y = rng.normal(size=(2, 4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    near = 0.9 * x + 0.19**0.5 * y / np.linalg.norm(y, axis=1)[:, None]  # at cosine 0.9 exactly
+    for n in (4_000, 1_000_000):
+        plan = hash_plan(x[:1000].tolist(), n)
+        assert (buckets(x, plan) == buckets(near, plan)).any(axis=1).mean() > 0.97
+
+
 def test_page_parts_are_told_apart():
     page = (
         "<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><header><h1>A &amp; B</h1></header>"
