@@ -17,7 +17,7 @@ their union. The product is taken only where a link is possible:
 
 Step 2 packs shingles into one row per slice of documents and hash block, with
 repeats inside a slice combined, so a shingle found in a third of all documents
-adds one entry per slice. Large copy groups shrink to one class before anything
+adds one entry per slice. The number of blocks grows with the number of shingles. Large copy groups shrink to one class before anything
 is compared.
 
 Shingles and sets are told apart by 64-bit hashes.
@@ -26,6 +26,7 @@ Shingles and sets are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ from ledgerflow.session import checkpointed
 PERCENT = 80  # least share of the union that linked documents have in common
 SPARE = 100 // (100 - PERCENT)  # a class may miss one in so many of its shingles
 COUNTED = np.uint64(int(0.4 * 2**64))  # shingles below are counted in step 2
+COUNT_ROWS = 4_000_000  # shingles counted together, in one hash block
 BITS = 23  # size of the filter of classes still in play: 2**23 bits, 1 MB
 BLOCK = 512  # rows of a matrix block
 COLUMNS = 4096  # shingles multiplied at once
@@ -90,8 +92,10 @@ def _incidence(blocks: int):
             rows = [
                 (k, sent[a:b].tobytes(), by[a:b].tobytes(), known[home == k].tobytes(), times[home == k].astype(np.int64).tobytes())
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+                if b > a or (home == k).any()
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["block", "grams", "owners", "known", "times"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["block", "grams", "owners", "known", "times"])
 
     return run
 
@@ -232,7 +236,8 @@ def jaccard_join(docs: DataFrame) -> DataFrame:
         .groupBy("class")
         .agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"), F.first("counted").alias("counted"))
     )
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = profile.agg(F.sum("counted")).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(entries / COUNT_ROWS))
     packed = texts.select("text").mapInArrow(_incidence(blocks), "block long, grams binary, owners binary, known binary, times binary")
     counted = packed.groupBy("block").applyInArrow(_shared_counts(max(1, blocks // 8)), "home long, classes binary, counts binary")
     shared = counted.groupBy("home").applyInArrow(_summed, "class long, shared long")
