@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import os
+from datetime import datetime, timezone
+
 import pytest
 
 from ledgerflow.plans import chain_log, profit, strategy
+from ledgerflow.sources.topics import ENVELOPE
+from ledgerflow.streaming.sinks import record_messages, unseen_messages
 
 
 def _plan(df) -> str:
@@ -35,3 +41,20 @@ def test_scan_reads_only_the_envelope_columns_it_needs(spark, small_dir):
 def test_top_windows_limit_before_the_shuffle(spark, small_dir):
     plan = _plan(profit.top_profit_windows(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _messages(count: int) -> list[tuple]:
+    """Made-up profit messages, each of an address of its own."""
+    at = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    return [(f"m{i}", "BI_PROFIT", 0, i, at, None, json.dumps({"address": f"0x{i}", "profit": i})) for i in range(count)]
+
+
+def test_ids_of_earlier_messages_are_not_broadcast(spark, scratch):
+    session = spark.newSession()
+    messages = session.createDataFrame(_messages(20), ENVELOPE)
+    record_messages(messages.filter("offset < 15"), 0, scratch)
+    fresh = unseen_messages(messages, 1, scratch).persist()
+    assert sorted(r["offset"] for r in fresh.collect()) == [15, 16, 17, 18, 19]
+    assert "BroadcastHashJoin" not in _plan(fresh)
+    assert fresh.rdd.getNumPartitions() == 1  # not one for each shuffle partition
+    fresh.unpersist()
