@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from datetime import datetime, timezone
 
 import pytest
 
+from ledgerflow.operators import profit as profit_ops
 from ledgerflow.plans import chain_log, profit, strategy
 from ledgerflow.sources.topics import ENVELOPE
 from ledgerflow.streaming.sinks import record_messages, unseen_messages
@@ -49,6 +51,18 @@ def _messages(count: int) -> list[tuple]:
     return [(f"m{i}", "BI_PROFIT", 0, i, at, None, json.dumps({"address": f"0x{i}", "profit": i})) for i in range(count)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        profit.profit_alarm_feed,
+    ],
+)
+def test_windows_are_formed_in_more_tasks_the_more_messages_there_are(spark, scratch, monkeypatch, query):
+    spark.createDataFrame(_messages(45), ENVELOPE).write.parquet(os.path.join(scratch, "profit_msgs.parquet"))
+    monkeypatch.setattr(profit_ops, "MESSAGES_PER_TASK", 2)
+    assert re.search(r"hashpartitioning\(address#\d+, 23\), REPARTITION_BY_NUM", _plan(query(spark, scratch)))
+
+
 def test_ids_of_earlier_messages_are_not_broadcast(spark, scratch):
     session = spark.newSession()
     messages = session.createDataFrame(_messages(20), ENVELOPE)
