@@ -56,6 +56,7 @@ def _messages(count: int) -> list[tuple]:
     [
         profit.profit_alarm_feed,
         profit.top_profit_windows,
+        profit.profit_window_extremes,
     ],
 )
 def test_windows_are_formed_in_more_tasks_the_more_messages_there_are(spark, scratch, monkeypatch, query):
