@@ -59,6 +59,7 @@ def _messages(count: int) -> list[tuple]:
         profit.profit_window_extremes,
         profit.profit_alarm_model,
         profit.sliding_profit,
+        profit.sliding_profit_live,
     ],
 )
 def test_windows_are_formed_in_more_tasks_the_more_messages_there_are(spark, scratch, monkeypatch, query):
