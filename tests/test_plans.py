@@ -61,6 +61,7 @@ def _messages(count: int) -> list[tuple]:
         profit.sliding_profit,
         profit.sliding_profit_live,
         profit.profit_window_corrections,
+        profit.publish_json,
     ],
 )
 def test_windows_are_formed_in_more_tasks_the_more_messages_there_are(spark, scratch, monkeypatch, query):
