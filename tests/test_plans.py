@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import profit as profit_ops
 from ledgerflow.plans import chain_log, profit, strategy
@@ -67,7 +68,27 @@ def _messages(count: int) -> list[tuple]:
 def test_windows_are_formed_in_more_tasks_the_more_messages_there_are(spark, scratch, monkeypatch, query):
     spark.createDataFrame(_messages(45), ENVELOPE).write.parquet(os.path.join(scratch, "profit_msgs.parquet"))
     monkeypatch.setattr(profit_ops, "MESSAGES_PER_TASK", 2)
-    assert re.search(r"hashpartitioning\(address#\d+, 23\), REPARTITION_BY_NUM", _plan(query(spark, scratch)))
+    assert re.search(r"hashpartitioning\(address#\d+, day#\d+, 23\), REPARTITION_BY_NUM", _plan(query(spark, scratch)))
+
+
+@pytest.mark.parametrize("query", [profit.top_profit_windows])
+def test_days_of_a_busy_address_go_to_different_tasks(spark, scratch, monkeypatch, query):
+    # Made-up messages of one address, one an hour for 20 days.
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    body = json.dumps({"address": "0x1", "profit": 5})
+    rows = [(f"m{i}", "BI_PROFIT", 0, i, start + timedelta(hours=i), None, body) for i in range(480)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(os.path.join(scratch, "profit_msgs.parquet"))
+    formed = []
+
+    def noted(*args, form=profit_ops.window_sums, **options):
+        formed.append(form(*args, **options))
+        return formed[-1]
+
+    monkeypatch.setattr(profit_ops, "window_sums", noted)
+    plan = _plan(query(spark, scratch))
+    assert not re.search(r"windowspecdefinition\(address", plan)
+    per_task = [r["count"] for r in formed[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4800 and max(per_task) < 2400
 
 
 def test_ids_of_earlier_messages_are_not_broadcast(spark, scratch):
