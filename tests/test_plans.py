@@ -71,7 +71,7 @@ def test_windows_are_formed_in_more_tasks_the_more_messages_there_are(spark, scr
     assert re.search(r"hashpartitioning\(address#\d+, day#\d+, 23\), REPARTITION_BY_NUM", _plan(query(spark, scratch)))
 
 
-@pytest.mark.parametrize("query", [profit.top_profit_windows, profit.profit_window_extremes, profit.profit_alarm_model])
+@pytest.mark.parametrize("query", [profit.top_profit_windows, profit.profit_window_extremes, profit.profit_alarm_model, profit.publish_json])
 def test_days_of_a_busy_address_go_to_different_tasks(spark, scratch, monkeypatch, query):
     # Made-up messages of one address, one an hour for 20 days.
     start = datetime(2026, 3, 2, tzinfo=timezone.utc)
