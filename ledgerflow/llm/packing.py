@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tokens import encoder
+from ledgerflow.llm.words import small
 
 MAX_TOKENS, MAX_SEGMENTS = 2048, 128
 WAITING = 2048  # examples among which the heuristic chooses
@@ -113,7 +114,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, texts, count = Packer(limits, cut), {}, 0
-        encode, end = encoder(tokenizer).packed, np.array([end_id], "<u4").tobytes()
+        encode_all, end = encoder(tokenizer).packed_all, np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
 
         def placed(pieces: Iterator[tuple[int, int, int, int, int]]) -> Iterator[tuple]:
@@ -131,10 +132,10 @@ def pack_documents(
 
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         rows: list[tuple] = []
-        for batch in batches:
+        for batch in small(batches, 1000):
             losses = batch.column("loss").to_pylist() if loss_tokens else [None] * len(batch)
-            for doc_id, text, loss in zip(batch.column("doc_id").to_pylist(), batch.column("text"), losses, strict=True):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids, loss in zip(batch.column("doc_id").to_pylist(), encode_all(batch.column("text").to_pylist()), losses, strict=True):
+                ids += end
                 size = len(ids) // 4
                 texts[count] = doc_id, ids, size
                 rows += placed(packer.add(count, size, size if loss is None else min(loss, size)))

@@ -2,13 +2,15 @@
 
 A file holds rows of segments. A segment is a run of whole documents of about
 :data:`SEGMENT` tokens: a header, the documents' ids and lengths, and blocks of
-2048 token ids. Each block is coded on its own (see
-:mod:`ledgerflow.llm.token_coder`) and carries the CRC-32 of its ids, so damage
-is noticed and stays within the block. Segments are read independently.
+2048 token ids. Each block is coded on its own, given how often ids occur in the
+segment (see :mod:`ledgerflow.llm.token_coder`), and carries the CRC-32 of its ids,
+so damage is noticed and stays within the block. Segments are read independently.
 
 Layout, little-endian: magic, digits per id, documents, tokens (``<4sIQQ``);
-document ids, then their token counts (64-bit each); per block its bytes and the
-CRC-32 of its ids (``<II``); then the blocks. The last block is filled with zeros.
+document ids, then their token counts (64-bit each); for the ids' frequencies and
+then for each block, its bytes and a CRC-32, of the frequencies as stored or of the
+block's ids (``<II``); then the frequencies and the blocks. The last block is filled
+with zeros. Without tokens nothing follows the counts.
 """
 
 from __future__ import annotations
@@ -27,13 +29,13 @@ from ledgerflow.llm.token_coder import BLOCK, decode, encode
 from ledgerflow.llm.tokens import encoder
 from ledgerflow.llm.words import small
 
-SEGMENT = 1 << 21
+SEGMENT = 1 << 23
 _HEAD = struct.Struct("<4sIQQ")
-_MAGIC = b"TOK1"
+_MAGIC = b"TOK2"
 
 
 class DamagedBlock(ValueError):
-    """A block whose ids don't match their checksum."""
+    """A block whose ids, or a segment whose frequencies, don't match their checksum."""
 
 
 def pack_segment(doc_ids: list[int], texts: list[bytes]) -> bytes:
@@ -43,7 +45,8 @@ def pack_segment(doc_ids: list[int], texts: list[bytes]) -> bytes:
     blocks = np.zeros((-(-len(ids) // BLOCK), BLOCK), "<u4")
     blocks.ravel()[: len(ids)] = ids
     coded = encode(blocks, digits) if len(blocks) else []
-    table = np.array([(len(c), zlib.crc32(b.tobytes())) for c, b in zip(coded, blocks, strict=True)], "<u4")
+    checked = [*coded[:1], *blocks]
+    table = np.array([(len(c), zlib.crc32(b)) for c, b in zip(coded, checked, strict=True)], "<u4")
     lengths = np.array([len(t) // 4 for t in texts], "<i8")
     return b"".join([_HEAD.pack(_MAGIC, digits, len(doc_ids), len(ids)), np.array(doc_ids, "<i8").tobytes(), lengths.tobytes(), table.tobytes(), *coded])
 
@@ -55,11 +58,16 @@ def read_segment(data: bytes) -> Iterator[tuple[int, int, bytes]]:
         raise ValueError("not a token segment")
     doc_ids, lengths = np.frombuffer(data, "<i8", 2 * docs, _HEAD.size).reshape(2, docs)
     at, blocks = _HEAD.size + 16 * docs, -(-tokens // BLOCK)
-    table = np.frombuffer(data, "<u4", 2 * blocks, at).reshape(blocks, 2)
-    ends = at + 8 * blocks + np.cumsum(table[:, 0], dtype=np.int64)
-    ids = decode([data[e - n : e] for e, n in zip(ends.tolist(), table[:, 0].tolist(), strict=True)], BLOCK, digits) if blocks else np.zeros((0, BLOCK), "<u4")
+    ids = np.zeros((0, BLOCK), "<u4")
+    if blocks:
+        table = np.frombuffer(data, "<u4", 2 * blocks + 2, at).reshape(blocks + 1, 2)
+        ends = at + 8 * len(table) + np.cumsum(table[:, 0], dtype=np.int64)
+        coded = [data[e - n : e] for e, n in zip(ends.tolist(), table[:, 0].tolist(), strict=True)]
+        if zlib.crc32(coded[0]) != table[0, 1]:
+            raise DamagedBlock(f"frequencies of {blocks} blocks")
+        ids = decode(coded, BLOCK, digits)
     for k, block in enumerate(ids):
-        if zlib.crc32(block.tobytes()) != table[k, 1]:
+        if zlib.crc32(block) != table[k + 1, 1]:
             raise DamagedBlock(f"block {k} of {blocks}")
     flat, start = ids.ravel(), 0
     for doc_id, length in zip(doc_ids.tolist(), lengths.tolist(), strict=True):
@@ -76,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end = encoder(tokenizer).packed, np.array([end_id], "<u4").tobytes()
+        encode_all, end = encoder(tokenizer).packed_all, np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
 
@@ -84,10 +92,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             columns = [pa.array([part], pa.int64()), pa.array([number], pa.int64()), pa.array([size // 4], pa.int64()), pa.array([pack_segment(doc_ids, texts)])]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "tokens", "segment"])
 
-        for batch in small(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for batch in small(batches, 1000):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_all(batch.column("text").to_pylist()), strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encode_text(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1])
                 if size >= 4 * SEGMENT:
                     yield segment()

@@ -49,6 +49,33 @@ def test_coder_gives_back_every_id():
     assert sum(map(len, encode(np.tile(np.arange(50), (4, 20)), 4))) < 4 * 1000 * 2 / 4
 
 
+def test_coding_takes_few_array_steps_per_id():
+    ids = np.random.default_rng(3).zipf(1.3, (1024, 500)) % 50_000
+
+    def best(work) -> float:
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            work()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    def plain() -> None:  # 100 array steps for each id of a block, half of them look-ups
+        row, table = ids[:, 0].copy(), np.arange(50_000)
+        for _ in range(50 * ids.shape[1]):
+            table.take(row)
+            row + 1
+
+    assert best(lambda: decode(encode(ids, 4), ids.shape[1], 4)) < 3 * best(plain)
+
+
+def test_texts_encoded_together_give_the_same_ids(tokenizer):
+    texts = [*TEXTS, "it's 'so' we'll'd \n\n end \t", "'", "x'r", " ", "\x1c", "a\x1cb"] * 3
+    assert encoder(tokenizer).packed_all(texts) == [encoder(tokenizer).packed(t) for t in texts]
+    own = Tokenizer.from_file(tokenizer)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer).packed_all(texts)] == [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_damage_is_noticed():
     ids = np.arange(3000, dtype="<u4").tobytes()
     data = bytearray(pack_segment([7, 8], [ids, b""]))
