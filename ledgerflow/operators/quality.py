resent_bodies: bodies are compared by digest before any shuffle

Symptom: the report shuffled about three times as much as it read, and more the longer the bodies are.
Evidence: over 1.47 million messages (0.13 GB), dropping copies of a message moved every body's text (256 MB), and grouping moved digests as hexadecimal text (145 MB): 401 MB written and read.
Fix: the SHA-256 digest is taken where a message is read. Only ids, positions and 32-byte digests are shuffled; the separate length is gone, as the digest alone tells bodies apart.
Effect: at 1 GB of input CPU 895 -> 768 s, shuffle 4.14 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 268 -> 403 MB; at 6 GB of input CPU 4178 -> 4221 s, shuffle 25.07 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 7.31 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 819 -> 998 s, shuffle 4.13 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 268 -> 403 MB.

@@ -27,18 +27,15 @@ def copies_per_message(messages: DataFrame) -> DataFrame:
 def resent_object_bodies(messages: DataFrame) -> DataFrame:
     """JSON object bodies sent under two or more message ids, per topic.
 
-    Bodies are grouped by a SHA-256 digest and their length rather than by the
-    text itself, so only fixed-size keys cross the shuffle; ``min`` over the
-    position struct finds the first sender as a partial aggregate.
+    Bodies are told apart by their SHA-256 digest, taken before copies of a message
+    are dropped, so no text crosses a shuffle. ``min`` over the position struct finds
+    the first sender as a partial aggregate, so a body sent very often fills no task.
     """
-    objects = distinct_messages(
-        messages.select("msg_id", "topic", "partition", "offset", "timestamp", "value")
-    ).filter(is_object_sql("value"))
-    keyed = objects.select(
-        "topic", F.sha2("value", 256).alias("_digest"), F.octet_length("value").alias("_len"),
-        F.struct("timestamp", "partition", "offset", "msg_id").alias("_pos"),
-    )
-    grouped = keyed.groupBy("topic", "_digest", "_len").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("sends"))
+    objects = messages.filter(is_object_sql("value"))
+    digest = F.unhex(F.sha2("value", 256)).alias("_digest")
+    sent = distinct_messages(objects.select("msg_id", "topic", "partition", "offset", "timestamp", digest))
+    first = F.min(F.struct("timestamp", "partition", "offset", "msg_id")).alias("_first")
+    grouped = sent.groupBy("topic", "_digest").agg(first, F.count(F.lit(1)).alias("sends"))
     return grouped.filter(F.col("sends") >= 2).select("topic", F.col("_first.msg_id").alias("first_msg_id"), "sends")
 
 

@@ -258,3 +258,18 @@ def test_only_whole_objects_are_listed_as_resent(spark, scratch):
 
     write_topic(spark, scratch, "profit_msgs", "BI_PROFIT", ['{"a":1}'] * 2 + ['{"a":1} junk'] * 2 + ["{'a':1}"] * 2)
     assert [r.sends for r in resent_object_bodies(spark.read.parquet(os.path.join(scratch, "profit_msgs.parquet"))).collect()] == [2]
+
+
+def test_resent_bodies_with_copies_nulls_and_equal_texts_in_two_topics(spark):
+    from ledgerflow.operators.quality import resent_object_bodies
+
+    # Made-up messages: (msg_id, topic, offset, value).
+    rows = [
+        ("b", "X", 2, "{}"), ("a", "X", 3, "{}"), ("a", "X", 3, "{}"),  # the last one is a copy
+        ("c", "Y", 1, "{}"), ("c", "Y", 1, "{}"),  # one message only
+        ("d", None, 1, '{"k":"é"}'), ("e", None, 0, '{"k":"é"}'), ("f", None, 4, '{"k": "é"}'),
+        ("g", "Y", 5, None), ("h", "Y", 6, None), ("i", "Y", 7, ""), ("j", "Y", 8, ""),
+    ]
+    messages = spark.createDataFrame(rows, "msg_id string, topic string, offset long, value string").selectExpr(
+        "*", "0 AS partition", "CAST(NULL AS timestamp) AS timestamp", "CAST(NULL AS string) AS key")
+    assert {tuple(r) for r in resent_object_bodies(messages).collect()} == {("X", "b", 2), (None, "e", 2)}

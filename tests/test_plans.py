@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import profit as profit_ops
-from ledgerflow.plans import chain_log, profit, strategy
+from ledgerflow.plans import chain_log, profit, quality, strategy
 from ledgerflow.sources.topics import ENVELOPE
 from ledgerflow.streaming.sinks import record_messages, unseen_messages
 
@@ -46,6 +46,12 @@ def test_top_windows_limit_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_bodies_are_compared_without_shuffling_their_text(spark, small_dir):
+    plan = _plan(quality.resent_bodies(spark, small_dir))
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert dealt and not any("value#" in by for by in dealt)
+
+
 def _messages(count: int) -> list[tuple]:
     """Made-up profit messages, each of an address of its own."""
     at = datetime(2026, 3, 2, tzinfo=timezone.utc)
